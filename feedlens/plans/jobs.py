@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import dedupe, engagement, profile
+from feedlens.operators import clustering, dedupe, embedding, engagement, profile, silhouette
+from feedlens.operators import representatives as reps
+from feedlens.operators import topics
+from feedlens.plans import pipeline, stages
+from feedlens.sources import ingest
+from feedlens.sources.store import StageStore, checkpointed, input_identity
 from feedlens.functions.text import clean_text, text_or_placeholder
-from feedlens.sources.tables import FeedTables
+from feedlens.sources.tables import FeedTables, table_path
 from feedlens.sources import sinks
-from feedlens.session import new_run_dir
+from feedlens.session import new_run_dir, warehouse_dir
 
 
 def _t(spark: SparkSession, root: str) -> FeedTables:
@@ -171,3 +176,280 @@ def dedupe_posts_by_key(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_posts_by_text(spark: SparkSession, root: str) -> DataFrame:
     """The earliest post per author and cleaned text."""
     return dedupe.dedupe_posts_by_text(_t(spark, root).posts())
+
+
+# ---- vectors -------------------------------------------------------------------------
+
+def _clean_vectors(t: FeedTables) -> DataFrame:
+    clean, _ = embedding.validate_cast_vectors(t.cast_vectors())
+    return clean
+
+
+def _top_posts(t: FeedTables, n: int = 1000, min_casts: int = 5) -> DataFrame:
+    posts, reactions = t.posts(), t.reactions()
+    counts = engagement.engagement_counts(posts, reactions)
+    top = engagement.top_users(engagement.user_metrics(posts, reactions, counts), n, min_casts)
+    usable = engagement.usable_posts(engagement.post_engagement(posts, reactions, counts))
+    return engagement.posts_of_users(usable, top)
+
+
+def stored_user_vectors(t: FeedTables, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
+    rows = embedding.attach_vectors(_top_posts(t), embedding.latest_vectors(_clean_vectors(t), model))
+    return embedding.mean_vectors(rows, "user_id")
+
+
+def ingest_cast_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Validate stored post vectors; store the clean table and a quarantine with reasons."""
+    clean, quarantine = embedding.validate_cast_vectors(_t(spark, root).cast_vectors())
+    out = new_run_dir(spark, "ingest_cast_vectors")
+    sinks.write_table(quarantine, f"{out}/quarantine")
+    return sinks.write_table(clean, f"{out}/cast_vectors")
+
+
+def user_vectors_from_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stored post vector per top author."""
+    return stored_user_vectors(_t(spark, root))
+
+
+def author_vectors_all(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stored post vector for every author with one."""
+    t = _t(spark, root)
+    posts, reactions = t.posts(), t.reactions()
+    usable = engagement.usable_posts(engagement.post_engagement(posts, reactions))
+    rows = embedding.attach_vectors(usable.where(F.col("user_id").isNotNull()),
+                                    embedding.latest_vectors(_clean_vectors(t)))
+    return embedding.mean_vectors(rows, "user_id")
+
+
+def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Authors and post rows that received vectors, and the width."""
+    return embedding.embedding_coverage(stored_user_vectors(_t(spark, root)))
+
+
+def embed_text(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length vectors of every usable post, from the hashing encoder."""
+    usable = usable_posts(spark, root)
+    return embedding.embed_text(usable, embedding.HashingEncoder()).select("post_key", "embedding")
+
+
+def embed_users(spark: SparkSession, root: str) -> DataFrame:
+    """Stage two: encode the top authors' usable posts, average per author, store and read back."""
+    return stages.embed_users(_top_posts(_t(spark, root)), embedding.HashingEncoder(),
+                              new_run_dir(spark, "embed_users"))
+
+
+def store_user_vectors(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Store author vectors and the centres of their k-means clustering; return the vectors read back."""
+    vectors = stored_user_vectors(_t(spark, root)).persist()
+    n = vectors.count()
+    out = new_run_dir(spark, "store_user_vectors")
+    stored = sinks.write_vectors(vectors, f"{out}/user_vectors")
+    if n:
+        _, centers, _ = clustering.kmeans(vectors, min(k, n))
+        sinks.write_vectors(centers, f"{out}/centers", id_col="cluster")
+    return stored
+
+
+# ---- clustering ----------------------------------------------------------------------
+
+def kmeans_fixed_k(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Top authors clustered by their mean vectors at a given k, with each cluster's centre."""
+    vectors = stored_user_vectors(_t(spark, root)).persist()
+    n = vectors.count()
+    assignments, centers, _ = clustering.kmeans(vectors, min(k, n), seed=seed)
+    j = clustering.attach_counts(assignments, vectors).join(F.broadcast(centers), on="cluster")
+    return j.select("user_id", "cluster", "embedded_posts", "center")
+
+
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root).table("embeddings")
+
+
+def kmeans_on_embeddings(spark: SparkSession, root: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """k-means over the given vector table: cluster and squared distance per point."""
+    v = _embeddings(spark, root).where(F.col("embedding").isNotNull())
+    assignments, _, _ = clustering.kmeans(v, k, id_col="vec_id", seed=seed)
+    return assignments.select("vec_id", "cluster", F.col("dist2").alias("cost_share"))
+
+
+def silhouette_given_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Mean Euclidean silhouette of the given labels."""
+    pts = silhouette.labelled_points(_embeddings(spark, root), "vec_id", "embedding", "label")
+    return silhouette.silhouette_score(pts).select("silhouette_score", "points", "clusters")
+
+
+def silhouette_per_point(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette a, b and s of every point under the given labels."""
+    pts = silhouette.labelled_points(_embeddings(spark, root), "vec_id", "embedding", "label")
+    vals = silhouette.silhouette_values(pts)
+    return vals.select(F.col("id").alias("vec_id"), "label", "a", "b", "s")
+
+
+def silhouette_estimate(spark: SparkSession, root: str, max_anchors: int = 1000, seed: int = 42) -> DataFrame:
+    """Mean silhouette over a uniform sample of at most ``max_anchors`` anchor points."""
+    pts = silhouette.labelled_points(_embeddings(spark, root), "vec_id", "embedding", "label").persist()
+    n = pts.count()
+    anchors = silhouette.sample_anchors(pts, max_anchors, seed)
+    vals = silhouette.silhouette_values(pts, anchors)
+    m = silhouette.mean_silhouette(vals)
+    return m.select("silhouette_score", F.col("anchors").cast("long"), F.lit(n).cast("long").alias("points"),
+                    (F.col("anchors") < F.lit(n)).alias("is_estimate"))
+
+
+def sweep_k(spark: SparkSession, root: str, k_min: int = 5, k_max: int = 20) -> DataFrame:
+    """k-means for each k in the range, scored by silhouette; marks the best k."""
+    table, _ = clustering.sweep_k(stored_user_vectors(_t(spark, root)), k_min, k_max)
+    return table
+
+
+def layout_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Deterministic two-dimensional projection of author vectors."""
+    return clustering.layout_pca(stored_user_vectors(_t(spark, root))).select(
+        "user_id", "x", "y", "embedded_posts")
+
+
+def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Members per given label."""
+    return clustering.cluster_sizes(_embeddings(spark, root), "label")
+
+
+def cluster_users(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+    """Stage three: choose k when unset, cluster author vectors, store every output."""
+    vectors = stored_user_vectors(_t(spark, root))
+    result = stages.cluster_users(vectors, new_run_dir(spark, "cluster_users"), k=k)
+    return result["assignments"]
+
+
+# ---- ingestion ------------------------------------------------------------------------
+
+def ingest_casts(spark: SparkSession, root: str) -> DataFrame:
+    """Check, normalise and store the raw posts."""
+    return ingest.ingest_casts(spark, table_path(root, "casts"), f"{new_run_dir(spark, 'ingest_casts')}/posts")
+
+
+def ingest_reactions(spark: SparkSession, root: str) -> DataFrame:
+    """Check, normalise and store the raw reactions."""
+    return ingest.ingest_reactions(spark, table_path(root, "reactions"),
+                                   f"{new_run_dir(spark, 'ingest_reactions')}/reactions")
+
+
+# ---- representatives and topics ---------------------------------------------------------
+
+def top_posts_per_user(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Each top author's n most engaging usable posts."""
+    ranked = reps.top_posts_per_user(_top_posts(_t(spark, root)), n)
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), *reps.POST_FIELDS)
+
+
+def _clusters_for_representatives(spark: SparkSession, t: FeedTables, k: int, out: str):
+    """Stages one to three with stored post vectors as author vectors, at a given k."""
+    vectors = stored_user_vectors(t)
+    result = stages.cluster_users(vectors, f"{out}/clusters", k=k)
+    return result["assignments"], result["centers"]
+
+
+def representative_posts(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Stage four over a k-means clustering of the top authors: each cluster's representatives."""
+    t = _t(spark, root)
+    out = new_run_dir(spark, "representative_posts")
+    assignments, centers = _clusters_for_representatives(spark, t, k, out)
+    return stages.representative_posts(_top_posts(t), assignments, centers, embedding.HashingEncoder(),
+                                       f"{out}/representatives")
+
+
+def _configured_client(spark: SparkSession):
+    """The model client factory named by ``feedlens.llm.client`` ('module:callable'), or None."""
+    ref = spark.conf.get("feedlens.llm.client", None)
+    if not ref:
+        return None
+    import importlib
+    mod, _, attr = ref.partition(":")
+    return getattr(importlib.import_module(mod), attr)
+
+
+def _topics_result(spark: SparkSession, root: str, k: int, which: str) -> DataFrame:
+    client = _configured_client(spark)
+    schema = {"attempts": "cluster int, attempt int, requested_at timestamp, response string, error string, "
+                          "waited_s double, run_id string",
+              "themes": "run_id string, cluster int, theme string, topics string"}[which]
+    if client is None:
+        return spark.createDataFrame([], schema)
+    t = _t(spark, root)
+    out = new_run_dir(spark, f"cluster_topics_{which}")
+    assignments, centers = _clusters_for_representatives(spark, t, k, out)
+    chosen = stages.representative_posts(_top_posts(t), assignments, centers, embedding.HashingEncoder(),
+                                         f"{out}/representatives")
+    r = stages.cluster_topics(chosen, client, f"{out}/topics", run_id=out.rsplit("/", 1)[1])
+    return r[which]
+
+
+def label_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Every model call made for each cluster's prompt (empty when no client is configured)."""
+    return _topics_result(spark, root, k, "attempts")
+
+
+def cluster_topics(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Stage five end to end; the themes (empty when no client is configured)."""
+    return _topics_result(spark, root, k, "themes")
+
+
+def parse_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Stored model replies parsed into a theme and topics per run and cluster; written as JSON lines."""
+    parsed = topics.parse_topics(_t(spark, root).topic_replies())
+    out = new_run_dir(spark, "parse_topics")
+    stored = sinks.write_table(parsed, f"{out}/topics")
+    sinks.write_json_lines(stored, f"{out}/topics_json")
+    return stored
+
+
+def theme_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Theme and topic labels per labelled cluster; exported as CSV."""
+    themes = topics.theme_summary(topics.parse_topics(_t(spark, root).topic_replies()))
+    out = new_run_dir(spark, "theme_summary")
+    stored = sinks.write_table(themes, f"{out}/themes")
+    sinks.write_csv(stored, f"{out}/themes_csv")
+    return stored
+
+
+def label_clusters_scripted(spark: SparkSession, root: str) -> DataFrame:
+    """The retry rules replayed against stored replies: attempts, success and waiting per cluster."""
+    out = new_run_dir(spark, "label_clusters_scripted")
+    attempts = sinks.write_table(topics.replay_labelling(_t(spark, root).topic_replies()), f"{out}/attempts")
+    parsed = sinks.write_table(topics.parse_topics(attempts), f"{out}/topics")
+    sinks.write_table(topics.theme_summary(parsed), f"{out}/themes")
+    return topics.labelling_outcome(attempts)
+
+
+# ---- whole pipeline and resumption -------------------------------------------------------
+
+def _store_root(spark: SparkSession, root: str, name: str) -> str:
+    import hashlib
+    return f"{warehouse_dir(spark)}/{name}/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+
+
+def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Run all five stages with the default configuration; report each stage's action."""
+    cfg = pipeline.PipelineConfig(client_factory=_configured_client(spark))
+    result = pipeline.run_pipeline(spark, table_path(root, "casts"), table_path(root, "reactions"),
+                                   f"{new_run_dir(spark, 'run_all_stages')}/store", cfg)
+    return result["report"]
+
+
+def resume_popular_users(spark: SparkSession, root: str, n: int = 1000, min_casts: int = 5) -> DataFrame:
+    """Stage one, reusing its stored result when it matches the inputs and parameters."""
+    t = _t(spark, root)
+    posts, reactions = t.posts(), t.reactions()
+    store = StageStore(spark, _store_root(spark, root, "resume_popular_users"))
+    params = {"n": n, "min_casts": min_casts, "posts": input_identity(posts), "reactions": input_identity(reactions)}
+    tables, _, _ = checkpointed(store, "top_users", params, None, True, lambda d: (
+        stages.popular_users(posts, reactions, d, n, min_casts), {"top_users": f"{d}/top_users"})[1])
+    return tables["top_users"]
+
+
+def resume_all_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Run the pipeline with every reuse flag set; the report tells which stages were reused."""
+    cfg = pipeline.PipelineConfig(client_factory=_configured_client(spark),
+                                  reuse={s: True for s in pipeline.STAGES})
+    result = pipeline.run_pipeline(spark, table_path(root, "casts"), table_path(root, "reactions"),
+                                   _store_root(spark, root, "resume_all_stages"), cfg)
+    return result["report"]
