@@ -59,22 +59,34 @@ def engagement_counts(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     later join to posts needs one exchange, not two.  Null keys are dropped:
     they never match a post.
     """
+    return reduce_counts(reaction_contributions(reactions).unionByName(reply_contributions(posts)))
+
+
+def reaction_contributions(reactions: DataFrame) -> DataFrame:
+    """One count row per reaction: (key, total_reactions, likes_count, recasts_count, reply_count)."""
     t = F.col("ReactionType")
-    zero = F.lit(0).cast("long")
-    from_reactions = reactions.select(
+    return reactions.select(
         ref_key("TargetCastId").alias("key"),
         F.lit(1).cast("long").alias("total_reactions"),
         F.coalesce(t == "Like", F.lit(False)).cast("long").alias("likes_count"),
         F.coalesce(t == "Recast", F.lit(False)).cast("long").alias("recasts_count"),
-        zero.alias("reply_count"))
-    from_replies = posts.where(is_reply("ParentCastId")).select(
+        F.lit(0).cast("long").alias("reply_count"))
+
+
+def reply_contributions(posts: DataFrame) -> DataFrame:
+    """One count row per reply edge."""
+    zero = F.lit(0).cast("long")
+    return posts.where(is_reply("ParentCastId")).select(
         ref_key("ParentCastId").alias("key"),
         zero.alias("total_reactions"), zero.alias("likes_count"), zero.alias("recasts_count"),
         F.lit(1).cast("long").alias("reply_count"))
-    return (from_reactions.unionByName(from_replies)
-            .where(F.col("key").isNotNull())
+
+
+def reduce_counts(contributions: DataFrame) -> DataFrame:
+    """Sum count rows per non-null key."""
+    return (contributions.where(F.col("key").isNotNull())
             .groupBy("key")
-            .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS]))
+            .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS]))
 
 
 def _with_counts(df: DataFrame, counts: DataFrame, key: str = "post_key") -> DataFrame:
@@ -108,10 +120,19 @@ def user_metrics(posts: DataFrame, reactions: DataFrame, counts: DataFrame | Non
     """
     if counts is None:
         counts = engagement_counts(posts, reactions)
-    per_post = (posts.where(has_text("Text"))
-                .groupBy(F.col("Fid").alias("user_id"), F.col("Hash").alias("post_hash"))
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("post_key", normalize_key("post_hash")))
+    return user_metrics_from(posts_with_text_per_id(posts), counts)
+
+
+def posts_with_text_per_id(posts: DataFrame) -> DataFrame:
+    """Post rows with text counted per (author, raw id, key): repeated rows collapse map-side."""
+    return (posts.where(has_text("Text"))
+            .groupBy(F.col("Fid").alias("user_id"), F.col("Hash").alias("post_hash"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("post_key", normalize_key("post_hash")))
+
+
+def user_metrics_from(per_post: DataFrame, counts: DataFrame) -> DataFrame:
+    """Author metrics from per-id row counts (user_id, post_hash, post_key, rows) and key counts."""
     joined = _with_counts(per_post, counts)
     r = F.col("rows")
     m = (joined.groupBy("user_id")

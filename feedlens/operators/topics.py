@@ -57,7 +57,7 @@ def cluster_prompts(reps: DataFrame) -> DataFrame:
     block = F.array_join(F.transform("p", lambda x, i: F.concat(F.lit("Post "), (i + 1).cast("string"),
                                                                   F.lit(": "), F.coalesce(x["text"], F.lit("")))),
                          "\n\n")
-    head = F.replace(F.lit(PROMPT_HEAD), F.lit("{n}"), F.size("p").cast("string"))
+    head = F.replace(F.lit(PROMPT_HEAD), F.lit("{n}"), F.col("post_count").cast("string"))
     out = g.select(F.col("cluster").cast("int").alias("cluster"), F.size("p").cast("int").alias("post_count"),
                    block.alias("posts_block"))
     return out.withColumn("prompt", F.concat(head, F.col("posts_block"), F.lit(PROMPT_TAIL)))

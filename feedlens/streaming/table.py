@@ -1,0 +1,72 @@
+"""A Parquet table updated in numbered versions, for exactly-once sinks and merges.
+
+Each version is written to a fresh folder and then committed by a small
+record named after its version number (a micro-batch id or a merge batch
+id).  Readers use the highest committed version, so a half-written folder
+is never read, and a version that is already committed is skipped when a
+restarted stream or a repeated merge offers it again.  Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def commits(self) -> list[dict]:
+        try:
+            rows = self.spark.read.json(f"{self.root}/_commits/*").collect()
+        except Exception:  # no commit yet
+            return []
+        return [json.loads(r["commit"]) for r in rows if r["commit"] is not None]
+
+    def current(self) -> dict | None:
+        cs = self.commits()
+        return max(cs, key=lambda c: c["version"]) if cs else None
+
+    def has(self, version: int) -> bool:
+        return any(c["version"] == version for c in self.commits())
+
+    def read(self) -> DataFrame | None:
+        c = self.current()
+        return None if c is None else self.spark.read.parquet(c["path"])
+
+    def commit(self, version: int, df: DataFrame, meta: dict | None = None) -> dict:
+        """Write ``df`` as ``version`` and commit it; returns the commit record."""
+        path = f"{self.root}/data/{version:012d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        record = {"version": version, "path": path, "meta": meta or {}}
+        (self.spark.createDataFrame([(json.dumps(record),)], "commit string").coalesce(1)
+         .write.mode("errorifexists").json(f"{self.root}/_commits/{version:012d}-{uuid.uuid4().hex}"))
+        return record
+
+
+class AppendLog:
+    """Append-only parts committed by batch id; the table is the union of committed parts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = VersionedTable(spark, root)
+        self.spark = spark
+
+    def has(self, batch_id: int) -> bool:
+        return self.table.has(batch_id)
+
+    def append(self, batch_id: int, df: DataFrame) -> None:
+        if not self.table.has(batch_id):
+            self.table.commit(batch_id, df)
+
+    def read(self) -> DataFrame | None:
+        cs = self.table.commits()
+        if not cs:
+            return None
+        seen: dict[int, str] = {}
+        for c in cs:
+            seen.setdefault(c["version"], c["path"])
+        return self.spark.read.parquet(*[seen[v] for v in sorted(seen)])
