@@ -36,6 +36,14 @@ _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
 _M3 = np.uint64(0x94D049BB133111EB)
 _ROWS_PER_CHUNK = 2048
+# Points are re-packed into partitions of about this many bytes before the
+# passes, so a few hundred points do not pay for hundreds of tiny tasks per pass.
+TARGET_PARTITION_BYTES = 32 << 20
+# With at most this many point partitions, each pass's per-partition partial
+# results (models x k x width numbers per partition) go straight to the driver;
+# with more, a groupBy combines them first, so the driver never receives more
+# than one row per model, cluster and coordinate from the shuffle.
+DIRECT_PARTITIONS = 8
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -62,14 +70,28 @@ def uniform(ids: np.ndarray, salt: np.uint64) -> np.ndarray:
 
 
 def sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances (rows of x against rows of c), by differences, in chunks."""
+    """Squared Euclidean distances (rows of x against rows of c), in row chunks.
+
+    Uses |x|^2 - 2 x.c + |c|^2 with one matrix product per chunk, clipped at
+    zero; equal rows of x or c give equal distances, so ties still go to the
+    lower centre number.
+    """
     out = np.empty((x.shape[0], c.shape[0]), dtype=np.float64)
+    cc = np.einsum("ij,ij->i", c, c)
     for s in range(0, x.shape[0], _ROWS_PER_CHUNK):
-        d = x[s:s + _ROWS_PER_CHUNK, None, :] - c[None, :, :]
-        out[s:s + _ROWS_PER_CHUNK] = np.einsum("ijk,ijk->ij", d, d)
+        xs = x[s:s + _ROWS_PER_CHUNK]
+        d = np.einsum("ij,ij->i", xs, xs)[:, None] - 2.0 * (xs @ c.T) + cc[None, :]
+        out[s:s + _ROWS_PER_CHUNK] = np.maximum(d, 0.0)
     return out
 
 
+def cluster_sums(x: np.ndarray, a: np.ndarray, k: int) -> np.ndarray:
+    """Coordinate sums per cluster (k x width) for assignment ``a``."""
+    onehot = np.zeros((len(a), k))
+    onehot[np.arange(len(a)), a] = 1.0
+    return onehot.T @ x
+
+
 def _batch_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     ids = pdf["id"].to_numpy(dtype=np.int64)
     x = np.stack(pdf["vec"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
@@ -116,9 +138,16 @@ class _Runner:
         ship_code(self.spark)
         self.width = width
         self.seed = seed
+        self.partitions = points.rdd.getNumPartitions()
 
-    def _run(self, fn, schema: T.StructType, aggs: list, keys: list[str]) -> list:
-        return self.points.mapInPandas(fn, schema).groupBy(*keys).agg(*aggs).collect()
+    def _run(self, fn, schema: T.StructType | str, keys: list[str], aggs: list, flat: list[str]) -> pd.DataFrame:
+        """Run ``fn`` over the points and return its partial rows, pre-combined by ``keys`` when
+        there are many partitions.  Callers finish the reduction in pandas, which gives the same
+        result whether or not Spark combined first."""
+        frame = self.points.mapInPandas(fn, schema)
+        if self.partitions > DIRECT_PARTITIONS:
+            frame = frame.groupBy(*keys).agg(*aggs).select(*keys, *flat)
+        return frame.toPandas()
 
     # -- seeding -----------------------------------------------------------------
 
@@ -149,9 +178,12 @@ class _Runner:
         schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("trial", T.IntegerType()),
                                T.StructField("key", T.DoubleType()), T.StructField("id", T.LongType()),
                                T.StructField("vec", T.ArrayType(T.DoubleType()))])
-        got = self._run(fn, schema, [F.min(F.struct("key", "id", "vec")).alias("best")], ["model", "trial"])
+        got = self._run(fn, schema, ["model", "trial"], [F.min(F.struct("key", "id", "vec")).alias("b")],
+                        ["b.key", "b.id", "b.vec"])
         bc.unpersist()
-        return {(r["model"], r["trial"]): np.array(r["best"]["vec"], dtype=np.float64) for r in got}
+        got = got.sort_values(["key", "id"], kind="stable").drop_duplicates(["model", "trial"])
+        return {(int(m), int(t)): np.asarray(v, dtype=np.float64)
+                for m, t, v in zip(got["model"], got["trial"], got["vec"])}
 
     def potentials_and_next(self, models: dict[int, _Model], cands: dict[tuple[int, int], np.ndarray],
                             step: int, trials: int) -> tuple[dict, dict]:
@@ -193,15 +225,17 @@ class _Runner:
                                T.StructField("next", T.IntegerType()), T.StructField("pot", T.DoubleType()),
                                T.StructField("key", T.DoubleType()), T.StructField("id", T.LongType()),
                                T.StructField("vec", T.ArrayType(T.DoubleType()))])
-        got = self._run(fn, schema, [F.sum("pot").alias("pot"), F.min(F.struct("key", "id", "vec")).alias("best")],
-                        ["model", "trial", "next"])
+        keys = ["model", "trial", "next"]
+        got = self._run(fn, schema, keys,
+                        [F.sum("pot").alias("pot"), F.min(F.struct("key", "id", "vec")).alias("b")],
+                        ["pot", "b.key", "b.id", "b.vec"])
         bc.unpersist()
-        pots, nxt = {}, {}
-        for r in got:
-            if r["next"] < 0:
-                pots[(r["model"], r["trial"])] = r["pot"]
-            elif r["best"] is not None and r["best"]["vec"] is not None:
-                nxt[(r["model"], r["trial"], r["next"])] = np.array(r["best"]["vec"], dtype=np.float64)
+        own = got[got["next"] < 0].groupby(["model", "trial"])["pot"].sum()
+        pots = {(int(m), int(t)): float(v) for (m, t), v in own.items()}
+        draws = got[(got["next"] >= 0) & got["key"].notna()]
+        draws = draws.sort_values(["key", "id"], kind="stable").drop_duplicates(keys)
+        nxt = {(int(m), int(t), int(t2)): np.asarray(v, dtype=np.float64)
+               for m, t, t2, v in zip(draws["model"], draws["trial"], draws["next"], draws["vec"])}
         return pots, nxt
 
     def seed_models(self, models: dict[int, _Model]) -> None:
@@ -234,82 +268,136 @@ class _Runner:
 
     # -- Lloyd -------------------------------------------------------------------
 
-    def lloyd_pass(self, models: dict[int, _Model]) -> list:
+    def lloyd_pass(self, models: dict[int, _Model]) -> pd.DataFrame:
+        """One assignment pass for every model, reduced to a few rows per model and cluster.
+
+        Partial results leave each batch in long form, one number per row:
+        for cluster j >= 0, ``dim`` 0..width-1 carries the coordinate sums and
+        ``dim`` -1 the member count (with the smallest member id in ``lo``);
+        cluster -1 carries the changed assignments (``dim`` -1), the cost
+        (``dim`` -2) and the largest distance of a point to its centre (``hi``).
+        Three primitive aggregates combine them map-side and after the shuffle.
+        """
         state = {m: (md.centers, md.prev) for m, md in models.items()}
         bc = self.spark.sparkContext.broadcast(state)
         d = self.width
+        no_id = np.iinfo(np.int64).max
 
         def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # Partials are combined over all batches of the partition and emitted once.
             st = bc.value
+            acc: dict[int, list] = {}
             for pdf in batches:
                 if pdf.empty:
                     continue
                 ids, x = _batch_arrays(pdf)
-                out = []
                 for m, (c, prev) in st.items():
                     dist = sq_dist(x, c)
                     a = dist.argmin(axis=1)
                     best = dist[np.arange(len(a)), a]
                     changed = len(a) if prev is None else int((sq_dist(x, prev).argmin(axis=1) != a).sum())
                     k = len(c)
-                    cnt = np.bincount(a, minlength=k)
-                    sums = np.zeros((k, d))
-                    np.add.at(sums, a, x)
-                    mins = np.full(k, np.iinfo(np.int64).max, dtype=np.int64)
+                    mins = np.full(k, no_id, dtype=np.int64)
                     np.minimum.at(mins, a, ids)
-                    for j in np.nonzero(cnt)[0]:
-                        out.append((m, int(j), int(cnt[j]), sums[j].tolist(), int(mins[j]),
-                                    None, None, None, None, None))
-                    far = int(np.argmax(best))
-                    out.append((m, -1, None, None, None, changed, float(best.sum()),
-                                float(best[far]), int(ids[far]), x[far].tolist()))
-                yield pd.DataFrame(out, columns=["model", "cluster", "n", "sum", "min_id", "changed", "cost",
-                                                 "far_d", "far_id", "far_vec"])
-
-        vec = T.ArrayType(T.DoubleType())
-        schema = T.StructType([
-            T.StructField("model", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
-            T.StructField("n", T.LongType()), T.StructField("sum", vec), T.StructField("min_id", T.LongType()),
-            T.StructField("changed", T.LongType()), T.StructField("cost", T.DoubleType()),
-            T.StructField("far_d", T.DoubleType()), T.StructField("far_id", T.LongType()),
-            T.StructField("far_vec", vec)])
-        aggs = [F.sum("n").alias("n"), F.min("min_id").alias("min_id"), F.sum("changed").alias("changed"),
-                F.sum("cost").alias("cost"), F.max(F.struct("far_d", "far_id", "far_vec")).alias("far"),
-                *[F.sum(F.col("sum")[i]).alias(f"s{i}") for i in range(d)]]
-        got = self._run(fn, schema, aggs, ["model", "cluster"])
+                    part = [np.bincount(a, minlength=k), cluster_sums(x, a, k), mins, changed,
+                            float(best.sum()), float(best.max())]
+                    if m not in acc:
+                        acc[m] = part
+                    else:
+                        q = acc[m]
+                        acc[m] = [q[0] + part[0], q[1] + part[1], np.minimum(q[2], part[2]), q[3] + part[3],
+                                  q[4] + part[4], max(q[5], part[5])]
+            parts = []
+            for m, (cnt, sums, mins, changed, cost, far_d) in acc.items():
+                used = np.nonzero(cnt)[0]
+                nu = len(used)
+                parts.append(pd.DataFrame({
+                    "model": np.full(nu * (d + 1), m, dtype=np.int32),
+                    "cluster": np.repeat(used, d + 1).astype(np.int32),
+                    "dim": np.tile(np.arange(-1, d, dtype=np.int32), nu),
+                    "val": np.column_stack([cnt[used].astype(np.float64), sums[used]]).ravel(),
+                    "lo": np.column_stack([mins[used], np.full((nu, d), no_id)]).ravel(),
+                    "hi": 0.0}))
+                parts.append(pd.DataFrame({"model": np.int32(m), "cluster": np.int32(-1),
+                                           "dim": np.array([-1, -2], dtype=np.int32),
+                                           "val": [float(changed), cost], "lo": no_id, "hi": far_d}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+        schema = "model int, cluster int, dim int, val double, lo long, hi double"
+        keys = ["model", "cluster", "dim"]
+        got = self._run(fn, schema, keys, [F.sum("val").alias("val"), F.min("lo").alias("lo"),
+                                           F.max("hi").alias("hi")], ["val", "lo", "hi"])
         bc.unpersist()
-        return got
+        return got.groupby(keys, as_index=False).agg(val=("val", "sum"), lo=("lo", "min"), hi=("hi", "max"))
+
+    def farthest(self, models: dict[int, tuple[np.ndarray, float]]) -> dict[int, np.ndarray]:
+        """For each model, the point at the given largest distance from its centre (smallest id on ties)."""
+        bc = self.spark.sparkContext.broadcast(models)
+
+        def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            st = bc.value
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                ids, x = _batch_arrays(pdf)
+                rows = []
+                for m, (c, far_d) in st.items():
+                    best = sq_dist(x, c).min(axis=1)
+                    hit = np.nonzero(best >= far_d)[0]
+                    if len(hit):
+                        i = hit[np.argmin(ids[hit])]
+                        rows.append((m, int(ids[i]), x[i].tolist()))
+                yield pd.DataFrame(rows, columns=["model", "id", "vec"])
+
+        got = (self.points.mapInPandas(fn, "model int, id long, vec array<double>")
+               .groupBy("model").agg(F.min(F.struct("id", "vec")).alias("p")).collect())
+        bc.unpersist()
+        return {r["model"]: np.array(r["p"]["vec"], dtype=np.float64) for r in got}
 
     def iterate(self, models: dict[int, _Model], max_iter: int) -> None:
+        d = self.width
         for _ in range(max_iter):
             active = {m: md for m, md in models.items() if not md.converged}
             if not active:
                 return
-            rows = self.lloyd_pass(active)
-            per: dict[int, dict] = {m: {"clusters": {}} for m in active}
-            for r in rows:
-                if r["cluster"] < 0:
-                    per[r["model"]].update(changed=r["changed"], cost=r["cost"], far=r["far"])
-                else:
-                    s = np.array([r[f"s{i}"] for i in range(self.width)], dtype=np.float64)
-                    per[r["model"]]["clusters"][r["cluster"]] = (r["n"], s, r["min_id"])
+            got = self.lloyd_pass(active)
+            by_model = {int(m): g for m, g in got.groupby("model")}
+            reseed: dict[int, tuple[np.ndarray, float]] = {}
+            pending: dict[int, tuple[np.ndarray, int]] = {}
             for m, md in active.items():
-                p = per[m]
-                md.iterations += 1
+                rows = by_model[m]
+                head = rows[rows["cluster"] < 0].set_index("dim")
+                body = rows[rows["cluster"] >= 0]
                 k = len(md.centers)
-                empty = [j for j in range(k) if j not in p["clusters"]]
-                md.cost = p["cost"]
-                if p["changed"] == 0 and not empty and md.prev is not None:
+                sums = np.zeros((k, d))
+                counts = np.zeros(k)
+                mins = np.full(k, np.iinfo(np.int64).max, dtype=np.int64)
+                cl, dm = body["cluster"].to_numpy(), body["dim"].to_numpy()
+                coord = dm >= 0
+                sums[cl[coord], dm[coord]] = body["val"].to_numpy()[coord]
+                counts[cl[~coord]] = body["val"].to_numpy()[~coord]
+                mins[cl[~coord]] = body["lo"].to_numpy()[~coord]
+                empty = np.nonzero(counts == 0)[0]
+                md.iterations += 1
+                md.cost = float(head.at[-2, "val"])
+                if head.at[-1, "val"] == 0 and len(empty) == 0 and md.prev is not None:
                     md.converged = True
-                    md.min_ids = np.array([p["clusters"][j][2] for j in range(k)])
+                    md.min_ids = mins
                     continue
                 new = md.centers.copy()
-                for j, (n, s, _) in p["clusters"].items():
-                    new[j] = s / n
-                if empty:
-                    new[empty[0]] = np.array(p["far"]["far_vec"], dtype=np.float64)
+                filled = counts > 0
+                new[filled] = sums[filled] / counts[filled][:, None]
+                if len(empty):
+                    # An empty cluster restarts at the point farthest from its centre.
+                    reseed[m] = (md.centers, float(head.at[-1, "hi"]))
+                    pending[m] = (new, int(empty[0]))
                 md.prev, md.centers = md.centers, new
                 md.min_ids = None
+            if reseed:
+                for m, v in self.farthest(reseed).items():
+                    new, j = pending[m]
+                    new[j] = v
 
 
 def _renumber(md: _Model) -> np.ndarray:
@@ -325,6 +413,7 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
     :func:`prepare_points`; it is persisted for the duration of the fit.
     """
     points = points.persist()
+    packed = points
     try:
         stats = points.agg(F.count(F.lit(1)).alias("n"), F.min(F.size("vec")).alias("lo"),
                            F.max(F.size("vec")).alias("hi")).first()
@@ -336,7 +425,8 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
         for k in ks:
             if not 1 <= k <= n:
                 raise ValueError(f"k={k} needs between 1 and {n} points")
-        runner = _Runner(points, width, seed)
+        packed = packed_points(points, n, width)
+        runner = _Runner(packed, width, seed)
         models = {i: _Model(k=k, restart=r, centers=np.zeros((0, width)))
                   for i, (k, r) in enumerate((k, r) for k in ks for r in range(n_init))}
         runner.seed_models(models)
@@ -352,9 +442,25 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
                                 restart_costs=[md.cost for md in cands])
         return fits
     finally:
+        if packed is not points:
+            packed.unpersist()
         points.unpersist()
 
 
+def packed_points(points: DataFrame, n: int, width: int) -> DataFrame:
+    """``points`` (already persisted and counted) in partitions of about TARGET_PARTITION_BYTES.
+
+    Coalescing is narrow: it reads the cached partitions without a shuffle.
+    The packed copy is persisted and materialised here; the caller unpersists it.
+    """
+    want = max(1, math.ceil(n * (width + 2) * 8 / TARGET_PARTITION_BYTES))
+    if want >= points.rdd.getNumPartitions():
+        return points
+    packed = points.coalesce(want).persist()
+    packed.count()
+    return packed
+
+
 def assign(points: DataFrame, fits: Sequence[KMeansFit]) -> DataFrame:
     """Nearest centre of each point under each fit: (id, k, cluster, dist2); ties go to the lower number."""
     spark = points.sparkSession

@@ -69,3 +69,57 @@ def test_uniform_is_stable():
     ids = np.arange(1000, dtype=np.int64)
     u1, u2 = km.uniform(ids, km._salt(1, 2)), km.uniform(ids, km._salt(1, 2))
     assert np.array_equal(u1, u2) and 0 < u1.min() and u1.max() < 1
+
+
+def _numpy_kmeanspp_best(x, k, restarts, seed):
+    """Plain greedy k-means++ seeding plus Lloyd, best cost of several restarts, all on one machine."""
+    rng = np.random.default_rng(seed)
+    trials = 2 + int(np.log(k))
+    best = np.inf
+    for _ in range(restarts):
+        c = [x[rng.integers(len(x))]]
+        d2 = ((x - c[0]) ** 2).sum(1)
+        for _ in range(1, k):
+            cand = rng.choice(len(x), size=trials, p=d2 / d2.sum())
+            opts = [np.minimum(d2, ((x - x[i]) ** 2).sum(1)) for i in cand]
+            j = int(np.argmin([o.sum() for o in opts]))
+            c.append(x[cand[j]])
+            d2 = opts[j]
+        c = np.array(c)
+        for _ in range(300):
+            lab = ((x[:, None] - c[None]) ** 2).sum(-1).argmin(1)
+            new = np.stack([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(k)])
+            if np.array_equal(new, c):
+                break
+            c = new
+        best = min(best, ((x - c[lab]) ** 2).sum())
+    return best
+
+
+def test_kmeans_cost_close_to_kmeanspp_restarts(spark, sf001):
+    e = spark.read.parquet(f"{sf001}/embeddings.parquet").where("embedding is not null")
+    x = np.array([r["embedding"] for r in e.orderBy("vec_id").collect()], dtype=float)
+    _, _, fit = clustering.kmeans(e, 10, id_col="vec_id", vec_col="embedding")
+    assert fit.converged
+    assert fit.cost <= 1.01 * _numpy_kmeanspp_best(x, 10, 10, 42)
+
+
+def test_combined_and_direct_passes_agree(spark, monkeypatch):
+    df, _ = _blobs(spark, seed=5)
+    pts = km.prepare_points(df.repartition(6), "id", "vec")
+    direct = km.fit_many(pts, [2, 3, 4], n_init=2)
+    monkeypatch.setattr(km, "DIRECT_PARTITIONS", 0)
+    monkeypatch.setattr(km, "TARGET_PARTITION_BYTES", 64)
+    combined = km.fit_many(pts, [2, 3, 4], n_init=2)
+    for k in (2, 3, 4):
+        assert np.allclose(direct[k].restart_costs, combined[k].restart_costs)
+        assert np.allclose(direct[k].centers, combined[k].centers)
+
+
+def test_empty_cluster_is_reseeded(spark):
+    # Four copies of two points and k = 3: seeding repeats a centre, Lloyd must refill the empty cluster.
+    rows = [(i, [0.0, 0.0]) for i in range(4)] + [(10 + i, [1.0, 0.0]) for i in range(4)] + [(20, [5.0, 5.0])]
+    df = spark.createDataFrame(rows, "id long, vec array<double>")
+    assignments, _, fit = clustering.kmeans(df, 3, id_col="id", vec_col="vec", n_init=2)
+    sizes = sorted(r["count"] for r in assignments.groupBy("cluster").count().collect())
+    assert sizes == [1, 4, 4] and fit.cost == pytest.approx(0.0)
