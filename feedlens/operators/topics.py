@@ -124,7 +124,9 @@ def parse_topics(attempts: DataFrame, keys: tuple[str, ...] = ("run_id", "cluste
     first_ok = F.min(F.when(ok, F.struct(F.col("attempt").alias("attempt"), F.col("_p.raw_json").alias("raw_json"),
                                         F.col("_p.cluster_theme").alias("cluster_theme"),
                                         F.col("_p.topics").alias("topics"))))
-    last = F.max(F.struct(F.col("attempt").alias("attempt"), F.col("_p.error").alias("error")))
+    # An attempt log's own error (a raised call, no client) explains a failure better than the parse.
+    why = F.coalesce(F.col("error"), F.col("_p.error")) if "error" in attempts.columns else F.col("_p.error")
+    last = F.max(F.struct(F.col("attempt").alias("attempt"), why.alias("error")))
     g = p.groupBy(*keys).agg(first_ok.alias("s"), last.alias("f"))
     failed = F.col("s").isNull()
     return g.select(
@@ -235,6 +237,20 @@ def label_clusters(prompts: DataFrame, client_factory: Callable[[], object], max
     return prompts.select("cluster", "prompt").repartition(partitions).mapInPandas(fn, ATTEMPT_SCHEMA)
 
 
+NO_CLIENT_ERROR = "no model client configured"
+
+
+def unsent_attempts(prompts: DataFrame, reason: str = NO_CLIENT_ERROR) -> DataFrame:
+    """One failed attempt per prompt row when no call can be made (no client configured).
+
+    A missing client is not a transient failure, so there is no retry and no wait.
+    """
+    return prompts.select(
+        F.col("cluster").cast("int").alias("cluster"), F.lit(1).alias("attempt"),
+        F.current_timestamp().alias("requested_at"), F.lit(None).cast("string").alias("response"),
+        F.lit(reason).alias("error"), F.lit(0.0).alias("waited_s"))
+
+
 def replay_labelling(replies: DataFrame, max_attempts: int = 3, backoff_s: float = 2.0) -> DataFrame:
     """Run the retry rules against stored replies, per (run_id, cluster), with a virtual clock.
 

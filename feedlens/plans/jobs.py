@@ -193,9 +193,14 @@ def _top_posts(t: FeedTables, n: int = 1000, min_casts: int = 5) -> DataFrame:
     return engagement.posts_of_users(usable, top)
 
 
+def stored_vector_width(t: FeedTables, model: str = embedding.DEFAULT_MODEL) -> int | None:
+    """Width of ``model``'s validated stored vectors, read from the vector table alone."""
+    return embedding.vector_width(_clean_vectors(t).where(F.col("model") == model))
+
+
 def stored_user_vectors(t: FeedTables, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
     rows = embedding.attach_vectors(_top_posts(t), embedding.latest_vectors(_clean_vectors(t), model))
-    return embedding.mean_vectors(rows, "user_id")
+    return embedding.mean_vectors(rows, "user_id", width=stored_vector_width(t, model))
 
 
 def ingest_cast_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +223,7 @@ def author_vectors_all(spark: SparkSession, root: str) -> DataFrame:
     usable = engagement.usable_posts(engagement.post_engagement(posts, reactions))
     rows = embedding.attach_vectors(usable.where(F.col("user_id").isNotNull()),
                                     embedding.latest_vectors(_clean_vectors(t)))
-    return embedding.mean_vectors(rows, "user_id")
+    return embedding.mean_vectors(rows, "user_id", width=stored_vector_width(t))
 
 
 def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -368,29 +373,37 @@ def _configured_client(spark: SparkSession):
 
 
 def _topics_result(spark: SparkSession, root: str, k: int, which: str) -> DataFrame:
+    """Stages one to five over a k-means clustering at ``k``; returns the stored ``which`` table.
+
+    Without a configured client no call is made: every cluster's prompt is
+    still built and stored, and each cluster keeps one failed attempt saying
+    why, so the attempt log and the parsed topics still have a row per cluster.
+    """
     client = _configured_client(spark)
-    schema = {"attempts": "cluster int, attempt int, requested_at timestamp, response string, error string, "
-                          "waited_s double, run_id string",
-              "themes": "run_id string, cluster int, theme string, topics string"}[which]
-    if client is None:
-        return spark.createDataFrame([], schema)
     t = _t(spark, root)
     out = new_run_dir(spark, f"cluster_topics_{which}")
+    run_id = out.rsplit("/", 1)[1]
     assignments, centers = _clusters_for_representatives(spark, t, k, out)
     chosen = stages.representative_posts(_top_posts(t), assignments, centers, embedding.HashingEncoder(),
                                          f"{out}/representatives")
-    r = stages.cluster_topics(chosen, client, f"{out}/topics", run_id=out.rsplit("/", 1)[1])
-    return r[which]
+    if client is not None:
+        return stages.cluster_topics(chosen, client, f"{out}/topics", run_id=run_id)[which]
+    prompts = sinks.write_table(topics.cluster_prompts(chosen), f"{out}/topics/prompts")
+    attempts = sinks.write_table(topics.unsent_attempts(prompts).withColumn("run_id", F.lit(run_id)),
+                                 f"{out}/topics/attempts")
+    if which == "attempts":
+        return attempts
+    return sinks.write_table(topics.parse_topics(attempts), f"{out}/topics/topics")
 
 
 def label_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
-    """Every model call made for each cluster's prompt (empty when no client is configured)."""
+    """Every model call made for each cluster's prompt, failures included, one row per attempt."""
     return _topics_result(spark, root, k, "attempts")
 
 
 def cluster_topics(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
-    """Stage five end to end; the themes (empty when no client is configured)."""
-    return _topics_result(spark, root, k, "themes")
+    """Stage five end to end: the parsed theme and topics of every cluster, or why it has none."""
+    return _topics_result(spark, root, k, "topics")
 
 
 def parse_topics(spark: SparkSession, root: str) -> DataFrame:

@@ -124,7 +124,8 @@ def author_vectors(spark: SparkSession, root: str, model: str = embedding.DEFAUL
              .select("post_key", "model", "embedding", "created_at"))
     latest = embedding.latest_vectors(valid, model)
     j = rows.join(latest, on="post_key")
-    width = embedding.vector_width(j)
+    w = modal.where(F.col("model") == model).first()
+    width = None if w is None else w["modal_len"]
     if width is None:
         return spark.createDataFrame([], schema)
     r = F.col("rows")

@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from feedlens.operators import topics
 
 
@@ -48,3 +50,13 @@ def test_prompt_blocks(spark):
     assert got[0]["posts_block"] == "Post 1: first\n\nPost 2: second"
     assert got[0]["post_count"] == 2 and got[0]["prompt"].count(got[0]["posts_block"]) == 1
     assert "cluster_theme" in got[1]["prompt"]
+
+
+def test_unsent_attempts_keep_one_failure_per_cluster(spark):
+    prompts = spark.createDataFrame([(0, "p0"), (3, "p3")], "cluster int, prompt string")
+    att = topics.unsent_attempts(prompts).withColumn("run_id", F.lit("r"))
+    rows = sorted((r["cluster"], r["attempt"], r["error"], r["waited_s"]) for r in att.collect())
+    assert rows == [(0, 1, topics.NO_CLIENT_ERROR, 0.0), (3, 1, topics.NO_CLIENT_ERROR, 0.0)]
+    parsed = {r["cluster"]: r for r in topics.parse_topics(att).collect()}
+    assert set(parsed) == {0, 3} and all(p["error"] == topics.NO_CLIENT_ERROR for p in parsed.values())
+    assert topics.theme_summary(topics.parse_topics(att)).count() == 0
