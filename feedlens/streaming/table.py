@@ -70,3 +70,62 @@ class AppendLog:
         for c in cs:
             seen.setdefault(c["version"], c["path"])
         return self.spark.read.parquet(*[seen[v] for v in sorted(seen)])
+
+
+class MergeOnReadTable:
+    """A table kept as a base snapshot plus one delta per merged batch, folded when read.
+
+    ``fold`` reduces any union of base and delta rows to the table (sums per
+    key, distinct rows, the latest row per key), and its output has the
+    delta's schema.  A merge therefore writes only its own batch's rows
+    instead of rewriting the table; every ``compact_every`` deltas the folded
+    result becomes the next base, so a read touches one snapshot and fewer
+    than ``compact_every`` deltas.  Batches are committed by id, and a batch
+    offered again is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fold, compact_every: int = 8):
+        self.spark = spark
+        self.fold = fold
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{root.rstrip('/')}/base")
+        self.deltas = VersionedTable(spark, f"{root.rstrip('/')}/deltas")
+
+    def _deltas(self) -> dict[str, dict]:
+        seen: dict[str, dict] = {}
+        for c in sorted(self.deltas.commits(), key=lambda c: c["version"]):
+            seen.setdefault(str(c["meta"]["batch"]), c)
+        return seen
+
+    def _pending(self) -> tuple[list[dict], dict | None]:
+        base = self.base.current()
+        covered = set(base["meta"]["batches"]) if base else set()
+        return [c for b, c in self._deltas().items() if b not in covered], base
+
+    def has(self, batch_id) -> bool:
+        return str(batch_id) in self._deltas()
+
+    def merge(self, batch_id, delta: DataFrame) -> None:
+        """Commit ``delta`` (rows in the folded schema) for ``batch_id`` unless it is already merged."""
+        done = self._deltas()
+        if str(batch_id) in done:
+            return
+        version = max((c["version"] for c in done.values()), default=0) + 1
+        self.deltas.commit(version, delta, {"batch": str(batch_id)})
+        if len(self._pending()[0]) >= self.compact_every:
+            self.compact()
+
+    def read(self) -> DataFrame | None:
+        pending, base = self._pending()
+        paths = ([base["path"]] if base else []) + [c["path"] for c in pending]
+        if not paths:
+            return None
+        return self.fold(self.spark.read.parquet(*paths))
+
+    def compact(self) -> None:
+        """Fold the base and all pending deltas into a new base."""
+        pending, base = self._pending()
+        if not pending:
+            return
+        covered = (base["meta"]["batches"] if base else []) + [c["meta"]["batch"] for c in pending]
+        self.base.commit((base["version"] if base else 0) + 1, self.read(), {"batches": covered})

@@ -1,10 +1,12 @@
 """Merging numbered batches into stored per-key tables.
 
-Each merge adds a batch's partial counts to the stored state and commits a
-new version that records every batch id merged so far, so merging a batch
-twice changes nothing and batches may come in any order.  State keeps what
-a later batch may still need: counts for keys whose post has not arrived
-yet, and posts whose vector has not arrived yet.
+Each merge reduces one batch to partial rows per key and commits only that
+delta (see ``MergeOnReadTable``); readers fold the stored base and the
+pending deltas, and every few batches the fold becomes the new base.  So a
+merge costs time in proportion to its batch, not to the table, merging a
+batch twice changes nothing, and batches may come in any order.  State keeps
+what a later batch may still need: counts for keys whose post has not
+arrived yet, and posts whose vector has not arrived yet.
 """
 
 from __future__ import annotations
@@ -15,26 +17,27 @@ from pyspark.sql import functions as F
 from feedlens.functions.keys import has_text, normalize_key
 from feedlens.functions.text import clean_text, is_usable
 from feedlens.operators import embedding, engagement
-from feedlens.streaming.table import VersionedTable
+from feedlens.streaming.table import MergeOnReadTable
 
 
-def _merged_ids(table: VersionedTable) -> tuple[int, list]:
-    c = table.current()
-    if c is None:
-        return 0, []
-    return c["version"], list(c["meta"].get("batches", []))
+def _sum_counts(df: DataFrame) -> DataFrame:
+    return (df.groupBy("key")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in engagement.COUNT_COLUMNS], F.max("seen").alias("seen")))
+
+
+def engagement_state(spark: SparkSession, root: str, compact_every: int = 8) -> MergeOnReadTable:
+    """Per key: reaction and reply counts, and whether a post with that key has been seen."""
+    return MergeOnReadTable(spark, root, _sum_counts, compact_every)
 
 
 def merge_post_engagement(spark: SparkSession, root: str, batch_id, posts: DataFrame | None,
-                          reactions: DataFrame | None) -> DataFrame:
+                          reactions: DataFrame | None, compact_every: int = 8) -> DataFrame:
     """Merge one batch of raw posts and reactions; return the per-post engagement table.
 
-    State per key: reaction and reply counts, and whether a post with that
-    key has been seen.  The table shows seen keys only.
+    The table shows keys whose post has been seen.
     """
-    state = VersionedTable(spark, root)
-    version, done = _merged_ids(state)
-    if str(batch_id) not in done:
+    state = engagement_state(spark, root, compact_every)
+    if not state.has(batch_id):
         parts = []
         if reactions is not None:
             parts.append(engagement.reaction_contributions(reactions).withColumn("seen", F.lit(False)))
@@ -44,78 +47,74 @@ def merge_post_engagement(spark: SparkSession, root: str, batch_id, posts: DataF
             parts.append(posts.select(normalize_key("Hash").alias("key"), zero.alias("total_reactions"),
                                       zero.alias("likes_count"), zero.alias("recasts_count"),
                                       zero.alias("reply_count"), F.lit(True).alias("seen")))
-        old = state.read()
-        if old is not None:
-            parts.append(old)
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
-        reduced = (merged.where(F.col("key").isNotNull()).groupBy("key")
-                   .agg(*[F.sum(c).cast("long").alias(c) for c in engagement.COUNT_COLUMNS],
-                        F.max("seen").alias("seen")))
-        state.commit(version + 1, reduced, {"batches": done + [str(batch_id)]})
+        state.merge(batch_id, _sum_counts(merged.where(F.col("key").isNotNull())))
     return engagement_table(state)
 
 
-def engagement_table(state: VersionedTable) -> DataFrame:
+def engagement_table(state: MergeOnReadTable) -> DataFrame:
     s = state.read()
     return s.where(F.col("seen")).select(
         F.col("key").alias("post_key"), "likes_count", "recasts_count", "reply_count", "total_reactions",
         engagement.engagement_score("likes_count", "recasts_count", "reply_count").alias("engagement_score"))
 
 
+def _sum_rows(df: DataFrame) -> DataFrame:
+    return df.groupBy("user_id", "post_key").agg(F.sum("rows").cast("long").alias("rows"))
+
+
+def _sum_lengths(df: DataFrame) -> DataFrame:
+    return df.groupBy("model", "len").agg(F.sum("n").cast("long").alias("n"))
+
+
+def _distinct(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def _vector_state(spark: SparkSession, root: str, compact_every: int = 8):
+    return (MergeOnReadTable(spark, f"{root}/post_rows", _sum_rows, compact_every),
+            MergeOnReadTable(spark, f"{root}/vector_rows", _distinct, compact_every),
+            MergeOnReadTable(spark, f"{root}/vector_lengths", _sum_lengths, compact_every))
+
+
 def merge_author_vectors(spark: SparkSession, root: str, batch_id, posts: DataFrame | None,
-                         vectors: DataFrame | None, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
+                         vectors: DataFrame | None, model: str = embedding.DEFAULT_MODEL,
+                         compact_every: int = 8) -> DataFrame:
     """Merge one batch of raw posts and stored vectors; return mean vectors per author.
 
     State: usable post rows per (author, key) with their multiplicity, the
     distinct candidate vector rows, and vector-length counts per model (the
     valid length is the most frequent one over everything merged).  A post
     row counts once both it and a valid vector for its key have arrived.
+    Each state table commits the batch on its own, so a merge stopped half
+    way finishes when the batch is offered again.
     """
-    rows_t = VersionedTable(spark, f"{root}/post_rows")
-    vecs_t = VersionedTable(spark, f"{root}/vector_rows")
-    lens_t = VersionedTable(spark, f"{root}/vector_lengths")
-    version, done = _merged_ids(rows_t)
-    if str(batch_id) not in done:
-        meta = {"batches": done + [str(batch_id)]}
-        new_rows = None
-        if posts is not None:
-            usable = posts.where(has_text("Text") & is_usable(clean_text("Text")))
-            new_rows = (usable.select(F.col("Fid").alias("user_id"), normalize_key("Hash").alias("post_key"))
-                        .where(F.col("user_id").isNotNull() & F.col("post_key").isNotNull())
-                        .groupBy("user_id", "post_key").agg(F.count(F.lit(1)).alias("rows")))
-        rows = spark.createDataFrame([], "user_id long, post_key string, rows long")
-        for d in (rows_t.read(), new_rows):
-            if d is not None:
-                rows = rows.unionByName(d)
-        rows = rows.groupBy("user_id", "post_key").agg(F.sum("rows").cast("long").alias("rows"))
-
+    rows_t, vecs_t, lens_t = _vector_state(spark, root, compact_every)
+    if posts is not None and not rows_t.has(batch_id):
+        usable = posts.where(has_text("Text") & is_usable(clean_text("Text")))
+        rows_t.merge(batch_id, _sum_rows(
+            usable.select(F.col("Fid").alias("user_id"), normalize_key("Hash").alias("post_key"),
+                          F.lit(1).cast("long").alias("rows"))
+            .where(F.col("user_id").isNotNull() & F.col("post_key").isNotNull())))
+    if vectors is not None:
         emb = F.col("embedding")
         bad = F.exists(emb, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-        new_vecs = new_lens = None
-        if vectors is not None:
-            new_lens = (vectors.where(emb.isNotNull()).groupBy("model", F.size(emb).alias("len"))
-                        .agg(F.count(F.lit(1)).alias("n")))
-            new_vecs = (vectors.where(emb.isNotNull() & ~bad)
-                        .select(normalize_key("Hash").alias("post_key"), "model", "embedding", "created_at"))
-        vecs = [d for d in (vecs_t.read(), new_vecs) if d is not None]
-        lens = [d for d in (lens_t.read(), new_lens) if d is not None]
-        vecs_df = None if not vecs else (vecs[0] if len(vecs) == 1 else vecs[0].unionByName(vecs[1])).distinct()
-        lens_df = None if not lens else (lens[0] if len(lens) == 1 else lens[0].unionByName(lens[1])).groupBy(
-            "model", "len").agg(F.sum("n").cast("long").alias("n"))
-        rows_t.commit(version + 1, rows, meta)
-        if vecs_df is not None:
-            vecs_t.commit(version + 1, vecs_df, meta)
-            lens_t.commit(version + 1, lens_df, meta)
+        if not lens_t.has(batch_id):
+            lens_t.merge(batch_id, vectors.where(emb.isNotNull())
+                         .groupBy("model", F.size(emb).alias("len")).agg(F.count(F.lit(1)).alias("n")))
+        if not vecs_t.has(batch_id):
+            vecs_t.merge(batch_id, vectors.where(emb.isNotNull() & ~bad)
+                         .select(normalize_key("Hash").alias("post_key"), "model", "embedding", "created_at")
+                         .distinct())
     return author_vectors(spark, root, model)
 
 
 def author_vectors(spark: SparkSession, root: str, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
     """Mean vector and row count per author from the merged state."""
-    rows = VersionedTable(spark, f"{root}/post_rows").read()
-    vecs = VersionedTable(spark, f"{root}/vector_rows").read()
-    lens = VersionedTable(spark, f"{root}/vector_lengths").read()
+    rows_t, vecs_t, lens_t = _vector_state(spark, root)
+    rows, vecs, lens = rows_t.read(), vecs_t.read(), lens_t.read()
     schema = "user_id long, embedding array<double>, embedded_posts long"
     if rows is None or vecs is None:
         return spark.createDataFrame([], schema)

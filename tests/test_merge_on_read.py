@@ -1,0 +1,45 @@
+import tempfile
+
+from pyspark.sql import functions as F
+
+from feedlens.operators import engagement
+from feedlens.streaming import upsert
+from feedlens.streaming.table import MergeOnReadTable
+
+
+def _sums(df):
+    return df.groupBy("k").agg(F.sum("v").cast("long").alias("v"))
+
+
+def test_deltas_fold_and_compact(spark):
+    t = MergeOnReadTable(spark, tempfile.mkdtemp(prefix="mor-"), _sums, compact_every=2)
+    batches = {"a": [("x", 1), ("y", 2)], "b": [("x", 3)], "c": [("z", 5), (None, 1)], "d": [("y", 1)]}
+    for bid in ["a", "b", "a", "c", "d", "b"]:  # repeats are skipped
+        t.merge(bid, spark.createDataFrame(batches[bid], "k string, v long"))
+    got = sorted((r["k"] or "", r["v"]) for r in t.read().collect())
+    assert got == [("", 1), ("x", 4), ("y", 3), ("z", 5)]
+    base = t.base.current()
+    assert base is not None and set(base["meta"]["batches"]) == {"a", "b", "c", "d"}
+    assert t._pending()[0] == []
+
+
+def test_merged_engagement_equals_batch(spark):
+    # Made-up posts and reactions with dirty keys; merged in three batches, one repeated.
+    posts = spark.createDataFrame([
+        (1, " 0XAA ", "hello there friends", 10, None), (2, "0xbb", "reply text here ok", 20, "1:0xaa"),
+        (2, "0xbb", "reply text here ok", 20, "1:0xaa"), (3, "0xcc", None, 30, "0XBB")],
+        "Fid long, Hash string, Text string, Timestamp long, ParentCastId string")
+    reactions = spark.createDataFrame([
+        (9, "1:0xaa", "Like", 11), (9, "1: 0XAA", "Recast", 12), (8, "0xbb", "like", 21),
+        (8, "0xdd", "Like", 22), (7, None, "Like", 23)],
+        "Fid long, TargetCastId string, ReactionType string, Timestamp long")
+    root = tempfile.mkdtemp(prefix="mor-eng-")
+    plan = [("r", None, reactions), ("p1", posts.where("Fid = 1"), None), ("r", None, reactions),
+            ("p2", posts.where("Fid != 1"), None)]
+    for bid, p, r in plan:
+        out = upsert.merge_post_engagement(spark, root, bid, p, r, compact_every=2)
+    want = (engagement.post_engagement(posts, reactions)
+            .select("post_key", "likes_count", "recasts_count", "reply_count", "total_reactions",
+                    "engagement_score").distinct())
+    cols = want.columns
+    assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, want.collect()))
