@@ -41,8 +41,7 @@ def validate_cast_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     emb = F.col("embedding")
     sized = raw.withColumn("_len", F.size(emb))
-    per_len = (sized.where(emb.isNotNull()).groupBy("model", "_len").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("model").agg(F.max(F.struct("_n", "_len"))["_len"].alias("_modal_len")))
+    per_len = modal_lengths(raw).withColumnRenamed("modal_len", "_modal_len")
     bad_element = F.exists(emb, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
     checked = (sized.join(per_len, on="model", how="left")
                .withColumn("reason",
@@ -57,6 +56,17 @@ def validate_cast_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def modal_lengths(raw: DataFrame) -> DataFrame:
+    """Per model, the most frequent length of its non-null vectors (the larger on a tie): (model, modal_len).
+
+    One row per model, from a single aggregate over the vector table.
+    """
+    emb = F.col("embedding")
+    return (raw.where(emb.isNotNull()).groupBy("model", F.size(emb).alias("_len"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("model").agg(F.max(F.struct("_n", "_len"))["_len"].alias("modal_len")))
+
+
 def latest_vectors(clean: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     """One vector per post key for ``model``: the one stored last."""
     latest = (clean.where(F.col("model") == model)

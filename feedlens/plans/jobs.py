@@ -194,8 +194,9 @@ def _top_posts(t: FeedTables, n: int = 1000, min_casts: int = 5) -> DataFrame:
 
 
 def stored_vector_width(t: FeedTables, model: str = embedding.DEFAULT_MODEL) -> int | None:
-    """Width of ``model``'s validated stored vectors, read from the vector table alone."""
-    return embedding.vector_width(_clean_vectors(t).where(F.col("model") == model))
+    """Width of ``model``'s validated stored vectors (its modal length), from one aggregate of the vector table."""
+    r = embedding.modal_lengths(t.cast_vectors()).where(F.col("model") == model).first()
+    return None if r is None else int(r["modal_len"])
 
 
 def stored_user_vectors(t: FeedTables, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
