@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.kmeans import sq_dist
+from feedlens.operators.kmeans import packed_points, sq_dist
 from feedlens.session import ship_code
 
 DEFAULT_BLOCK = 2048
@@ -55,16 +55,19 @@ def _block_sums(points: DataFrame, anchors: pd.DataFrame) -> DataFrame:
             labs = np.stack(pdf["labels"].to_numpy()).astype(np.int64)
             dist = np.sqrt(sq_dist(va, x))  # anchors x batch
             for li in range(labs.shape[1]):
-                col = labs[:, li]
-                for lab in np.unique(col):
-                    mask = col == lab
-                    s = dist[:, mask].sum(axis=1)
+                # Distance sums from every anchor to every cluster of this labelling: one matrix product.
+                uniq, inv = np.unique(labs[:, li], return_inverse=True)
+                onehot = np.zeros((len(inv), len(uniq)))
+                onehot[np.arange(len(inv)), inv] = 1.0
+                sums = dist @ onehot
+                counts = np.bincount(inv, minlength=len(uniq))
+                for j, lab in enumerate(uniq):
                     key = (li, int(lab))
                     if key in acc:
-                        acc[key][0] += s
-                        acc[key][1] += int(mask.sum())
+                        acc[key][0] += sums[:, j]
+                        acc[key][1] += int(counts[j])
                     else:
-                        acc[key] = [s, int(mask.sum())]
+                        acc[key] = [sums[:, j].copy(), int(counts[j])]
         if not acc:
             return
         parts = [pd.DataFrame({"labelling": li, "anchor": ids_a, "cluster": lab, "dsum": s, "n": n})
@@ -86,6 +89,11 @@ def silhouette_values(points: DataFrame, anchors: DataFrame | None = None,
     spark = points.sparkSession
     ship_code(spark)
     points = points.persist()
+    # Each partition emits labellings x clusters x anchors partial sums, so points are packed
+    # into as few partitions as their size allows before the distance passes.
+    stats = points.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("w")).first()
+    if stats["n"]:
+        points = packed_points(points, stats["n"], stats["w"])
     if anchors is None:
         anchors = points
     n_anchors = anchors.count()
