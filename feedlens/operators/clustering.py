@@ -35,13 +35,7 @@ def assignments_for(vectors: DataFrame, fit: km.KMeansFit, id_col: str = "user_i
 
 def _assign_all(points: DataFrame, fits: Sequence[km.KMeansFit]) -> DataFrame:
     """(id, vec, labels) with one label per fit, in the order of ``fits``."""
-    long = km.assign(points, fits)
-    order = {f.k: i for i, f in enumerate(fits)}
-    idx = F.create_map(*[x for k, i in order.items() for x in (F.lit(k), F.lit(i))])
-    labels = (long.groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct(idx[F.col("k")].alias("i"), "cluster"))).alias("l"))
-              .select("id", F.transform("l", lambda s: s["cluster"]).alias("labels")))
-    return points.join(labels, on="id")
+    return km.assign_labels(points, fits)
 
 
 def k_range(n_points: int, k_min: int = 5, k_max: int = 20) -> list[int]:

@@ -484,6 +484,26 @@ def assign(points: DataFrame, fits: Sequence[KMeansFit]) -> DataFrame:
     return points.mapInPandas(fn, schema)
 
 
+def assign_labels(points: DataFrame, fits: Sequence[KMeansFit]) -> DataFrame:
+    """Each point with its nearest-centre label under every fit: (id, vec, labels array<int>), in fit order.
+
+    One narrow pass: no shuffle, no join back to the points.
+    """
+    spark = points.sparkSession
+    ship_code(spark)
+    bc = spark.sparkContext.broadcast([f.centers for f in fits])
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids, x = _batch_arrays(pdf)
+            labels = np.stack([sq_dist(x, c).argmin(axis=1) for c in bc.value], axis=1).astype(np.int32)
+            yield pd.DataFrame({"id": ids, "vec": pdf["vec"], "labels": list(labels)})
+
+    return points.mapInPandas(fn, "id long, vec array<double>, labels array<int>")
+
+
 def centers_frame(spark, fit: KMeansFit) -> DataFrame:
     """Centres of a fit as (cluster int, center array<double>); k rows."""
     rows = [(j, [float(v) for v in c]) for j, c in enumerate(fit.centers)]
