@@ -22,7 +22,7 @@ class VersionedTable:
 
     def commits(self) -> list[dict]:
         try:
-            rows = self.spark.read.json(f"{self.root}/_commits/*").collect()
+            rows = self.spark.read.schema("commit string").json(f"{self.root}/_commits/*").collect()
         except Exception:  # no commit yet
             return []
         return [json.loads(r["commit"]) for r in rows if r["commit"] is not None]
@@ -97,10 +97,11 @@ class MergeOnReadTable:
             seen.setdefault(str(c["meta"]["batch"]), c)
         return seen
 
-    def _pending(self) -> tuple[list[dict], dict | None]:
+    def _pending(self, deltas: dict[str, dict] | None = None) -> tuple[list[dict], dict | None]:
+        deltas = self._deltas() if deltas is None else deltas
         base = self.base.current()
         covered = set(base["meta"]["batches"]) if base else set()
-        return [c for b, c in self._deltas().items() if b not in covered], base
+        return [c for b, c in deltas.items() if b not in covered], base
 
     def has(self, batch_id) -> bool:
         return str(batch_id) in self._deltas()
@@ -111,12 +112,16 @@ class MergeOnReadTable:
         if str(batch_id) in done:
             return
         version = max((c["version"] for c in done.values()), default=0) + 1
-        self.deltas.commit(version, delta, {"batch": str(batch_id)})
-        if len(self._pending()[0]) >= self.compact_every:
-            self.compact()
+        record = self.deltas.commit(version, delta, {"batch": str(batch_id)})
+        done[str(batch_id)] = record
+        pending, base = self._pending(done)
+        if len(pending) >= self.compact_every:
+            self._compact(pending, base)
 
     def read(self) -> DataFrame | None:
-        pending, base = self._pending()
+        return self._fold(*self._pending())
+
+    def _fold(self, pending: list[dict], base: dict | None) -> DataFrame | None:
         paths = ([base["path"]] if base else []) + [c["path"] for c in pending]
         if not paths:
             return None
@@ -124,8 +129,10 @@ class MergeOnReadTable:
 
     def compact(self) -> None:
         """Fold the base and all pending deltas into a new base."""
-        pending, base = self._pending()
+        self._compact(*self._pending())
+
+    def _compact(self, pending: list[dict], base: dict | None) -> None:
         if not pending:
             return
         covered = (base["meta"]["batches"] if base else []) + [c["meta"]["batch"] for c in pending]
-        self.base.commit((base["version"] if base else 0) + 1, self.read(), {"batches": covered})
+        self.base.commit((base["version"] if base else 0) + 1, self._fold(pending, base), {"batches": covered})
