@@ -201,6 +201,23 @@ def posts_of_users(usable: DataFrame, users: DataFrame, users_bounded: bool = Tr
     return usable.join(ids, on="user_id", how="left_semi")
 
 
+def usable_posts_of_authors(posts: DataFrame, reactions: DataFrame, counts: DataFrame, users: DataFrame,
+                            users_bounded: bool = True) -> DataFrame:
+    """The usable posts of the given authors, with engagement counts from the whole feed.
+
+    Raw posts are narrowed to the authors first (a semi join on a broadcast
+    of the bounded author table), so only their posts are joined to the
+    counts and run through the cleaning rule.  ``counts`` covers every post,
+    since replies from any author count.  Same rows as ``posts_of_users``
+    over ``usable_posts`` of every post.
+    """
+    ids = users.select(F.col("user_id").alias("Fid")).where(F.col("Fid").isNotNull())
+    if users_bounded:
+        ids = F.broadcast(ids)
+    own = posts.join(ids, on="Fid", how="left_semi")
+    return usable_posts(post_engagement(own, reactions, counts))
+
+
 def user_timeline(engagement: DataFrame, user_id: int) -> DataFrame:
     """One author's usable posts, newest first, numbered from 1."""
     rows = usable_posts(engagement.where(F.col("user_id") == F.lit(user_id)))

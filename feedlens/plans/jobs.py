@@ -99,8 +99,7 @@ def posts_of_top_users(spark: SparkSession, root: str) -> DataFrame:
     posts, reactions = t.posts(), t.reactions()
     counts = engagement.engagement_counts(posts, reactions)
     top = engagement.top_users(engagement.user_metrics(posts, reactions, counts))
-    usable = engagement.usable_posts(engagement.post_engagement(posts, reactions, counts))
-    return engagement.posts_of_users(usable, top)
+    return engagement.usable_posts_of_authors(posts, reactions, counts, top)
 
 
 def user_timeline(spark: SparkSession, root: str, user_id: int = 3) -> DataFrame:
@@ -189,8 +188,7 @@ def _top_posts(t: FeedTables, n: int = 1000, min_casts: int = 5) -> DataFrame:
     posts, reactions = t.posts(), t.reactions()
     counts = engagement.engagement_counts(posts, reactions)
     top = engagement.top_users(engagement.user_metrics(posts, reactions, counts), n, min_casts)
-    usable = engagement.usable_posts(engagement.post_engagement(posts, reactions, counts))
-    return engagement.posts_of_users(usable, top)
+    return engagement.usable_posts_of_authors(posts, reactions, counts, top)
 
 
 def stored_vector_width(t: FeedTables, model: str = embedding.DEFAULT_MODEL) -> int | None:

@@ -69,8 +69,7 @@ def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, stor
     report.append(("top_users", a1, m1["run_id"]))
     out["top_users"] = t1["top_users"]
 
-    usable = engagement.usable_posts(engagement.post_engagement(posts, reactions, counts))
-    posts_of_top = engagement.posts_of_users(usable, out["top_users"])
+    posts_of_top = engagement.usable_posts_of_authors(posts, reactions, counts, out["top_users"])
     p2 = {"encoder": _describe(cfg.encoder)}
     t2, m2, a2 = checkpointed(store, "user_vectors", p2, m1["run_id"], cfg.reuse_of("user_vectors"), lambda d: (
         stages.embed_users(posts_of_top, cfg.encoder, d),
