@@ -96,7 +96,9 @@ def silhouette_values(points: DataFrame, anchors: DataFrame | None = None,
         points = packed_points(points, stats["n"], stats["w"])
     if anchors is None:
         anchors = points
-    n_anchors = anchors.count()
+        n_anchors = stats["n"]
+    else:
+        n_anchors = anchors.count()
     blocks = max(1, math.ceil(n_anchors / block_size))
     keyed = anchors.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     sums = None
