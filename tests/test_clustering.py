@@ -123,3 +123,21 @@ def test_empty_cluster_is_reseeded(spark):
     assignments, _, fit = clustering.kmeans(df, 3, id_col="id", vec_col="vec", n_init=2)
     sizes = sorted(r["count"] for r in assignments.groupBy("cluster").count().collect())
     assert sizes == [1, 4, 4] and fit.cost == pytest.approx(0.0)
+
+
+def test_kmeans_fixed_k_output_is_a_numbered_fixed_point(spark, sf001):
+    out = jobs.kmeans_fixed_k(spark, sf001).toPandas().sort_values("user_id")
+    vec = jobs.user_vectors_from_stored(spark, sf001).toPandas().set_index("user_id")
+    x = np.stack(vec.loc[out.user_id, "embedding"].to_numpy()).astype(float)
+    lab = out.cluster.to_numpy()
+    k = lab.max() + 1
+    centres = np.stack([np.array(out.center[lab == j].iloc[0]) for j in range(k)])
+    # Every cluster is non-empty and its centre is the mean of its members.
+    assert sorted(set(lab)) == list(range(k))
+    assert np.allclose(centres, np.stack([x[lab == j].mean(axis=0) for j in range(k)]))
+    # Every point sits in the cluster of its nearest centre (distances by plain differences).
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    assert (d.argmin(axis=1) == lab).all()
+    # Clusters are numbered by their smallest member id.
+    firsts = [out.user_id[lab == j].min() for j in range(k)]
+    assert firsts == sorted(firsts)
