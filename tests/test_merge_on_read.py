@@ -43,3 +43,24 @@ def test_merged_engagement_equals_batch(spark):
                     "engagement_score").distinct())
     cols = want.columns
     assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streamed_counts_with_compaction_equal_batch(spark):
+    from feedlens.streaming import feeds
+
+    # Made-up reactions with dirty targets, cut into three files that arrive over two runs.
+    rows = [(9, "1:0xaa", "Like", 11), (9, "1: 0XAA", "Recast", 12), (8, "0xbb", "like", 21),
+            (8, "0xdd", "Like", 22), (7, None, "Like", 23), (7, "0xbb", "Recast ", 24), (6, "0xaa", "Like", 25)]
+    df = spark.createDataFrame(rows, "Fid long, TargetCastId string, ReactionType string, Timestamp long")
+    run = tempfile.mkdtemp(prefix="mor-stream-")
+    table, ckpt = f"{run}/counts", f"{run}/checkpoint"
+    df.where("Timestamp < 20").write.parquet(f"{run}/src/a")
+    df.where("Timestamp between 20 and 22").write.parquet(f"{run}/src/b")
+    feeds.stream_reaction_counts(spark, f"{run}/src/*", table, ckpt, max_files_per_trigger=1, compact_every=2)
+    df.where("Timestamp > 22").write.parquet(f"{run}/src/c")
+    t = feeds.stream_reaction_counts(spark, f"{run}/src/*", table, ckpt, max_files_per_trigger=1, compact_every=2)
+    got = feeds.stored_reaction_counts(t)
+    want = engagement.reaction_counts(df)
+    cols = want.columns
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert t.base.current() is not None
