@@ -64,3 +64,25 @@ def test_streamed_counts_with_compaction_equal_batch(spark):
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert t.base.current() is not None
+
+
+def test_merged_author_vectors_with_compaction_equal_batch(spark, sf0001):
+    import numpy as np
+
+    from feedlens.plans import jobs
+    from feedlens.sources.tables import FeedTables
+
+    t = FeedTables(spark, sf0001)
+    posts, vectors = t.posts(), t.cast_vectors()
+    def part(df, i):
+        return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == i)
+    root = tempfile.mkdtemp(prefix="mor-vec-")
+    plan = [("v1", None, part(vectors, 1)), ("p0", part(posts, 0), None), ("v0", None, part(vectors, 0)),
+            ("p2", part(posts, 2), None), ("v1", None, part(vectors, 1)), ("p1", part(posts, 1), None),
+            ("v2", None, part(vectors, 2))]
+    for bid, p, v in plan:
+        out = upsert.merge_author_vectors(spark, root, bid, p, v, compact_every=2)
+    a = out.toPandas().sort_values("user_id")
+    b = jobs.author_vectors_all(spark, sf0001).toPandas().sort_values("user_id")
+    assert list(a.user_id) == list(b.user_id) and list(a.embedded_posts) == list(b.embedded_posts)
+    assert all(np.allclose(x, y) for x, y in zip(a.embedding, b.embedding))
