@@ -1,9 +1,12 @@
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from feedlens.operators import engagement
-from feedlens.streaming import upsert
+from feedlens.plans import jobs
+from feedlens.sources.tables import FeedTables
+from feedlens.streaming import feeds, upsert
 from feedlens.streaming.table import MergeOnReadTable
 
 
@@ -46,8 +49,6 @@ def test_merged_engagement_equals_batch(spark):
 
 
 def test_streamed_counts_with_compaction_equal_batch(spark):
-    from feedlens.streaming import feeds
-
     # Made-up reactions with dirty targets, cut into three files that arrive over two runs.
     rows = [(9, "1:0xaa", "Like", 11), (9, "1: 0XAA", "Recast", 12), (8, "0xbb", "like", 21),
             (8, "0xdd", "Like", 22), (7, None, "Like", 23), (7, "0xbb", "Recast ", 24), (6, "0xaa", "Like", 25)]
@@ -67,15 +68,12 @@ def test_streamed_counts_with_compaction_equal_batch(spark):
 
 
 def test_merged_author_vectors_with_compaction_equal_batch(spark, sf0001):
-    import numpy as np
-
-    from feedlens.plans import jobs
-    from feedlens.sources.tables import FeedTables
-
     t = FeedTables(spark, sf0001)
     posts, vectors = t.posts(), t.cast_vectors()
+
     def part(df, i):
         return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == i)
+
     root = tempfile.mkdtemp(prefix="mor-vec-")
     plan = [("v1", None, part(vectors, 1)), ("p0", part(posts, 0), None), ("v0", None, part(vectors, 0)),
             ("p2", part(posts, 2), None), ("v1", None, part(vectors, 1)), ("p1", part(posts, 1), None),
