@@ -3,8 +3,9 @@
 Choosing k means fitting every k in a range with several seeded restarts.
 Rather than one MLlib fit per (k, restart), all models advance together: each
 pass over the points is one ``mapInPandas`` that evaluates every model on the
-Arrow batches of a partition and emits per-model partial results once per
-partition; with few partitions they are collected as they are, with many a
+Arrow batches of a partition and emits per-model partial results (a few draws
+per batch while seeding, sums once per partition in Lloyd passes); with few
+partitions they are collected as they are, with many a
 ``groupBy`` combines them first.  The driver only keeps the centres and the
 partials (models x k x width numbers per partition at most, bounded by the
 parameters, never by the number of points) and broadcasts the centres.
