@@ -132,6 +132,13 @@ def prepare_points(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
                     F.transform(vec_col, lambda v: v.cast("double")).alias("vec")))
 
 
+def _keep_min(best: dict, slot: tuple, key: float, pid: int, vec: np.ndarray) -> None:
+    """Keep the draw with the smallest (key, id) in ``best[slot]``, as ``min(struct(key, id, vec))`` would."""
+    old = best.get(slot)
+    if old is None or (key, pid) < (old[0], old[1]):
+        best[slot] = (key, pid, vec.tolist())
+
+
 class _Runner:
     """Runs passes over persisted points for a set of models."""
 
@@ -161,12 +168,13 @@ class _Runner:
         bc = self.spark.sparkContext.broadcast((state, seeds))
 
         def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # The partition's best draw per (model, trial) is kept over its batches and emitted once.
             st, sd = bc.value
+            best: dict[tuple[int, int], tuple] = {}
             for pdf in batches:
                 if pdf.empty:
                     continue
                 ids, x = _batch_arrays(pdf)
-                rows = []
                 for m, c in st.items():
                     w = sq_dist(x, c).min(axis=1) if len(c) else np.ones(len(ids))
                     for t in range(trials):
@@ -175,8 +183,10 @@ class _Runner:
                             key = -np.log(u) / w
                         i = int(np.argmin(key))
                         if np.isfinite(key[i]):
-                            rows.append((m, t, float(key[i]), int(ids[i]), x[i].tolist()))
-                yield pd.DataFrame(rows, columns=["model", "trial", "key", "id", "vec"])
+                            _keep_min(best, (m, t), float(key[i]), int(ids[i]), x[i])
+            if best:
+                yield pd.DataFrame([(m, t, k, i, v) for (m, t), (k, i, v) in best.items()],
+                                   columns=["model", "trial", "key", "id", "vec"])
 
         schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("trial", T.IntegerType()),
                                T.StructField("key", T.DoubleType()), T.StructField("id", T.LongType()),
@@ -201,12 +211,14 @@ class _Runner:
         bc = self.spark.sparkContext.broadcast((state, by_model, seeds))
 
         def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # Potentials are summed and the best next draws kept over the partition's batches.
             st, bm, sd = bc.value
+            pots: dict[tuple[int, int], float] = {}
+            best: dict[tuple[int, int, int], tuple] = {}
             for pdf in batches:
                 if pdf.empty:
                     continue
                 ids, x = _batch_arrays(pdf)
-                rows = []
                 for m, lst in bm.items():
                     c = st[m]
                     cur = sq_dist(x, c).min(axis=1) if len(c) else np.full(len(x), np.inf)
@@ -215,13 +227,16 @@ class _Runner:
                     us = [uniform(ids, _salt(*sd[m], step, t2)) for t2 in range(trials)]
                     for j, (t, _) in enumerate(lst):
                         w = after[:, j]
-                        rows.append((m, t, -1, float(w.sum()), None, None, None))
+                        pots[(m, t)] = pots.get((m, t), 0.0) + float(w.sum())
                         for t2, u in enumerate(us):
                             with np.errstate(divide="ignore"):
                                 key = -np.log(u) / w
                             i = int(np.argmin(key))
                             if np.isfinite(key[i]):
-                                rows.append((m, t, t2, None, float(key[i]), int(ids[i]), x[i].tolist()))
+                                _keep_min(best, (m, t, t2), float(key[i]), int(ids[i]), x[i])
+            rows = [(m, t, -1, p, None, None, None) for (m, t), p in pots.items()]
+            rows += [(m, t, t2, None, k, i, v) for (m, t, t2), (k, i, v) in best.items()]
+            if rows:
                 yield pd.DataFrame(rows, columns=["model", "trial", "next", "pot", "key", "id", "vec"])
 
         schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("trial", T.IntegerType()),
