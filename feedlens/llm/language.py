@@ -24,6 +24,7 @@ DOCS_PER_LANGUAGE = 5_000
 UNDETERMINED = "und"
 SMOOTHING = 0.5
 CACHED_WORDS = 400_000
+PLAIN_LENGTH = 30
 _WORDS = re.compile(r"[^\W\d_]+")
 _MARK = "▁"
 
@@ -49,6 +50,7 @@ class LanguageModel:
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
+        self.shares = np.exp(self.logs)
         self.known: dict[str, int] = {}
         self.table = np.empty((0, len(self.languages)))
 
@@ -73,11 +75,21 @@ class LanguageModel:
                             rows, ids = ends.setdefault((end, start), ([], []))
                             rows.append(row)
                             ids.append(piece)
-            forward = np.full((len(some), len(words[some[-1]]) + 2, len(self.languages)), -np.inf)
-            forward[:, 0] = 0
-            for (end, start), (rows, ids) in sorted(ends.items()):
-                forward[rows, end] = np.logaddexp(forward[rows, end], forward[rows, start] + self.logs[ids])
-            out[some] = forward[np.arange(len(some)), [len(words[i]) + 1 for i in some]]
+            longest = len(words[some[-1]]) + 1
+            shape, last = (len(some), longest + 1, len(self.languages)), [len(words[i]) + 1 for i in some]
+            # Plain products are fastest, but those of long words would become too small for a float.
+            if longest <= PLAIN_LENGTH:
+                forward = np.zeros(shape)
+                forward[:, 0] = 1
+                for (end, start), (rows, ids) in sorted(ends.items()):
+                    forward[rows, end] += forward[rows, start] * self.shares[ids]
+                out[some] = np.log(forward[np.arange(len(some)), last])
+            else:
+                forward = np.full(shape, -np.inf)
+                forward[:, 0] = 0
+                for (end, start), (rows, ids) in sorted(ends.items()):
+                    forward[rows, end] = np.logaddexp(forward[rows, end], forward[rows, start] + self.logs[ids])
+                out[some] = forward[np.arange(len(some)), last]
         return out
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
