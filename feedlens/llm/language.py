@@ -27,6 +27,7 @@ CACHED_WORDS = 400_000
 PLAIN_LENGTH = 30
 _WORDS = re.compile(r"[^\W\d_]+")
 _MARK = "▁"
+_BASE = 0x9E3779B97F4A7C15
 
 
 def words_of(text: str | None) -> list[str]:
@@ -51,6 +52,10 @@ class LanguageModel:
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
         self.shares = np.exp(self.logs)
+        # Pieces are looked up by a 64-bit polynomial of their characters.
+        codes = {sum(ord(c) * pow(_BASE, i, 2**64) for i, c in enumerate(reversed(p))) % 2**64: i for p, i in self.pieces.items()}
+        self.codes = np.array(sorted(codes) or [0], np.uint64)
+        self.ids = np.array([codes.get(int(c), -1) for c in self.codes])
         self.known: dict[str, int] = {}
         self.table = np.empty((0, len(self.languages)))
 
@@ -63,33 +68,27 @@ class LanguageModel:
             # Words of like length share a table of forward sums of bounded size.
             size = max(1, min(20_000, 2_000_000 // (len(words[order[at]]) + 8)))
             some, at = order[at:at + size], at + size
-            ends: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
-            for row, i in enumerate(some):
-                marked = _MARK + words[i]
-                for end in range(1, len(marked) + 1):
-                    for start in range(max(0, end - self.longest), end):
-                        piece = self.pieces.get(marked[start:end])
-                        if piece is None and end - start == 1:
-                            piece = -1
-                        if piece is not None:
-                            rows, ids = ends.setdefault((end, start), ([], []))
-                            rows.append(row)
-                            ids.append(piece)
-            longest = len(words[some[-1]]) + 1
-            shape, last = (len(some), longest + 1, len(self.languages)), [len(words[i]) + 1 for i in some]
+            width = len(words[some[-1]]) + 1
+            letters = np.array([_MARK + words[i] for i in some], f"<U{width}").view(np.uint32).reshape(len(some), width)
             # Plain products are fastest, but those of long words would become too small for a float.
-            if longest <= PLAIN_LENGTH:
-                forward = np.zeros(shape)
-                forward[:, 0] = 1
-                for (end, start), (rows, ids) in sorted(ends.items()):
-                    forward[rows, end] += forward[rows, start] * self.shares[ids]
-                out[some] = np.log(forward[np.arange(len(some)), last])
-            else:
-                forward = np.full(shape, -np.inf)
-                forward[:, 0] = 0
-                for (end, start), (rows, ids) in sorted(ends.items()):
-                    forward[rows, end] = np.logaddexp(forward[rows, end], forward[rows, start] + self.logs[ids])
-                out[some] = forward[np.arange(len(some)), last]
+            plain = width <= PLAIN_LENGTH
+            forward = np.full((width + 1, len(some), len(self.languages)), 0.0 if plain else -np.inf)
+            forward[0] = 1.0 if plain else 0.0
+            for end in range(1, width + 1):
+                code, power = np.zeros(len(some), np.uint64), np.uint64(1)
+                for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                    code += letters[:, start] * power
+                    power = np.uint64(int(power) * _BASE % 2**64)
+                    place = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+                    known = self.codes[place] == code
+                    rows = np.flatnonzero(known) if end - start > 1 else slice(None)
+                    ids = np.where(known, self.ids[place], -1)[rows]
+                    if plain:
+                        forward[end, rows] += forward[start, rows] * self.shares[ids]
+                    else:
+                        forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + self.logs[ids])
+            last = forward[[len(words[i]) + 1 for i in some], np.arange(len(some))]
+            out[some] = np.log(last) if plain else last
         return out
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
