@@ -179,8 +179,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max
         firsts, F.col("node") == F.col("fingerprint")).select("fingerprint", "root", "first_id")
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("group_id"))
     linked = rooted.join(groups, "root").select("fingerprint", "group_id")
-    named = firsts.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
+    # Stored, so that the join below is free to split a fingerprint that very many documents share.
+    named = stored(firsts.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
