@@ -103,4 +103,4 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     found = pieces.encode_documents(_table(spark, folder, "documents"), vocabulary_path())
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
-                        F.coalesce(F.element_at("ends", -1), F.lit(0)).alias("covered_bytes"))
+                        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("covered_bytes"))

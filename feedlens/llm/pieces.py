@@ -8,13 +8,14 @@ comes from.  Piece lengths then project onto source spans.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from feedlens.llm.frames import text_of, with_workers
@@ -62,14 +63,16 @@ class OffsetEncoder:
         self.rules = spec.normalizer_spec
         self.map = CharacterMap(self.rules.precompiled_charsmap)
         names = [p.piece for p in spec.pieces]
-        self.lengths = np.array([1 if self.model.is_byte(i) else len(n.encode()) for i, n in enumerate(names)])
+        self.lengths = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in spec.pieces])
         # If no piece goes on past the start of a word, words can be encoded one by one and kept.
         self.by_run = (spec.trainer_spec.model_type == 2 and spec.trainer_spec.byte_fallback and not self.map.units
                        and self.rules.add_dummy_prefix and not self.rules.remove_extra_whitespaces
                        and self.rules.escape_whitespaces and not spec.trainer_spec.treat_whitespace_as_suffix
                        and not any(p.type == p.USER_DEFINED for p in spec.pieces)
                        and all(_MARK not in n.lstrip(_MARK) for n in names))
-        self.known: dict[str, np.ndarray] = {}
+        # A single mark on its own is what the library makes of no text at all, so its id is looked up.
+        self.lone = array("i", [self.model.piece_to_id(_MARK)]).tobytes()
+        self.known: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[bytes, np.ndarray]:
         """The normalised text and, for each of its bytes and its end, the source byte where it starts."""
@@ -116,11 +119,11 @@ class OffsetEncoder:
         new = list({r for some in runs for r in some} - self.known.keys())
         if len(self.known) + len(new) > CACHED_RUNS:
             self.known, new = {}, list({r for some in runs for r in some})
-        # The library puts the first mark of a run there by itself.  A run of a single mark is what it makes of nothing.
+        # The library puts the first mark of a run there by itself.  Ids are kept as bytes, which join fastest.
         ids = self.model.encode([r[1:] for r in new], num_threads=1)
-        lone = [self.model.piece_to_id(_MARK)]
-        self.known.update((r, np.array(i if r != _MARK else lone, np.int32)) for r, i in zip(new, ids, strict=True))
-        return [np.concatenate([self.known[r] for r in some]) if some else np.empty(0, np.int32) for some in runs]
+        self.known.update((r, array("i", i).tobytes()) for r, i in zip(new, ids, strict=True))
+        self.known[_MARK] = self.lone
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, some)), np.int32) for some in runs]
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every piece in the source's UTF-8 bytes."""
@@ -134,28 +137,34 @@ class OffsetEncoder:
         return begin[ends - lengths], begin[ends]
 
 
-def encoded(text: Column, model_path: str) -> Column:
-    """Struct of ids, starts, ends (source bytes, end exclusive) and decoded for a text column without nulls."""
+def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """(doc_id, ids, starts, ends, decoded) for every row; starts and ends are source bytes, the end exclusive.
+
+    Null texts count as empty, and empty texts have no pieces.  Repeated rows
+    come back as often as they are given; other columns are ignored.
+    """
     with open(model_path, "rb") as f:
         proto = f.read()
+    rows = with_workers(docs).select("doc_id", text_of().alias("text"))
+    schema = T.StructType([rows.schema["doc_id"], *[T.StructField(n, T.ArrayType(T.IntegerType())) for n in (
+        "ids", "starts", "ends")], T.StructField("decoded", T.StringType())])
+
+    def listed(parts: list[np.ndarray]) -> pa.ListArray:
+        offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(parts).astype(np.int32, copy=False))
 
-    @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>, decoded string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = OffsetEncoder(proto)
         for batch in batches:
-            rows = []
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = batch.iloc[at:at + TEXTS_AT_ONCE].tolist()
+            # Pieces take several times the room of the text, so they leave in small batches.
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                texts = some.column(1).to_pylist()
                 ids = encoder.encode(texts)
-                decoded = encoder.model.decode([i.tolist() for i in ids], num_threads=1) if texts else []
-                for t, i, d in zip(texts, ids, decoded, strict=True):
-                    starts, ends = encoder.spans(t, i)
-                    rows.append((i, starts.astype(np.int32), ends.astype(np.int32), d))
-            yield pd.DataFrame(rows, columns=["ids", "starts", "ends", "decoded"])
+                spans = [encoder.spans(t, i) for t, i in zip(texts, ids, strict=True)]
+                decoded = encoder.model.decode([i.tolist() for i in ids], num_threads=1)
+                yield pa.RecordBatch.from_arrays([
+                    some.column(0), listed(ids), listed([s for s, _ in spans]), listed([e for _, e in spans]),
+                    pa.array(decoded, pa.string())], names=schema.names)
 
-    return run(text)
-
-
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, ids, starts, ends, decoded) for every row; null texts count as empty and have no pieces."""
-    return with_workers(docs).select("doc_id", encoded(text_of(), model_path).alias("e")).select("doc_id", "e.*")
+    return rows.mapInArrow(run, schema)
