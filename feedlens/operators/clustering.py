@@ -14,7 +14,7 @@ from feedlens.operators.embedding import dot
 
 
 def kmeans(vectors: DataFrame, k: int, id_col: str = "user_id", vec_col: str = "embedding",
-           n_init: int = 10, seed: int = 42, max_iter: int = 300) -> tuple[DataFrame, DataFrame, km.KMeansFit]:
+           n_init: int = 10, seed: int = 42, max_iter: int = km.MAX_PASSES) -> tuple[DataFrame, DataFrame, km.KMeansFit]:
     """Euclidean k-means with ``n_init`` seeded restarts, keeping the cheapest.
 
     Returns (assignments, centers, fit): assignments has ``id_col``,
@@ -45,7 +45,7 @@ def k_range(n_points: int, k_min: int = 5, k_max: int = 20) -> list[int]:
 
 def sweep_k(vectors: DataFrame, k_min: int = 5, k_max: int = 20, id_col: str = "user_id",
             vec_col: str = "embedding", n_init: int = 10, seed: int = 42,
-            max_iter: int = 300) -> tuple[DataFrame, dict[int, km.KMeansFit]]:
+            max_iter: int = km.MAX_PASSES) -> tuple[DataFrame, dict[int, km.KMeansFit]]:
     """Fit every k in the clamped range and score each fit by its mean Euclidean silhouette.
 
     Returns (k_scores, fits); k_scores has k, silhouette_score, cost and

@@ -19,7 +19,8 @@ from feedlens.sources.tables import POSTS_COLUMNS
 
 def keep_earliest(df: DataFrame, keys: list[str], time_col: str = "Timestamp") -> DataFrame:
     """One row per distinct ``keys`` (all non-null): the row with the smallest time, null time last."""
-    others = [c for c in df.columns if c not in keys]
+    # The time leads the comparison; the other columns only settle ties.
+    others = [time_col, *(c for c in df.columns if c not in keys and c != time_col)]
     order = F.struct(F.col(time_col).isNull().alias("_late"), *[F.col(c) for c in others])
     has_keys = F.lit(True)
     for k in keys:

@@ -41,7 +41,7 @@ def validate_cast_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     emb = F.col("embedding")
     sized = raw.withColumn("_len", F.size(emb))
-    per_len = modal_lengths(raw).withColumnRenamed("modal_len", "_modal_len")
+    per_len = _broadcast_if_small(modal_lengths(raw).withColumnRenamed("modal_len", "_modal_len"))
     bad_element = F.exists(emb, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
     checked = (sized.join(per_len, on="model", how="left")
                .withColumn("reason",
@@ -56,6 +56,17 @@ def validate_cast_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def _broadcast_if_small(df: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``df`` as a broadcast table when it has at most ``most_rows`` rows, else unchanged.
+
+    Joining vectors to one row per model by a shuffle would put each model's vectors in one task.
+    """
+    rows = df.limit(most_rows + 1).collect()
+    if len(rows) > most_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def modal_lengths(raw: DataFrame) -> DataFrame:
     """Per model, the most frequent length of its non-null vectors (the larger on a tie): (model, modal_len).
 
@@ -112,11 +123,12 @@ def mean_vectors(df: DataFrame, key: str | list[str], vec_col: str = "embedding"
 
 
 def dot(a: Column | str, b: Column | str) -> Column:
-    """Dot product of two numeric arrays, in double precision."""
+    """Dot product of two numeric arrays, in double precision; arrays of unequal length are an error."""
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
     prods = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(prods, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    total = F.aggregate(prods, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    return F.when(F.size(a) != F.size(b), F.raise_error(F.lit("vectors of unequal length")).cast("double")).otherwise(total)
 
 
 def embedding_coverage(user_vectors: DataFrame) -> DataFrame:
@@ -161,7 +173,8 @@ class OnnxSentenceEncoder:
     """Adapter for a sentence-embedding model exported to ONNX, with a ``tokenizers`` JSON file.
 
     The model must take ``input_ids`` and ``attention_mask`` and return token
-    states; vectors are their mask-weighted mean.  Both files are read on the
+    states; vectors are the mean of all token states.  Texts of more than
+    ``max_length`` tokens go through the model in several windows.  Both files are read on the
     executors, once per task, so they must sit on a path every executor sees.
     """
 
@@ -175,7 +188,6 @@ class OnnxSentenceEncoder:
 
         tok = Tokenizer.from_file(self.tokenizer_path)
         tok.enable_truncation(self.max_length)
-        tok.enable_padding()
         self._session = (onnxruntime.InferenceSession(self.model_path), tok)
 
     def __getstate__(self):
@@ -186,22 +198,31 @@ class OnnxSentenceEncoder:
         if self._session is None:
             self._load()
         sess, tok = self._session
-        enc = tok.encode_batch(list(texts))
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+        windows = [(row, w.ids) for row, e in enumerate(tok.encode_batch(list(texts))) for w in (e, *e.overflowing)]
+        ids = np.zeros((len(windows), max(1, *(len(w) for _, w in windows))), dtype=np.int64)
+        mask = np.zeros_like(ids)
+        for i, (_, w) in enumerate(windows):
+            ids[i, :len(w)], mask[i, :len(w)] = w, 1
         feeds = {"input_ids": ids, "attention_mask": mask}
         names = {i.name for i in sess.get_inputs()}
         if "token_type_ids" in names:
             feeds["token_type_ids"] = np.zeros_like(ids)
         states = sess.run(None, {k: v for k, v in feeds.items() if k in names})[0]
         m = mask[..., None].astype(np.float64)
-        return (states * m).sum(axis=1) / np.maximum(m.sum(axis=1), 1.0)
+        sums, counts = np.zeros((len(texts), states.shape[-1])), np.zeros((len(texts), 1))
+        rows = [row for row, _ in windows]
+        np.add.at(sums, rows, (states * m).sum(axis=1))
+        np.add.at(counts, rows, m.sum(axis=1))
+        return sums / np.maximum(counts, 1.0)
 
 
 def _unit_rows(mat: np.ndarray) -> np.ndarray:
     mat = np.asarray(mat, dtype=np.float64)
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    return (mat / np.where(norms == 0, 1.0, norms)).astype(np.float32)
+    if mat.shape[1]:
+        # A text without words has no direction of its own and gets the first axis.
+        mat = mat.copy()
+        mat[~mat.any(axis=1), 0] = 1.0
+    return (mat / np.linalg.norm(mat, axis=1, keepdims=True)).astype(np.float32)
 
 
 def encode_column(text: Column, encoder, batch_size: int = 32) -> Column:

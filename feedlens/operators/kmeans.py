@@ -35,6 +35,9 @@ from pyspark.sql import types as T
 
 from feedlens.session import ship_code
 
+# Lloyd passes after which a fit is given up with an error; a fixed point comes far earlier.
+MAX_PASSES = 10_000
+
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
 _M3 = np.uint64(0x94D049BB133111EB)
@@ -416,6 +419,8 @@ class _Runner:
                 for m, v in self.farthest(reseed).items():
                     new, j = pending[m]
                     new[j] = v
+        if any(not md.converged for md in models.values()):
+            raise RuntimeError(f"k-means reached no fixed point in {max_iter} passes")
 
 
 def _renumber(md: _Model) -> np.ndarray:
@@ -424,7 +429,7 @@ def _renumber(md: _Model) -> np.ndarray:
 
 
 def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int = 42,
-             max_iter: int = 300) -> dict[int, KMeansFit]:
+             max_iter: int = MAX_PASSES) -> dict[int, KMeansFit]:
     """Fit k-means for every k in ``ks`` with ``n_init`` restarts each; keep the cheapest per k.
 
     ``points`` has columns ``id`` (long) and ``vec`` (array<double>), e.g. from
@@ -437,6 +442,9 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
                            F.max(F.size("vec")).alias("hi")).first()
         if stats["n"] == 0:
             raise ValueError("no points to cluster")
+        different = points.select("vec").distinct().limit(max(ks)).count()
+        if different < min(max(ks), stats["n"]):
+            raise ValueError(f"{different} different points can't form {max(ks)} clusters")
         if stats["lo"] != stats["hi"]:
             raise ValueError(f"points have widths {stats['lo']} to {stats['hi']}")
         n, width = stats["n"], stats["lo"]

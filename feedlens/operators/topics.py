@@ -65,6 +65,11 @@ def cluster_prompts(reps: DataFrame) -> DataFrame:
 
 # ---- parsing -----------------------------------------------------------------------------
 
+def _whole(value) -> str | None:
+    """A parsed string with halves of torn characters replaced, so that it can be stored; None for other values."""
+    return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if isinstance(value, str) else None
+
+
 def parse_reply(response: str | None) -> dict:
     """Parse one reply: the span from its first '{' to its last '}' must be one strict JSON value.
 
@@ -86,9 +91,9 @@ def parse_reply(response: str | None) -> dict:
 
     try:
         value = json.loads(text, parse_constant=strict_constant)
-    except ValueError as e:
+    except (ValueError, RecursionError) as e:
         return {"ok": False, "has_brace": True, "raw_json": None, "cluster_theme": None, "topics": None,
-                "error": f"invalid JSON: {e}"[:500]}
+                "error": f"invalid JSON: {e}"}
     theme = value.get("cluster_theme") if isinstance(value, dict) else None
     topics = value.get("topics") if isinstance(value, dict) else None
     if isinstance(topics, list):
@@ -96,13 +101,13 @@ def parse_reply(response: str | None) -> dict:
         for t in topics:
             t = t if isinstance(t, dict) else {}
             lab, exp = t.get("label"), t.get("explanation")
-            parsed.append({"label": lab if isinstance(lab, str) else None,
-                           "explanation": exp if isinstance(exp, str) else None})
+            parsed.append({"label": _whole(lab),
+                           "explanation": _whole(exp)})
         topics = parsed
     else:
         topics = None
     return {"ok": True, "has_brace": True, "raw_json": text,
-            "cluster_theme": theme if isinstance(theme, str) else None, "topics": topics, "error": None}
+            "cluster_theme": _whole(theme), "topics": topics, "error": None}
 
 
 @F.pandas_udf(PARSED_TYPE)
@@ -181,7 +186,7 @@ def run_with_retries(call: Callable[[], str], max_attempts: int = 3, backoff_s:
         try:
             response, raised = call(), None
         except Exception as e:  # a failing call must not stop the other clusters
-            response, raised = None, f"{type(e).__name__}: {e}"[:500]
+            response, raised = None, f"{type(e).__name__}: {e}"
         parsed = parse_reply(response)
         error = raised or (None if parsed["ok"] or not parsed["has_brace"] else parsed["error"])
         out.append({"attempt": attempt, "requested_at": requested, "response": response,

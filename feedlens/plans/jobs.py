@@ -346,8 +346,8 @@ def top_posts_per_user(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 
 def _clusters_for_representatives(spark: SparkSession, t: FeedTables, k: int, out: str):
-    """Stages one to three with stored post vectors as author vectors, at a given k."""
-    vectors = stored_user_vectors(t)
+    """Stages one to three at a given k, with the encoder that also embeds the posts compared with the centres."""
+    vectors = stages.embed_users(_top_posts(t), embedding.HashingEncoder(), f"{out}/vectors")
     result = stages.cluster_users(vectors, f"{out}/clusters", k=k)
     return result["assignments"], result["centers"]
 
@@ -362,8 +362,8 @@ def representative_posts(spark: SparkSession, root: str, k: int = 8) -> DataFram
 
 
 def _configured_client(spark: SparkSession):
-    """The model client factory named by ``feedlens.llm.client`` ('module:callable'), or None."""
-    ref = spark.conf.get("feedlens.llm.client", None)
+    """The model client factory named by ``spark.feedlens.llm.client`` ('module:callable'), or None."""
+    ref = spark.conf.get("spark.feedlens.llm.client", None)
     if not ref:
         return None
     import importlib

@@ -18,7 +18,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-WAREHOUSE_KEY = "feedlens.warehouse.dir"
+WAREHOUSE_KEY = "spark.feedlens.warehouse.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "feedlens",
@@ -64,7 +64,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder for stage tables, manifests and exports.
 
-    ``feedlens.warehouse.dir`` when set, else a ``feedlens`` folder inside the
+    ``spark.feedlens.warehouse.dir`` when set, else a ``feedlens`` folder inside the
     shared checkpoint folder.
     """
     d = _conf(spark, WAREHOUSE_KEY)

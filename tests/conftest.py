@@ -10,7 +10,7 @@ from feedlens.session import build_session
 def spark():
     warehouse = tempfile.mkdtemp(prefix="feedlens-test-")
     s = build_session("local[4]", "feedlens-tests", shuffle_partitions=8,
-                      extra={"spark.ui.showConsoleProgress": "false", "feedlens.warehouse.dir": warehouse})
+                      extra={"spark.ui.showConsoleProgress": "false", "spark.feedlens.warehouse.dir": warehouse})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
