@@ -81,7 +81,7 @@ class LicenseScanner:
                 for saved, i in ranked[:BEST]:
                     name, notice = NOTICES[-i]
                     differences = wording_differences(notice, part)
-                    if all(d[0] == "-" and d[1:] in LOOSE for d in differences) and len(differences) < len(_words(notice)) / 2:
+                    if all(d[0] == "-" and d[1:] in LOOSE for d in differences) and 3 * len(differences) <= 2 * len(_words(notice)):
                         found.append({"start": start, "end": at - 1, "license": name, "saved": round(saved, 4),
                                       "differences": " ".join(differences)})
                         break
