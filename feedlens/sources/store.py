@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 
 
 def input_identity(df: DataFrame) -> str:
-    """Identity of a file-backed input: its files and row count (a footer-only count for Parquet)."""
-    files = sorted(df.inputFiles())
-    return json.dumps({"files": files, "rows": df.count()}, sort_keys=True)
+    """Identity of a file-backed input: a digest of its files' paths, sizes and times, and its row count."""
+    files = df.inputFiles()
+    digest = None
+    if files:
+        # Only the listing is read, not the files' content.
+        listed = df.sparkSession.read.format("binaryFile").load(list(files))
+        digest = str(listed.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
+    return json.dumps({"files": len(files), "digest": digest, "rows": df.count()}, sort_keys=True)
 
 
 class StageStore:

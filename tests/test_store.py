@@ -46,3 +46,17 @@ def test_incomplete_write_is_never_reused(spark, tmp_path):
     except RuntimeError:
         pass
     assert store.latest("s") is None
+
+
+def test_an_input_replaced_in_place_is_another_input(spark, tmp_path):
+    import os
+
+    from feedlens.sources.store import input_identity
+
+    path = str(tmp_path / "posts.parquet")
+    spark.range(5).toPandas().to_parquet(path)
+    first = input_identity(spark.read.parquet(path))
+    assert input_identity(spark.read.parquet(path)) == first
+    spark.range(5, 10).toPandas().to_parquet(path)
+    os.utime(path, (1, 1))
+    assert input_identity(spark.read.parquet(path)) != first
