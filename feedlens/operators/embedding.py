@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.keys import normalize_key
 from feedlens.functions.text import TOKEN_PATTERN, text_or_placeholder
+from feedlens.operators.ranking import broadcast_if_small
 from feedlens.session import ship_code
 
 DEFAULT_MODEL = "enc-small-v1"
@@ -41,7 +42,7 @@ def validate_cast_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     emb = F.col("embedding")
     sized = raw.withColumn("_len", F.size(emb))
-    per_len = _broadcast_if_small(modal_lengths(raw).withColumnRenamed("modal_len", "_modal_len"))
+    per_len = broadcast_if_small(modal_lengths(raw).withColumnRenamed("modal_len", "_modal_len"))
     bad_element = F.exists(emb, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
     checked = (sized.join(per_len, on="model", how="left")
                .withColumn("reason",
@@ -56,17 +57,6 @@ def validate_cast_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def _broadcast_if_small(df: DataFrame, most_rows: int = 10_000) -> DataFrame:
-    """``df`` as a broadcast table when it has at most ``most_rows`` rows, else unchanged.
-
-    Joining vectors to one row per model by a shuffle would put each model's vectors in one task.
-    """
-    rows = df.limit(most_rows + 1).collect()
-    if len(rows) > most_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def modal_lengths(raw: DataFrame) -> DataFrame:
     """Per model, the most frequent length of its non-null vectors (the larger on a tie): (model, modal_len).
 

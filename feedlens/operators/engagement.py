@@ -218,23 +218,31 @@ def usable_posts_of_authors(posts: DataFrame, reactions: DataFrame, counts: Data
     return usable_posts(post_engagement(own, reactions, counts))
 
 
-def user_timeline(engagement: DataFrame, user_id: int) -> DataFrame:
-    """One author's usable posts, newest first, numbered from 1."""
-    rows = usable_posts(engagement.where(F.col("user_id") == F.lit(user_id)))
+def user_timeline(posts: DataFrame, reactions: DataFrame, user_id: int) -> DataFrame:
+    """One author's usable posts, newest first, numbered from 1.
+
+    Only reactions and replies to that author's posts are counted.
+    """
+    own = posts.where(F.col("Fid") == F.lit(user_id))
+    keys = own.select(normalize_key("Hash").alias("key")).distinct()
+    counts = reduce_counts(reaction_contributions(reactions).unionByName(reply_contributions(posts))
+                           .join(keys, on="key", how="left_semi"))
+    rows = usable_posts(post_engagement(own, reactions, counts))
     numbered = global_row_number(rows, [F.desc_nulls_last("datetime"), F.asc("post_hash")])
     return numbered.select(
         "position", "post_hash", "text", "datetime", "likes_count", "recasts_count", "reply_count",
         "cleaned_text")
 
 
-def viral_posts(engagement: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` post keys with the highest engagement score across the feed."""
-    per_key = (engagement.where(F.col("post_key").isNotNull())
+def viral_posts(posts: DataFrame, reactions: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` post keys with the highest engagement score across the feed.
+
+    Repeated rows of a post are reduced to one before the counts are joined.
+    """
+    per_key = (posts.select(normalize_key("Hash").alias("post_key"), F.col("Fid").alias("user_id"))
+               .where(F.col("post_key").isNotNull())
                .groupBy("post_key")
-               .agg(F.min("user_id").alias("user_id"),
-                    F.count(F.lit(1)).alias("rows"),
-                    F.max("likes_count").alias("likes_count"),
-                    F.max("recasts_count").alias("recasts_count"),
-                    F.max("reply_count").alias("reply_count"),
-                    F.max("engagement_score").alias("engagement_score")))
-    return per_key.orderBy(F.desc("engagement_score"), F.asc("post_key")).limit(n)
+               .agg(F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("rows")))
+    scored = _with_counts(per_key, engagement_counts(posts, reactions)).drop("total_reactions").withColumn(
+        "engagement_score", engagement_score("likes_count", "recasts_count", "reply_count"))
+    return scored.orderBy(F.desc("engagement_score"), F.asc("post_key")).limit(n)

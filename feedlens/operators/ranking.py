@@ -1,4 +1,4 @@
-"""Ranking helpers that stay distributed."""
+"""Ranking and join helpers that stay distributed."""
 
 from __future__ import annotations
 
@@ -26,3 +26,15 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "position"
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = numbered.join(F.broadcast(offsets), on="_part")
     return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop("_part", "_tie", "_rn", "_off")
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``df`` as a broadcast table when it has at most ``most_rows`` rows, else unchanged.
+
+    For tables of one row per model or run: joining large tables to them by a shuffle would put
+    all rows of one model or run in one task.
+    """
+    rows = df.limit(most_rows + 1).collect()
+    if len(rows) > most_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import clustering, dedupe, embedding, engagement, profile, silhouette
+from feedlens.operators import clustering, dedupe, embedding, engagement, profile, silhouette, stored_runs, threads
 from feedlens.operators import representatives as reps
 from feedlens.operators import topics
 from feedlens.plans import pipeline, stages
@@ -105,13 +105,18 @@ def posts_of_top_users(spark: SparkSession, root: str) -> DataFrame:
 def user_timeline(spark: SparkSession, root: str, user_id: int = 3) -> DataFrame:
     """One author's usable posts, newest first."""
     t = _t(spark, root)
-    return engagement.user_timeline(engagement.post_engagement(t.posts(), t.reactions()), user_id)
+    return engagement.user_timeline(t.posts(), t.reactions(), user_id)
 
 
 def viral_posts(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The posts with the highest engagement score."""
     t = _t(spark, root)
-    return engagement.viral_posts(engagement.post_engagement(t.posts(), t.reactions()), n)
+    return engagement.viral_posts(t.posts(), t.reactions(), n)
+
+
+def reply_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Whole conversations, rebuilt from reply links, with their size, depth and time span."""
+    return threads.reply_threads(_t(spark, root).posts(), new_run_dir(spark, "reply_threads"))
 
 
 # ---- profiles and checks ----------------------------------------------------
@@ -324,6 +329,30 @@ def cluster_users(spark: SparkSession, root: str, k: int | None = None) -> DataF
     return result["assignments"]
 
 
+# ---- stored clustering and labelling runs ------------------------------------------------
+
+def cluster_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How authors moved between clusters from each stored run to the next."""
+    return stored_runs.cluster_drift(_t(spark, root).table("cluster_runs"))
+
+
+def cluster_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Likes, recasts and replies between the members of each pair of stored clusters."""
+    t = _t(spark, root)
+    return stored_runs.cluster_interactions(t.posts(), t.reactions(), t.table("cluster_runs"))
+
+
+def cluster_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The words that set each stored cluster's members apart."""
+    t = _t(spark, root)
+    return stored_runs.cluster_keywords(t.posts(), t.table("cluster_runs"), n)
+
+
+def topic_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far repeated labelling runs of a clustering agree on topic labels."""
+    return stored_runs.topic_label_agreement(_t(spark, root).table("label_runs"))
+
+
 # ---- ingestion ------------------------------------------------------------------------
 
 def ingest_casts(spark: SparkSession, root: str) -> DataFrame:

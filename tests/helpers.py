@@ -19,7 +19,8 @@ def rows(df_pd, ndigits=6):
     return sorted((tuple(str(norm(x)) for x in r) for r in df_pd.itertuples(index=False)))
 
 
-def duck(sf_dir, sql, tables=("casts", "reactions", "cast_vectors", "topic_replies", "embeddings", "documents")):
+def duck(sf_dir, sql, tables=("casts", "reactions", "cast_vectors", "topic_replies", "embeddings", "documents",
+                         "cluster_runs", "label_runs")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
