@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators import kmeans as km
@@ -38,16 +38,21 @@ def _assign_all(points: DataFrame, fits: Sequence[km.KMeansFit]) -> DataFrame:
     return km.assign_labels(points, fits)
 
 
-def k_range(n_points: int, k_min: int = 5, k_max: int = 20) -> list[int]:
-    """k from k_min to k_max, both included, clamped to 2 .. n_points - 1."""
-    return list(range(max(2, k_min), min(k_max, n_points - 1) + 1))
+def k_range(n_points: int, k_min: int = 5, k_max: int = 20, different: int | None = None) -> list[int]:
+    """k from k_min to k_max, both included, clamped to 2 .. n_points - 1 and to the number of different points."""
+    most = n_points - 1 if different is None else min(n_points - 1, different)
+    return list(range(max(2, k_min), min(k_max, most) + 1))
 
 
 def sweep_k(vectors: DataFrame, k_min: int = 5, k_max: int = 20, id_col: str = "user_id",
             vec_col: str = "embedding", n_init: int = 10, seed: int = 42,
-            max_iter: int = km.MAX_PASSES) -> tuple[DataFrame, dict[int, km.KMeansFit]]:
+            max_iter: int = km.MAX_PASSES,
+            max_anchors: int | None = None) -> tuple[DataFrame, dict[int, km.KMeansFit]]:
     """Fit every k in the clamped range and score each fit by its mean Euclidean silhouette.
 
+    With ``max_anchors`` the silhouettes are estimated from that many sampled
+    points, the same for every k, so the cost grows linearly with the table.
+
     Returns (k_scores, fits); k_scores has k, silhouette_score, cost and
     is_best (highest score, smallest k among ties).  All fits share passes
     over the data, and the silhouettes of all k share one distance pass per
@@ -56,13 +61,15 @@ def sweep_k(vectors: DataFrame, k_min: int = 5, k_max: int = 20, id_col: str = "
     spark = vectors.sparkSession
     points = km.prepare_points(vectors, id_col, vec_col).persist()
     n = points.count()
-    ks = k_range(n, k_min, k_max)
+    ks = k_range(n, k_min, k_max, points.select("vec").distinct().limit(k_max).count())
     if not ks:
         empty = spark.createDataFrame([], "k int, silhouette_score double, cost double, is_best boolean")
         return empty, {}
     fits = km.fit_many(points, ks, n_init=n_init, seed=seed, max_iter=max_iter)
     ordered = [fits[k] for k in ks]
-    scored = sil.silhouette_score(_assign_all(points, ordered)).collect()
+    labelled = _assign_all(points, ordered)
+    anchors = None if max_anchors is None else sil.sample_anchors(labelled, max_anchors, seed)
+    scored = sil.silhouette_score(labelled, len(ks), anchors).collect()
     by_idx = {r["labelling"]: r["silhouette_score"] for r in scored}
     rows = [(k, by_idx.get(i), float(fits[k].cost)) for i, k in enumerate(ks)]
     best = best_k_of({k: s for k, s, _ in rows})
@@ -132,6 +139,13 @@ def attach_counts(assignments: DataFrame, vectors: DataFrame, id_col: str = "use
     return j.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))
 
 
-def centers_table(spark: SparkSession, fit: km.KMeansFit) -> DataFrame:
-    """Centres of a fit as (cluster, center)."""
-    return km.centers_frame(spark, fit)
+def place_all(vectors: DataFrame, fitted: DataFrame, k: int, seed: int = 42) -> DataFrame:
+    """Cluster the ``fitted`` users, then put every user of ``vectors`` into the nearest of those clusters.
+
+    Returns (user_id, cluster, distance, fitted); the centres stay as fitted.
+    """
+    points = km.prepare_points(fitted, "user_id", "embedding")
+    fit = km.fit_many(points, [k], seed=seed)[k]
+    ids = fitted.select("user_id", F.lit(True).alias("fitted"))
+    return assignments_for(vectors, fit).join(ids, on="user_id", how="left").select(
+        "user_id", "cluster", F.sqrt("dist2").alias("distance"), F.coalesce("fitted", F.lit(False)).alias("fitted"))

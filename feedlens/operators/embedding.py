@@ -145,6 +145,10 @@ class HashingEncoder:
             raise ValueError("dim must be a power of two")
         self.dim = dim
 
+    @property
+    def identity(self) -> str:
+        return f"dim={self.dim}"
+
     def __call__(self, texts: list[str]) -> np.ndarray:
         import zlib
 
@@ -172,6 +176,10 @@ class OnnxSentenceEncoder:
         self.model_path, self.tokenizer_path, self.max_length = model_path, tokenizer_path, max_length
         self._session = None
 
+    @property
+    def identity(self) -> str:
+        return f"{self.model_path}, {self.tokenizer_path}, {self.max_length}"
+
     def _load(self):
         import onnxruntime
         from tokenizers import Tokenizer

@@ -190,17 +190,6 @@ def usable_posts(engagement: DataFrame, min_chars: int = 11) -> DataFrame:
                       "likes_count", "recasts_count", "reply_count", "engagement_score")
 
 
-def posts_of_users(usable: DataFrame, users: DataFrame, users_bounded: bool = True) -> DataFrame:
-    """The usable posts of the given authors; authors left with none disappear.
-
-    ``users`` is normally a top-n table, bounded by n, so it is broadcast.
-    """
-    ids = users.select("user_id").where(F.col("user_id").isNotNull())
-    if users_bounded:
-        ids = F.broadcast(ids)
-    return usable.join(ids, on="user_id", how="left_semi")
-
-
 def usable_posts_of_authors(posts: DataFrame, reactions: DataFrame, counts: DataFrame, users: DataFrame,
                             users_bounded: bool = True) -> DataFrame:
     """The usable posts of the given authors, with engagement counts from the whole feed.
@@ -208,8 +197,7 @@ def usable_posts_of_authors(posts: DataFrame, reactions: DataFrame, counts: Data
     Raw posts are narrowed to the authors first (a semi join on a broadcast
     of the bounded author table), so only their posts are joined to the
     counts and run through the cleaning rule.  ``counts`` covers every post,
-    since replies from any author count.  Same rows as ``posts_of_users``
-    over ``usable_posts`` of every post.
+    since replies from any author count.
     """
     ids = users.select(F.col("user_id").alias("Fid")).where(F.col("Fid").isNotNull())
     if users_bounded:

@@ -78,16 +78,21 @@ def uniform(ids: np.ndarray, salt: np.uint64) -> np.ndarray:
 def sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances (rows of x against rows of c), in row chunks.
 
-    Uses |x|^2 - 2 x.c + |c|^2 with one matrix product per chunk, clipped at
-    zero; equal rows of x or c give equal distances, so ties still go to the
-    lower centre number.
+    Uses |x|^2 - 2 x.c + |c|^2 with one matrix product per chunk.  Where that
+    would be mostly rounding error, the rows are subtracted instead, so equal
+    rows are exactly 0 apart; ties still go to the lower centre number.
     """
     out = np.empty((x.shape[0], c.shape[0]), dtype=np.float64)
     cc = np.einsum("ij,ij->i", c, c)
     for s in range(0, x.shape[0], _ROWS_PER_CHUNK):
         xs = x[s:s + _ROWS_PER_CHUNK]
-        d = np.einsum("ij,ij->i", xs, xs)[:, None] - 2.0 * (xs @ c.T) + cc[None, :]
-        out[s:s + _ROWS_PER_CHUNK] = np.maximum(d, 0.0)
+        scale = np.einsum("ij,ij->i", xs, xs)[:, None] + cc[None, :]
+        d = scale - 2.0 * (xs @ c.T)
+        near = d <= 1e-6 * scale
+        for j in np.flatnonzero(near.any(axis=0)):
+            rows = np.flatnonzero(near[:, j])
+            d[rows, j] = ((xs[rows] - c[j]) ** 2).sum(axis=1)
+        out[s:s + _ROWS_PER_CHUNK] = d
     return out
 
 

@@ -109,6 +109,8 @@ def silhouette_values(points: DataFrame, anchors: DataFrame | None = None,
             continue
         part = _block_sums(points, block)
         sums = part if sums is None else sums.unionByName(part)
+    if sums is None:
+        return spark.createDataFrame([], "labelling int, id long, label int, a double, b double, s double")
     own = anchors.select(F.col("id").alias("anchor"),
                          F.posexplode("labels").alias("labelling", "own"))
     j = sums.join(own, on=["anchor", "labelling"])
@@ -143,14 +145,20 @@ def sample_anchors(points: DataFrame, max_anchors: int, seed: int = 42) -> DataF
     return points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_anchors)
 
 
-def silhouette_score(points: DataFrame, n_clusters: DataFrame | None = None) -> DataFrame:
-    """One row per labelling: exact mean silhouette, points and clusters (score null unless 2 <= clusters <= points - 1)."""
-    vals = silhouette_values(points)
+def silhouette_score(points: DataFrame, labellings: int = 1, anchors: DataFrame | None = None) -> DataFrame:
+    """One row per labelling: mean silhouette, points and clusters.
+
+    The mean is exact, or estimated from ``anchors`` when given.  It is null
+    unless 2 <= clusters <= points - 1, so also for an empty table.
+    """
+    vals = silhouette_values(points, anchors)
     means = mean_silhouette(vals)
     counts = (points.select(F.posexplode("labels").alias("labelling", "label"))
               .groupBy("labelling").agg(F.count(F.lit(1)).alias("points"),
                                         F.count_distinct("label").alias("clusters")))
-    j = counts.join(means, on="labelling", how="left")
+    every = points.sparkSession.range(labellings).select(F.col("id").cast("int").alias("labelling"))
+    j = (every.join(counts, on="labelling", how="left").join(means, on="labelling", how="left")
+         .fillna(0, ["points", "clusters"]))
     ok = (F.col("clusters") >= 2) & (F.col("clusters") <= F.col("points") - 1)
     return j.select("labelling", F.when(ok, F.col("silhouette_score")).alias("silhouette_score"),
                     "points", "clusters")

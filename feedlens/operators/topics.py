@@ -213,12 +213,16 @@ class ReplayClient:
         return self.replies[i]
 
 
-ATTEMPT_SCHEMA = "cluster int, attempt int, requested_at timestamp, response string, error string, waited_s double"
+ATTEMPT_SCHEMA = "run_id string, cluster int, attempt int, requested_at timestamp, response string, error string, waited_s double"
 
 
 def label_clusters(prompts: DataFrame, client_factory: Callable[[], object], max_attempts: int = 3,
-                   backoff_s: float = 2.0, partitions: int = 4) -> DataFrame:
-    """Call the model once per prompt row (with retries); one output row per attempt.
+                   backoff_s: float = 2.0, partitions: int = 4,
+                   request_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Call the model once per prompt row (run_id, cluster, prompt), with retries; one output row per attempt.
+
+    The client's ``complete`` gets the prompt, and each of ``request_columns``
+    (model options of that row, for example) as a keyword argument.
 
     ``partitions`` bounds how many executors call the service at once.  The
     result must be stored before it is read (see ``stages.cluster_topics``).
@@ -229,17 +233,18 @@ def label_clusters(prompts: DataFrame, client_factory: Callable[[], object], max
         client = None
         for pdf in batches:
             rows = []
-            for cluster, prompt in zip(pdf["cluster"], pdf["prompt"]):
+            for run_id, cluster, prompt, *options in pdf.itertuples(index=False, name=None):
                 if client is None:
                     client = client_factory()
-                for r in run_with_retries(lambda: client.complete(prompt), max_attempts, backoff_s):
-                    rows.append({"cluster": int(cluster), **{k: r[k] for k in
+                request = dict(zip(request_columns, options))
+                for r in run_with_retries(lambda: client.complete(prompt, **request), max_attempts, backoff_s):
+                    rows.append({"run_id": run_id, "cluster": int(cluster), **{k: r[k] for k in
                                                              ("attempt", "requested_at", "response", "error",
                                                               "waited_s")}})
-            yield pd.DataFrame(rows, columns=["cluster", "attempt", "requested_at", "response", "error",
+            yield pd.DataFrame(rows, columns=["run_id", "cluster", "attempt", "requested_at", "response", "error",
                                               "waited_s"])
 
-    return prompts.select("cluster", "prompt").repartition(partitions).mapInPandas(fn, ATTEMPT_SCHEMA)
+    return prompts.select("run_id", "cluster", "prompt", *request_columns).repartition(partitions).mapInPandas(fn, ATTEMPT_SCHEMA)
 
 
 NO_CLIENT_ERROR = "no model client configured"

@@ -270,6 +270,15 @@ def kmeans_fixed_k(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -
     return j.select("user_id", "cluster", "embedded_posts", "center")
 
 
+def assign_all_authors(spark: SparkSession, root: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Every author placed in the nearest of the clusters found for the top authors."""
+    t = _t(spark, root)
+    vectors = sinks.write_table(author_vectors_all(spark, root), f"{new_run_dir(spark, 'assign_all_authors')}/vectors")
+    top = engagement.top_users(engagement.user_metrics(t.posts(), t.reactions()))
+    fitted = vectors.join(F.broadcast(top.select("user_id")), on="user_id", how="left_semi").persist()
+    return clustering.place_all(vectors, fitted, min(k, fitted.count()), seed)
+
+
 def _embeddings(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root).table("embeddings")
 
@@ -329,6 +338,13 @@ def cluster_users(spark: SparkSession, root: str, k: int | None = None) -> DataF
     return result["assignments"]
 
 
+def cluster_users_estimated(spark: SparkSession, root: str, max_anchors: int = 4000) -> DataFrame:
+    """Stage three over every author, with k chosen from estimated silhouettes."""
+    out = new_run_dir(spark, "cluster_users_estimated")
+    vectors = sinks.write_table(author_vectors_all(spark, root), f"{out}/vectors")
+    return stages.cluster_users(vectors, out, max_anchors=max_anchors)["assignments"]
+
+
 # ---- stored clustering and labelling runs ------------------------------------------------
 
 def cluster_drift(spark: SparkSession, root: str) -> DataFrame:

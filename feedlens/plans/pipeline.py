@@ -9,7 +9,7 @@ no model client is configured, and stored only when a cluster was labelled.
 
 from __future__ import annotations
 
-import dataclasses
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import embedding, engagement
 from feedlens.plans import stages
-from feedlens.sources.store import StageStore, checkpointed, input_identity
+from feedlens.sources.store import StageStore, checkpointed, input_identity, row_counts
 from feedlens.sources.tables import read_posts, read_reactions
 
 STAGES = ("top_users", "user_vectors", "clusters", "representatives", "topics")
@@ -44,12 +44,24 @@ class PipelineConfig:
         return bool(self.reuse.get(stage, False))
 
 
-def _describe(obj) -> str:
+def describe(obj) -> str:
+    """What an encoder or client factory is, for manifests.
+
+    Its ``identity`` attribute says which model and options it stands for.
+    Without one, a module's function or class is known by its name.  Anything
+    else could hide other options behind the same name, so it never equals an
+    earlier one and its stage is computed again.
+    """
     if obj is None:
         return "none"
-    name = getattr(obj, "name", None)
-    dim = getattr(obj, "dim", None)
-    return f"{type(obj).__module__}.{type(obj).__name__}:{name or ''}:{dim or ''}"
+    named = obj if hasattr(obj, "__qualname__") else type(obj)
+    name = f"{named.__module__}.{named.__qualname__}"
+    identity = getattr(obj, "identity", None)
+    if identity is not None:
+        return f"{name}:{identity}"
+    if named is obj and "<" not in name:
+        return name
+    return f"{name}:{uuid.uuid4().hex}"
 
 
 def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, store_root: str,
@@ -70,7 +82,7 @@ def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, stor
     out["top_users"] = t1["top_users"]
 
     posts_of_top = engagement.usable_posts_of_authors(posts, reactions, counts, out["top_users"])
-    p2 = {"encoder": _describe(cfg.encoder)}
+    p2 = {"encoder": describe(cfg.encoder)}
     t2, m2, a2 = checkpointed(store, "user_vectors", p2, m1["run_id"], cfg.reuse_of("user_vectors"), lambda d: (
         stages.embed_users(posts_of_top, cfg.encoder, d),
         {"user_vectors": f"{d}/user_vectors", "post_vectors": f"{d}/post_vectors"})[1])
@@ -93,7 +105,7 @@ def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, stor
     out.update(t3)
 
     p4 = {"users_per_cluster": cfg.users_per_cluster, "posts_per_user": cfg.posts_per_user,
-          "posts_per_cluster": cfg.posts_per_cluster, "seed": cfg.seed, "encoder": _describe(cfg.encoder)}
+          "posts_per_cluster": cfg.posts_per_cluster, "seed": cfg.seed, "encoder": describe(cfg.encoder)}
     t4, m4, a4 = checkpointed(store, "representatives", p4, m3["run_id"], cfg.reuse_of("representatives"),
                               lambda d: (stages.representative_posts(
                                   posts_of_top, out["assignments"], out["centers"], cfg.encoder, d,
@@ -105,21 +117,21 @@ def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, stor
     if cfg.client_factory is None:
         report.append(("topics", "skipped", None))
     else:
-        p5 = {"client": _describe(cfg.client_factory)}
+        p5 = {"client": describe(cfg.client_factory)}
         got = store.load("topics", p5, m4["run_id"]) if cfg.reuse_of("topics") else None
         if got is not None:
             out.update(got[0])
             report.append(("topics", "reused", got[1]["run_id"]))
         else:
             run_dir_id = f"{m4['run_id']}-topics"
-            folder = f"{store.root}/topics/{__import__('uuid').uuid4().hex}"
+            folder = f"{store.root}/topics/{uuid.uuid4().hex}"
             r = stages.cluster_topics(out["representatives"], cfg.client_factory, folder, run_dir_id)
             out.update(r)
             labelled = r["topics"].where(F.col("error").isNull()).limit(1).count() > 0
             run_id = None
             if labelled:
                 manifest = {"stage": "topics", "run_id": folder.rsplit("/", 1)[1], "params": _canon(p5),
-                            "upstream": m4["run_id"],
+                            "upstream": m4["run_id"], "rows": row_counts(r),
                             "tables": {n: f"{folder}/{n}" for n in ("prompts", "attempts", "topics", "themes")}}
                 store.write_manifest("topics", manifest)
                 run_id = manifest["run_id"]
@@ -132,14 +144,3 @@ def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, stor
 def _canon(params: dict) -> str:
     import json
     return json.dumps(params, sort_keys=True, default=str)
-
-
-def with_reuse(config: PipelineConfig, **flags: bool) -> PipelineConfig:
-    """A copy of ``config`` with the given reuse flags set."""
-    reuse = dict(config.reuse)
-    reuse.update(flags)
-    return dataclasses.replace(config, reuse=reuse)
-
-
-def stage_report(result: dict) -> DataFrame:
-    return result["report"]

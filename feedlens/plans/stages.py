@@ -45,10 +45,13 @@ def embed_users(posts_of_top: DataFrame, encoder, out_dir: str, batch_size: int
 
 
 def cluster_users(vectors: DataFrame, out_dir: str, k: int | None = None, k_min: int = 5, k_max: int = 20,
-                  n_init: int = 10, seed: int = 42) -> dict[str, DataFrame | int | None]:
+                  n_init: int = 10, seed: int = 42,
+                  max_anchors: int | None = None) -> dict[str, DataFrame | int | None]:
     """Stage three: k_scores (when k is unset), centres, assignments (table and CSV), then the layout.
 
-    When k is unset the sweep's own fit at the chosen k is reused, not refit.
+    When k is unset the sweep's own fit at the chosen k is reused, not refit;
+    ``max_anchors`` makes its silhouettes estimates.  With too few different
+    vectors for any k of the range, all users form one cluster.
     The layout is written only after the clustering is stored, and only when
     there are at least three authors.
     """
@@ -57,13 +60,14 @@ def cluster_users(vectors: DataFrame, out_dir: str, k: int | None = None, k_min:
     n = vectors.count()
     out: dict[str, DataFrame | int | None] = {"k_scores": None, "layout": None}
     if k is None:
-        k_scores, fits = clustering.sweep_k(vectors, k_min, k_max, n_init=n_init, seed=seed)
+        k_scores, fits = clustering.sweep_k(vectors, k_min, k_max, n_init=n_init, seed=seed,
+                                            max_anchors=max_anchors)
         out["k_scores"] = sinks.write_table(k_scores, f"{out_dir}/k_scores")
         sinks.write_csv(out["k_scores"], f"{out_dir}/k_scores_csv")
         k = clustering.best_k(out["k_scores"])
-        if k is None:
-            raise ValueError(f"cannot choose k for {n} authors")
-        fit = fits[k]
+        fit = fits.get(k)
+        if fit is None:
+            fit = km.fit_many(km.prepare_points(vectors, "user_id", "embedding"), [1], n_init=1, seed=seed)[1]
     else:
         points = km.prepare_points(vectors, "user_id", "embedding")
         fit = km.fit_many(points, [min(k, n)], n_init=n_init, seed=seed)[min(k, n)]
@@ -107,17 +111,27 @@ def cluster_topics(representatives: DataFrame, client_factory, out_dir: str, run
                    max_attempts: int = 3, backoff_s: float = 2.0) -> dict[str, DataFrame] | None:
     """Stage five: prompts, model calls with retries (stored at once), parsed topics and themes.
 
-    Returns None (stage skipped) when no client is configured.  Failed
-    clusters keep a row with an error in ``topics`` and are left out of
-    ``themes``.
+    Returns None (stage skipped) when no client is configured.
     """
     if client_factory is None:
         return None
-    prompts = sinks.write_table(topics_ops.cluster_prompts(representatives), f"{out_dir}/prompts")
-    calls = topics_ops.label_clusters(prompts, client_factory, max_attempts, backoff_s)
-    attempts = sinks.write_table(calls.withColumn("run_id", F.lit(run_id)), f"{out_dir}/attempts")
+    prompts = topics_ops.cluster_prompts(representatives).withColumn("run_id", F.lit(run_id))
+    return label_prompts(prompts, client_factory, out_dir, max_attempts, backoff_s)
+
+
+def label_prompts(prompts: DataFrame, client_factory, out_dir: str, max_attempts: int = 3, backoff_s: float = 2.0,
+                  request_columns: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Send prompts (run_id, cluster, prompt) to a model and store calls, topics and themes.
+
+    Failed clusters keep a row with an error in ``topics`` and are left out of
+    ``themes`` and the exports.
+    """
+    prompts = sinks.write_table(prompts, f"{out_dir}/prompts")
+    calls = topics_ops.label_clusters(prompts, client_factory, max_attempts, backoff_s,
+                                      request_columns=request_columns)
+    attempts = sinks.write_table(calls, f"{out_dir}/attempts")
     parsed = sinks.write_table(topics_ops.parse_topics(attempts), f"{out_dir}/topics")
-    sinks.write_json_lines(parsed, f"{out_dir}/topics_json")
+    sinks.write_json_lines(parsed.where(F.col("error").isNull()), f"{out_dir}/topics_json")
     themes = sinks.write_table(topics_ops.theme_summary(parsed), f"{out_dir}/themes")
     sinks.write_csv(themes, f"{out_dir}/themes_csv")
     return {"prompts": prompts, "attempts": attempts, "topics": parsed, "themes": themes}

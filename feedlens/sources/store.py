@@ -30,6 +30,11 @@ def input_identity(df: DataFrame) -> str:
     return json.dumps({"files": len(files), "digest": digest, "rows": df.count()}, sort_keys=True)
 
 
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows per table; for Parquet only the footers are read."""
+    return {name: table.count() for name, table in tables.items()}
+
+
 class StageStore:
     """Stage tables and manifests under one shared folder."""
 
@@ -60,8 +65,9 @@ class StageStore:
             return None
         try:
             tables = {name: self.spark.read.parquet(path) for name, path in m["tables"].items()}
+            if row_counts(tables) != m.get("rows"):  # files were lost
+                return None
             for t in tables.values():
-                t.schema  # reads the footers: a missing or corrupt table fails here
                 t.limit(1).collect()
         except Exception:  # unreadable store: recompute
             return None
@@ -73,10 +79,11 @@ class StageStore:
         their paths by name; then write the manifest and return the stored tables."""
         run_id = uuid.uuid4().hex
         paths = build(f"{self.root}/{stage}/{run_id}")
+        tables = {n: self.spark.read.parquet(p) for n, p in paths.items()}
         manifest = {"stage": stage, "run_id": run_id, "params": _canon(params), "upstream": upstream,
-                    "tables": dict(paths)}
+                    "tables": dict(paths), "rows": row_counts(tables)}
         self.write_manifest(stage, manifest)
-        return {n: self.spark.read.parquet(p) for n, p in paths.items()}, manifest
+        return tables, manifest
 
     def write_manifest(self, stage: str, manifest: dict) -> None:
         row = [(manifest["run_id"], time.time_ns(), json.dumps(manifest, sort_keys=True))]
@@ -101,8 +108,3 @@ def checkpointed(store: StageStore, stage: str, params: dict, upstream: str | No
             return got[0], got[1], "reused"
     tables, manifest = store.save(stage, build, params, upstream)
     return tables, manifest, "computed"
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "stage string, action string, run_id string").select(
-        "stage", "action", F.col("run_id"))

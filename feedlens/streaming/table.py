@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,8 +24,10 @@ class VersionedTable:
     def commits(self) -> list[dict]:
         try:
             rows = self.spark.read.schema("commit string").json(f"{self.root}/_commits/*").collect()
-        except Exception:  # no commit yet
-            return []
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # no commit yet
         return [json.loads(r["commit"]) for r in rows if r["commit"] is not None]
 
     def current(self) -> dict | None:

@@ -141,3 +141,39 @@ def test_kmeans_fixed_k_output_is_a_numbered_fixed_point(spark, sf001):
     # Clusters are numbered by their smallest member id.
     firsts = [out.user_id[lab == j].min() for j in range(k)]
     assert firsts == sorted(firsts)
+
+
+def test_equal_points_in_two_clusters_score_zero(spark):
+    rng = np.random.default_rng(3)
+    same = [float(v) for v in rng.normal(size=24)]
+    pts = spark.createDataFrame([(i, same, i % 2) for i in range(8)], "id long, vec array<double>, label int")
+    r = silhouette.silhouette_score(silhouette.labelled_points(pts, "id", "vec", "label")).first()
+    assert (r["silhouette_score"], r["points"], r["clusters"]) == (0.0, 8, 2)
+
+
+def test_an_empty_table_has_one_row_without_a_score(spark):
+    pts = spark.createDataFrame([], "id long, vec array<double>, label int")
+    rows = silhouette.silhouette_score(silhouette.labelled_points(pts, "id", "vec", "label")).collect()
+    assert [(r["silhouette_score"], r["points"], r["clusters"]) for r in rows] == [(None, 0, 0)]
+
+
+def blobs(spark, n, centres, seed=5):
+    rng = np.random.default_rng(seed)
+    vecs = [(i, [float(v) for v in rng.normal(size=3) * 0.1 + 5 * (i % centres)]) for i in range(n)]
+    return spark.createDataFrame(vecs, "user_id long, embedding array<double>")
+
+
+def test_estimated_silhouettes_find_the_same_k(spark):
+    table, _ = clustering.sweep_k(blobs(spark, 120, 3), 2, 5, n_init=3, max_anchors=40)
+    assert [r["k"] for r in table.where("is_best").collect()] == [3]
+
+
+def test_everyone_joins_the_nearest_fitted_cluster(spark):
+    everyone = blobs(spark, 40, 2)
+    placed = clustering.place_all(everyone, everyone.where("user_id < 10"), 2).toPandas().set_index("user_id")
+    assert len(placed) == 40 and placed.fitted.sum() == 10
+    vecs = {r.user_id: np.array(r.embedding) for r in everyone.collect()}
+    centres = [np.mean([vecs[u] for u in range(10) if placed.cluster[u] == c], axis=0) for c in (0, 1)]
+    for user, row in placed.iterrows():
+        away = [np.linalg.norm(vecs[user] - c) for c in centres]
+        assert row.cluster == np.argmin(away) and row.distance == pytest.approx(min(away))

@@ -1,3 +1,10 @@
+from pathlib import Path
+
+import pytest
+
+from feedlens.operators.embedding import HashingEncoder, OnnxSentenceEncoder
+from feedlens.plans.pipeline import describe
+from feedlens.streaming.table import VersionedTable
 from feedlens.sources.store import StageStore, checkpointed
 
 
@@ -60,3 +67,35 @@ def test_an_input_replaced_in_place_is_another_input(spark, tmp_path):
     spark.range(5, 10).toPandas().to_parquet(path)
     os.utime(path, (1, 1))
     assert input_identity(spark.read.parquet(path)) != first
+
+
+def test_a_stored_table_that_lost_a_file_is_built_again(spark, tmp_path):
+    store = StageStore(spark, str(tmp_path))
+
+    def build(folder):
+        spark.range(10, numPartitions=2).write.parquet(f"{folder}/t")
+        return {"t": f"{folder}/t"}
+
+    _, m, _ = checkpointed(store, "s", {}, None, True, build)
+    assert checkpointed(store, "s", {}, None, True, build)[2] == "reused"
+    next(Path(m["tables"]["t"]).glob("*.parquet")).unlink()
+    t, _, action = checkpointed(store, "s", {}, None, True, build)
+    assert action == "computed" and t["t"].count() == 10
+
+
+def test_only_known_encoders_and_clients_count_as_the_same():
+    assert describe(HashingEncoder()) == describe(HashingEncoder()) != describe(HashingEncoder(32))
+    first, second = (OnnxSentenceEncoder(f"{name}.onnx", "words.json") for name in "ab")
+    assert describe(first) != describe(second)
+    assert describe(describe) == describe(describe) != describe(checkpointed)
+    client = lambda: None
+    assert describe(client) != describe(client)
+    client.identity = "labels-v1"
+    assert describe(client) == describe(client)
+
+
+def test_a_storage_error_is_not_an_empty_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.commits() == []
+    with pytest.raises(Exception, match="nosuchfs"):
+        VersionedTable(spark, "nosuchfs://t").commits()

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import topics
+from feedlens.plans import stages
 
 
 def _run(spark, replies):
@@ -60,3 +61,31 @@ def test_unsent_attempts_keep_one_failure_per_cluster(spark):
     parsed = {r["cluster"]: r for r in topics.parse_topics(att).collect()}
     assert set(parsed) == {0, 3} and all(p["error"] == topics.NO_CLIENT_ERROR for p in parsed.values())
     assert topics.theme_summary(topics.parse_topics(att)).count() == 0
+
+
+def test_model_calls_retry_and_fail_per_cluster(spark, tmp_path):
+    # The prompts and replies are made up.
+    good = '{"cluster_theme": "Soup", "topics": [{"label": "broth", "explanation": "hot"}]}'
+    prompts = spark.createDataFrame([("r", 0, good, 1), ("r", 1, good, 2), ("r", 2, "no braces", 1), ("r", 3, good, 9)],
+                                    "run_id string, cluster int, prompt string, from_call int")
+
+    def factory():
+        class Client:
+            calls = 0
+
+            def complete(self, prompt, from_call):
+                self.calls += 1
+                if self.calls < from_call:
+                    raise RuntimeError("busy")
+                self.calls = 0
+                return prompt
+        return Client()
+
+    out = stages.label_prompts(prompts.coalesce(1), factory, str(tmp_path / "topics"), backoff_s=0.0,
+                               request_columns=("from_call",))
+    got = {r.cluster: r for r in out["topics"].collect()}
+    assert {c: r.attempts for c, r in got.items()} == {0: 1, 1: 2, 2: 3, 3: 3}
+    assert {c for c, r in got.items() if r.error is None} == {0, 1} and "busy" in got[3].error
+    assert got[1].topics[0].label == "broth"
+    assert len(spark.read.json(str(tmp_path / "topics" / "topics_json")).collect()) == 2
+    assert {r.theme for r in out["themes"].collect()} == {"Soup"}
