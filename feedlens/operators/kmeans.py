@@ -42,6 +42,7 @@ _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
 _M3 = np.uint64(0x94D049BB133111EB)
 _ROWS_PER_CHUNK = 2048
+_PAIRS_PER_CHUNK = 1 << 16
 # Points are re-packed into partitions of about this many bytes before the
 # passes, so a few hundred points do not pay for hundreds of tiny tasks per pass.
 TARGET_PARTITION_BYTES = 32 << 20
@@ -88,10 +89,10 @@ def sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
         xs = x[s:s + _ROWS_PER_CHUNK]
         scale = np.einsum("ij,ij->i", xs, xs)[:, None] + cc[None, :]
         d = scale - 2.0 * (xs @ c.T)
-        near = d <= 1e-6 * scale
-        for j in np.flatnonzero(near.any(axis=0)):
-            rows = np.flatnonzero(near[:, j])
-            d[rows, j] = ((xs[rows] - c[j]) ** 2).sum(axis=1)
+        near = np.flatnonzero(d <= 1e-6 * scale)
+        for pairs in np.split(near, range(_PAIRS_PER_CHUNK, len(near), _PAIRS_PER_CHUNK)):
+            i, j = np.divmod(pairs, len(c))
+            d[i, j] = ((xs[i] - c[j]) ** 2).sum(axis=1)
         out[s:s + _ROWS_PER_CHUNK] = d
     return out
 
