@@ -27,9 +27,10 @@ from feedlens.llm.frames import bounded_sample, stored, with_workers
 
 # Labelled documents of each class, at most, that lexicon, trees and calibration learn from.
 DOCS_PER_CLASS = 2_000
-TREES, DEPTH = 20, 3
-# A lexicon entry is in this share of toxic documents, and so many times rarer elsewhere.
-LEAST_SHARE, LEAST_ODDS = 0.02, 20
+TREES, DEPTH, LEAST_LEAF = 20, 3, 10
+# A lexicon entry is in this share of toxic documents, and so many times rarer elsewhere.  Entries that clean
+# documents hold now and then still count: the trees see how many of them a text has.
+LEAST_SHARE, LEAST_ODDS = 0.02, 6
 BEGINNINGS = (4, 5, 6)
 
 # Common insults in English, French, German and Spanish.
@@ -145,7 +146,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_C
     hash of doc_id.  Null labels are ignored.  With fewer than ten documents
     of a class there is no model, and every score is the toxic share.
     """
-    chosen = bounded_sample(labels.filter("label in (0, 1)"), "label", "doc_id", per_class).select("doc_id", "label")
+    labels = labels.filter("label in (0, 1)").select("doc_id", "label")
+    chosen = bounded_sample(labels, "label", "doc_id", per_class)
     sample = stored(with_workers(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                     .join(F.broadcast(chosen), "doc_id").dropDuplicates(["text", "label"]))
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -154,8 +156,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_C
     model = ToxicityModel(learn_lexicon(sample))
     rows = stored(model.vectors(sample).join(F.broadcast(chosen), "doc_id").coalesce(2)
                   .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4))))
-    model.trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=1, labelCol="label").fit(rows.filter("part > 0"))
+    model.trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=1, labelCol="label",
+                                minInstancesPerNode=LEAST_LEAF).fit(rows.filter("part > 0"))
+    # A class sampled more thinly weighs more, so that scores are probabilities among all documents.
+    given = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    weight = F.when(F.col("label") == 1, given[1] / sizes[1]).otherwise(given[0] / sizes[0])
     held = model.trees.transform(rows.filter("part = 0")).select(
-        vector_to_array("probability")[1].alias("rated"), F.col("label").cast("double").alias("label"))
-    model.calibration = IsotonicRegression(featuresCol="rated", predictionCol="score").fit(held)
+        vector_to_array("probability")[1].alias("rated"), F.col("label").cast("double").alias("label"), weight.alias("weight"))
+    model.calibration = IsotonicRegression(featuresCol="rated", predictionCol="score", weightCol="weight").fit(held)
     return model

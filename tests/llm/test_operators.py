@@ -132,3 +132,11 @@ def test_held_out_accuracy_and_the_whole_pipeline(spark, data_dir=os.environ["TE
     scored = jobs.score_quality(spark, folder).join(labels, "doc_id").filter("held_out")
     assert scored.filter("predicted = quality").count() > 0.9 * scored.count()
     assert 0 < corpus_pipeline.run(spark, folder).count() < docs.count()
+
+
+def test_toxic_documents_are_found_in_every_language(spark, data_dir=os.environ["TEST_DATA_DIR"]):
+    folder = f"{data_dir}/sf0.1"
+    scored = (jobs.score_toxicity(spark, folder).filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+              .join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id"))
+    rows = scored.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).filter("lang is not null").collect()
+    assert all(r.share > 0.8 if r.toxic else r.share < 0.05 for r in rows)
