@@ -41,6 +41,10 @@ ALLOWED = (r"(?i)^[0-9]+$|0123456789|abcdefghij|example|sample|placeholder|dummy
            r"|^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
 MASK = "[SECRET]"
 
+# Matches of one text whose places are added up together.
+MATCHES_AT_ONCE = 256
+
+_FOUND = "array<struct<start:int,end:int,value:string>>"
 _SPANS = "array<struct<start:int,kind_order:int,kind:string,end:int>>"
 
 
@@ -51,21 +55,30 @@ def _once(value: Column, use) -> Column:
 
 def _matches(text: Column, pattern: str, group: int, kind: str, order: int, wanted) -> Column:
     """Spans of the matches, left to right, whose ``group`` passes the test ``wanted``."""
-    def located(found: Column) -> Column:
+    def located(pairs: Column) -> Column:
         # Running ends of "gap, match, gap, match, ..." give each match's start and end.
         return F.aggregate(
-            F.arrays_zip(found["whole"].alias("whole"), found["value"].alias("value"), found["gap"].alias("gap")),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans")),
+            pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("spans")),
             lambda s, x: _once(s["at"] + F.length(x["gap"]), lambda start: F.when(x["whole"].isNull(), s).otherwise(F.struct(
                 (start + F.length(x["whole"])).alias("at"),
                 F.concat(s["spans"], F.array(F.struct(
-                    start.alias("start"), (start + F.length(x["whole"])).alias("end"), x["value"].alias("value")))).alias("spans")))),
-            lambda s: s["spans"])
+                    start.alias("start"), (start + F.length(x["whole"])).alias("end"), x["value"].alias("value")))).alias("spans")))))
 
-    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
-                     F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-                     F.split(text, pattern, -1).alias("gap"))
-    return F.transform(F.filter(_once(found, located), lambda x: wanted(x["value"])), lambda x: F.struct(
+    def joined(pairs: Column) -> Column:
+        # Each append copies the list so far, so long lists are made in parts and the parts moved to their places.
+        parts = F.transform(F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(MATCHES_AT_ONCE)),
+                            lambda i: located(F.slice(pairs, i + 1, F.lit(MATCHES_AT_ONCE))))
+        return F.aggregate(
+            parts, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("spans")),
+            lambda s, p: F.struct((s["at"] + p["at"]).alias("at"), F.concat(s["spans"], F.array(F.transform(
+                p["spans"], lambda x: F.struct((x["start"] + s["at"]).alias("start"), (x["end"] + s["at"]).alias("end"),
+                                               x["value"].alias("value"))))).alias("spans")),
+            lambda s: F.flatten(s["spans"]))
+
+    pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+                         F.split(text, pattern, -1).alias("gap"))
+    return F.transform(F.filter(_once(pairs, joined), lambda x: wanted(x["value"])), lambda x: F.struct(
         x["start"].alias("start"), F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"), x["end"].alias("end")))
 
 

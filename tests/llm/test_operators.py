@@ -73,6 +73,13 @@ def test_secret_spans_and_entropy(spark):
     assert row[0] == pytest.approx(want)
 
 
+def test_places_of_very_many_secrets_in_one_text(spark):
+    # Made up for the test.
+    text = "".join(f"\u00e9 token={'ab' if i % 7 else 'abcdef'}{i} " for i in range(3_000))
+    row = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end) for s in row.known] == [m.span() for m in re.finditer(r"token=(\w+)", text) if len(m[1]) >= 6]
+
+
 def test_edit_distance_and_leaks(spark):
     rng = random.Random(2)
     for _ in range(200):
