@@ -3,12 +3,10 @@
 Choosing k means fitting every k in a range with several seeded restarts.
 Rather than one MLlib fit per (k, restart), all models advance together: each
 pass over the points is one ``mapInPandas`` that evaluates every model on the
-Arrow batches of a partition and emits per-model partial results (a few draws
-per batch while seeding, sums once per partition in Lloyd passes); with few
-partitions they are collected as they are, with many a
-``groupBy`` combines them first.  The driver only keeps the centres and the
-partials (models x k x width numbers per partition at most, bounded by the
-parameters, never by the number of points) and broadcasts the centres.
+Arrow batches of a partition and emits per-model partial results once per
+partition, which a ``groupBy`` combines.  The driver only keeps the centres and
+the combined results (models x k x width numbers, bounded by the parameters,
+never by the number of points) and broadcasts the centres.
 
 Seeding is greedy k-means++: at each step a few candidates are drawn with
 probability proportional to the squared distance to the nearest chosen
@@ -43,14 +41,6 @@ _M2 = np.uint64(0xBF58476D1CE4E5B9)
 _M3 = np.uint64(0x94D049BB133111EB)
 _ROWS_PER_CHUNK = 2048
 _PAIRS_PER_CHUNK = 1 << 16
-# Points are re-packed into partitions of about this many bytes before the
-# passes, so a few hundred points do not pay for hundreds of tiny tasks per pass.
-TARGET_PARTITION_BYTES = 32 << 20
-# With at most this many point partitions, each pass's per-partition partial
-# results (models x k x width numbers per partition) go straight to the driver;
-# with more, a groupBy combines them first, so the driver never receives more
-# than one row per model, cluster and coordinate from the shuffle.
-DIRECT_PARTITIONS = 8
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -157,16 +147,10 @@ class _Runner:
         ship_code(self.spark)
         self.width = width
         self.seed = seed
-        self.partitions = points.rdd.getNumPartitions()
 
     def _run(self, fn, schema: T.StructType | str, keys: list[str], aggs: list, flat: list[str]) -> pd.DataFrame:
-        """Run ``fn`` over the points and return its partial rows, pre-combined by ``keys`` when
-        there are many partitions.  Callers finish the reduction in pandas, which gives the same
-        result whether or not Spark combined first."""
-        frame = self.points.mapInPandas(fn, schema)
-        if self.partitions > DIRECT_PARTITIONS:
-            frame = frame.groupBy(*keys).agg(*aggs).select(*keys, *flat)
-        return frame.toPandas()
+        """Run ``fn`` over the points and return its partial rows, combined by ``keys``."""
+        return self.points.mapInPandas(fn, schema).groupBy(*keys).agg(*aggs).select(*keys, *flat).toPandas()
 
     # -- seeding -----------------------------------------------------------------
 
@@ -203,7 +187,6 @@ class _Runner:
         got = self._run(fn, schema, ["model", "trial"], [F.min(F.struct("key", "id", "vec")).alias("b")],
                         ["b.key", "b.id", "b.vec"])
         bc.unpersist()
-        got = got.sort_values(["key", "id"], kind="stable").drop_duplicates(["model", "trial"])
         return {(int(m), int(t)): np.asarray(v, dtype=np.float64)
                 for m, t, v in zip(got["model"], got["trial"], got["vec"])}
 
@@ -260,7 +243,6 @@ class _Runner:
         own = got[got["next"] < 0].groupby(["model", "trial"])["pot"].sum()
         pots = {(int(m), int(t)): float(v) for (m, t), v in own.items()}
         draws = got[(got["next"] >= 0) & got["key"].notna()]
-        draws = draws.sort_values(["key", "id"], kind="stable").drop_duplicates(keys)
         nxt = {(int(m), int(t), int(t2)): np.asarray(v, dtype=np.float64)
                for m, t, t2, v in zip(draws["model"], draws["trial"], draws["next"], draws["vec"])}
         return pots, nxt
@@ -356,7 +338,7 @@ class _Runner:
         got = self._run(fn, schema, keys, [F.sum("val").alias("val"), F.min("lo").alias("lo"),
                                            F.max("hi").alias("hi")], ["val", "lo", "hi"])
         bc.unpersist()
-        return got.groupby(keys, as_index=False).agg(val=("val", "sum"), lo=("lo", "min"), hi=("hi", "max"))
+        return got
 
     def farthest(self, models: dict[int, tuple[np.ndarray, float]]) -> dict[int, np.ndarray]:
         """For each model, the point at the given largest distance from its centre (smallest id on ties)."""
@@ -442,7 +424,7 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
     :func:`prepare_points`; it is persisted for the duration of the fit.
     """
     points = points.persist()
-    packed = points
+    spread = points
     try:
         stats = points.agg(F.count(F.lit(1)).alias("n"), F.min(F.size("vec")).alias("lo"),
                            F.max(F.size("vec")).alias("hi")).first()
@@ -457,8 +439,8 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
         for k in ks:
             if not 1 <= k <= n:
                 raise ValueError(f"k={k} needs between 1 and {n} points")
-        packed = packed_points(points, n, width)
-        runner = _Runner(packed, width, seed)
+        spread = spread_points(points)
+        runner = _Runner(spread, width, seed)
         models = {i: _Model(k=k, restart=r, centers=np.zeros((0, width)))
                   for i, (k, r) in enumerate((k, r) for k in ks for r in range(n_init))}
         runner.seed_models(models)
@@ -474,23 +456,18 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
                                 restart_costs=[md.cost for md in cands])
         return fits
     finally:
-        if packed is not points:
-            packed.unpersist()
+        if spread is not points:
+            spread.unpersist()
         points.unpersist()
 
 
-def packed_points(points: DataFrame, n: int, width: int) -> DataFrame:
-    """``points`` (already persisted and counted) in partitions of about TARGET_PARTITION_BYTES.
+def spread_points(points: DataFrame) -> DataFrame:
+    """``points`` (already persisted) in at least as many partitions as the cluster has cores.
 
-    Coalescing is narrow: it reads the cached partitions without a shuffle.
-    The packed copy is persisted and materialised here; the caller unpersists it.
+    The spread copy is persisted; the caller unpersists it.
     """
-    want = max(1, math.ceil(n * (width + 2) * 8 / TARGET_PARTITION_BYTES))
-    if want >= points.rdd.getNumPartitions():
-        return points
-    packed = points.coalesce(want).persist()
-    packed.count()
-    return packed
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points if points.rdd.getNumPartitions() >= cores else points.repartition(cores, "id").persist()
 
 
 def assign(points: DataFrame, fits: Sequence[KMeansFit]) -> DataFrame:

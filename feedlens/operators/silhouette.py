@@ -4,12 +4,11 @@ For a point i in cluster A: a = mean distance to the other members of A,
 b = the smallest mean distance to the members of another cluster, and
 s = (b - a) / max(a, b), with s = 0 for a singleton cluster or a = b = 0.
 
-Anchors (the points whose s is computed) are taken in blocks of bounded
-size and broadcast; one ``mapInPandas`` pass over all points per block sums
-the distances from every anchor to every cluster, for several labellings at
-once (one per candidate k), so the distance matrix is computed once per
-block.  Each task combines its batches before emitting, and a ``groupBy``
-reduces the partial sums.  With every point as an anchor the score is exact
+Anchors (the points whose s is computed) and points are dealt into blocks of
+bounded size, and each task takes one block of either.  It sums the distances
+from every anchor to every cluster, for several labellings at once (one per
+candidate k), so each distance is computed once.  A ``groupBy`` reduces the
+partial sums.  With every point as an anchor the score is exact
 (the work is quadratic by nature); with a sample of anchors it is an
 estimate whose cost grows linearly with the table.
 """
@@ -17,14 +16,13 @@ estimate whose cost grows linearly with the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.kmeans import packed_points, sq_dist
+from feedlens.operators.kmeans import sq_dist
 from feedlens.session import ship_code
 
 DEFAULT_BLOCK = 2048
@@ -38,43 +36,36 @@ def labelled_points(df: DataFrame, id_col: str, vec_col: str, label_col: str) ->
                     F.array(F.col(label_col).cast("int")).alias("labels")))
 
 
-def _block_sums(points: DataFrame, anchors: pd.DataFrame) -> DataFrame:
-    """Distance sums and counts per (labelling, anchor, cluster) for one block of anchors."""
-    spark = points.sparkSession
-    a_ids = anchors["id"].to_numpy(dtype=np.int64)
-    a_vec = np.stack(anchors["vec"].to_numpy()).astype(np.float64)
-    bc = spark.sparkContext.broadcast((a_ids, a_vec))
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_a, va = bc.value
-        acc: dict[tuple[int, int], list] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            labs = np.stack(pdf["labels"].to_numpy()).astype(np.int64)
-            dist = np.sqrt(sq_dist(va, x))  # anchors x batch
+def _distance_sums(points: DataFrame, anchors: DataFrame, n_points: int, n_anchors: int, block_size: int) -> DataFrame:
+    """Distance sums and counts per (labelling, anchor, cluster)."""
+    def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int, *cols: str) -> DataFrame:
+        # Every row goes to its own block, once for each block of the other side.
+        return df.select(F.pmod(F.xxhash64("id"), F.lit(math.ceil(n_own / block_size))).alias(own),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(n_other / block_size) - 1).cast("long"))).alias(other),
+                         *cols)
+
+    def summed(a: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"labelling": [], "anchor": [], "cluster": [], "dsum": [], "n": []})]
+        if len(a) and len(p):
+            parts = []
+            ids = a["id"].to_numpy(dtype=np.int64)
+            labs = np.stack(p["labels"].to_numpy()).astype(np.int64)
+            dist = np.sqrt(sq_dist(np.stack(a["vec"].to_numpy()), np.stack(p["vec"].to_numpy())))
             for li in range(labs.shape[1]):
                 # Distance sums from every anchor to every cluster of this labelling: one matrix product.
                 uniq, inv = np.unique(labs[:, li], return_inverse=True)
                 onehot = np.zeros((len(inv), len(uniq)))
                 onehot[np.arange(len(inv)), inv] = 1.0
-                sums = dist @ onehot
-                counts = np.bincount(inv, minlength=len(uniq))
-                for j, lab in enumerate(uniq):
-                    key = (li, int(lab))
-                    if key in acc:
-                        acc[key][0] += sums[:, j]
-                        acc[key][1] += int(counts[j])
-                    else:
-                        acc[key] = [sums[:, j].copy(), int(counts[j])]
-        if not acc:
-            return
-        parts = [pd.DataFrame({"labelling": li, "anchor": ids_a, "cluster": lab, "dsum": s, "n": n})
-                 for (li, lab), (s, n) in acc.items()]
-        yield pd.concat(parts, ignore_index=True)
-
-    out = points.mapInPandas(fn, "labelling int, anchor long, cluster int, dsum double, n long")
+                parts.append(pd.DataFrame({
+                    "labelling": li, "anchor": np.repeat(ids, len(uniq)), "cluster": np.tile(uniq, len(ids)),
+                    "dsum": (dist @ onehot).ravel(), "n": np.tile(np.bincount(inv), len(ids))}))
+        return pd.concat(parts, ignore_index=True)
+
+    pair = ("anchor_block", "point_block")
+    left = dealt(anchors, pair[0], n_anchors, pair[1], n_points, "id", "vec")
+    right = dealt(points, pair[1], n_points, pair[0], n_anchors, "vec", "labels")
+    out = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInPandas(
+        summed, "labelling int, anchor long, cluster int, dsum double, n long")
     return out.groupBy("labelling", "anchor", "cluster").agg(F.sum("dsum").alias("dsum"), F.sum("n").alias("n"))
 
 
@@ -89,28 +80,11 @@ def silhouette_values(points: DataFrame, anchors: DataFrame | None = None,
     spark = points.sparkSession
     ship_code(spark)
     points = points.persist()
-    # Each partition emits labellings x clusters x anchors partial sums, so points are packed
-    # into as few partitions as their size allows before the distance passes.
-    stats = points.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("w")).first()
-    if stats["n"]:
-        points = packed_points(points, stats["n"], stats["w"])
-    if anchors is None:
-        anchors = points
-        n_anchors = stats["n"]
-    else:
-        n_anchors = anchors.count()
-    blocks = max(1, math.ceil(n_anchors / block_size))
-    keyed = anchors.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    sums = None
-    for b in range(blocks):
-        # A block holds about block_size anchors: a bounded driver-side slice.
-        block = keyed.where(F.col("_block") == b).select("id", "vec").toPandas()
-        if block.empty:
-            continue
-        part = _block_sums(points, block)
-        sums = part if sums is None else sums.unionByName(part)
-    if sums is None:
+    n_points = points.count()
+    anchors, n_anchors = (points, n_points) if anchors is None else (anchors, anchors.count())
+    if not n_anchors:
         return spark.createDataFrame([], "labelling int, id long, label int, a double, b double, s double")
+    sums = _distance_sums(points, anchors, n_points, n_anchors, block_size)
     own = anchors.select(F.col("id").alias("anchor"),
                          F.posexplode("labels").alias("labelling", "own"))
     j = sums.join(own, on=["anchor", "labelling"])

@@ -104,16 +104,25 @@ def test_kmeans_cost_close_to_kmeanspp_restarts(spark, sf001):
     assert fit.cost <= 1.01 * _numpy_kmeanspp_best(x, 10, 10, 42)
 
 
-def test_combined_and_direct_passes_agree(spark, monkeypatch):
+def test_partitions_do_not_change_a_fit(spark):
     df, _ = _blobs(spark, seed=5)
-    pts = km.prepare_points(df.repartition(6), "id", "vec")
-    direct = km.fit_many(pts, [2, 3, 4], n_init=2)
-    monkeypatch.setattr(km, "DIRECT_PARTITIONS", 0)
-    monkeypatch.setattr(km, "TARGET_PARTITION_BYTES", 64)
-    combined = km.fit_many(pts, [2, 3, 4], n_init=2)
+    few, many = (km.fit_many(km.prepare_points(df.repartition(n), "id", "vec"), [2, 3, 4], n_init=2) for n in (1, 9))
     for k in (2, 3, 4):
-        assert np.allclose(direct[k].restart_costs, combined[k].restart_costs)
-        assert np.allclose(direct[k].centers, combined[k].centers)
+        assert np.allclose(few[k].restart_costs, many[k].restart_costs)
+        assert np.allclose(few[k].centers, many[k].centers)
+
+
+def test_blocks_do_not_change_silhouettes(spark):
+    rng = np.random.default_rng(6)
+    x, labels = rng.normal(size=(60, 3)), np.arange(60) % 4
+    points = spark.createDataFrame([(i, v.tolist(), [int(c)]) for i, (v, c) in enumerate(zip(x, labels))],
+                                   "id long, vec array<double>, labels array<int>")
+    far = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    got = {r["id"]: r["s"] for r in silhouette.silhouette_values(points, block_size=7).collect()}
+    for i, c in enumerate(labels):
+        a = far[i, labels == c].sum() / ((labels == c).sum() - 1)
+        b = min(far[i, labels == other].mean() for other in range(4) if other != c)
+        assert got[i] == pytest.approx((b - a) / max(a, b))
 
 
 def test_empty_cluster_is_reseeded(spark):
