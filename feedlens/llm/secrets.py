@@ -30,11 +30,12 @@ WINDOW = 20
 # Every candidate string below has a digit, so a text needs a digit with ten such characters before or after it.
 CANDIDATE_HINT = r"(?=[0-9])(?:(?<=[A-Za-z0-9+/_-]{10})|[A-Za-z0-9+/_-]{10})"
 # Candidate strings by character class: name, alphabet, pattern, least entropy of some window in bits per character.
+# A candidate may follow "=", as in KEY=value; before "=" stands a name, unless the "=" pads the candidate itself.
 CLASSES = (
     ("random_hex", "0123456789abcdef",
-     r"(?<![A-Za-z0-9+/_=-])(?=[A-Fa-f]*[0-9])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![A-Za-z0-9+/_=-])", 3.0),
+     r"(?<![A-Za-z0-9+/_-])(?=[A-Fa-f]*[0-9])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![A-Za-z0-9+/_=-])", 3.0),
     ("random_base64", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
-     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}", 3.7),
+     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", 3.7),
 )
 # Strings that look random but are not secret: plain numbers, runs of the alphabet, placeholders, checksums in links.
 ALLOWED = (r"(?i)^[0-9]+$|0123456789|abcdefghij|example|sample|placeholder|dummy|xxxxx|^(?:sha(?:1|256|384|512)|md5)[-_]"
@@ -128,8 +129,9 @@ def entropy_spans(text: Column) -> Column:
     classes = []
     for order, (kind, alphabet, pattern, least) in enumerate(CLASSES, len(PATTERNS)):
         def random_looking(value: Column, alphabet: str = alphabet, least: float = least) -> Column:
-            candidate = F.lower(value) if alphabet == alphabet.lower() else value
-            return ~value.rlike(ALLOWED) & _once(candidate, lambda c: peak_entropy(c, alphabet) >= least)
+            candidate = F.rtrim(F.lower(value) if alphabet == alphabet.lower() else value, F.lit("="))
+            padded = ~value.endswith("=") | (F.length(value) % 4 == 0)
+            return padded & ~value.rlike(ALLOWED) & _once(candidate, lambda c: peak_entropy(c, alphabet) >= least)
 
         classes.append(_matches(text, pattern, 0, kind, order, random_looking))
     return F.when(text.rlike(CANDIDATE_HINT), F.concat(*classes)).otherwise(F.array().cast(_SPANS))

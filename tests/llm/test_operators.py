@@ -73,6 +73,17 @@ def test_secret_spans_and_entropy(spark):
     assert row[0] == pytest.approx(want)
 
 
+def test_secrets_right_after_an_equals_sign(spark):
+    # All credentials here are made up for the test.
+    mixed, digits = "zk9Qw2Lr7Tx4Vb8Nm1Pc6Hd3JfGs5YtR", "9F3A07C5D1E82B64F09A"
+    values = {f"AWS_SECRET_ACCESS_KEY={mixed}": mixed, f"https://host.test/a?sig={mixed}&x=1": mixed, f"export PRIVATE_KEY={digits}": digits,
+              f"SIGNING_KEY={mixed[:22]}==": mixed[:22] + "==", f"{mixed}=1": None}
+    docs = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.random] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [(t.index(v), t.index(v) + len(v))] if v else [] for i, (t, v) in enumerate(values.items())}
+    assert {r.text for r in secrets.mask_secrets(docs).collect()} == {t.replace(v, secrets.MASK) if v else t for t, v in values.items()}
+
+
 def test_places_of_very_many_secrets_in_one_text(spark):
     # Made up for the test.
     text = "".join(f"\u00e9 token={'ab' if i % 7 else 'abcdef'}{i} " for i in range(3_000))
