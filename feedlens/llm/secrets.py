@@ -36,6 +36,11 @@ CLASSES = (
      r"(?<![A-Za-z0-9+/_-])(?=[A-Fa-f]*[0-9])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![A-Za-z0-9+/_=-])", 3.0),
     ("random_base64", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
      r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", 3.7),
+    # Words joined by hyphens or slashes look random too, so letters of one case count only without such signs.
+    ("random_lower", "0123456789abcdefghijklmnopqrstuvwxyz",
+     r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}={0,6}(?![A-Za-z0-9=])", 3.3),
+    ("random_upper", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+     r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}={0,6}(?![A-Za-z0-9=])", 3.2),
 )
 # Strings that look random but are not secret: plain numbers, runs of the alphabet, placeholders, checksums in links.
 ALLOWED = (r"(?i)^[0-9]+$|0123456789|abcdefghij|example|sample|placeholder|dummy|xxxxx|^(?:sha(?:1|256|384|512)|md5)[-_]"
@@ -141,14 +146,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, known, random) for every row: spans as structs of start, kind_order, kind and end.
 
     Positions are code points, the end exclusive; both lists are sorted by
-    start and then by kind.  A random-looking string inside a known span is
-    left out.  Null and empty texts have no spans.  Repeated rows come back as
+    start and then by kind.  A random-looking string inside a known span or a
+    longer random-looking one is left out.  Null and empty texts have no spans.  Repeated rows come back as
     often as they are given; other columns are ignored.
     """
     spans = docs.select("doc_id", F.array_sort(pattern_spans(text_of())).alias("known"),
                         F.array_sort(entropy_spans(text_of())).alias("random"))
-    return spans.withColumn("random", F.filter("random", lambda r: ~F.exists(
+    spans = spans.withColumn("random", F.filter("random", lambda r: ~F.exists(
         "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))))
+    return spans.withColumn("random", F.filter("random", lambda r: ~r["kind"].isin("random_lower", "random_upper") | ~F.exists(
+        "random", lambda k: (k["kind"] == "random_base64") & (k["start"] <= r["start"]) & (r["end"] <= k["end"]))))
 
 
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:

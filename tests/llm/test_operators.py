@@ -84,6 +84,18 @@ def test_secrets_right_after_an_equals_sign(spark):
     assert {r.text for r in secrets.mask_secrets(docs).collect()} == {t.replace(v, secrets.MASK) if v else t for t, v in values.items()}
 
 
+def test_random_keys_with_letters_of_one_case(spark):
+    # All credentials here are made up for the test.
+    lower, upper = "q7x2mz9k4tv8w1hp6rj3", "JB5W6YTQ2MZK7XHR4NVC3GLP"
+    texts = [f"key {lower} end", f"sk_live_{lower}", f"seed: {upper}", "how-to-install-version-3-on-a-new-machine internationalization2"]
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.random] for r in rows} == {
+        0: [("random_lower", 4, 24)], 1: [("random_lower", 8, 28)], 2: [("random_upper", 6, 30)], 3: []}
+    both = f"/T024Be7/{lower}/x"
+    row = secrets.find_secrets(spark.createDataFrame([(1, both)], "doc_id long, text string")).first()
+    assert [(s.kind, s.start, s.end) for s in row.random] == [("random_base64", 0, len(both))]
+
+
 def test_places_of_very_many_secrets_in_one_text(spark):
     # Made up for the test.
     text = "".join(f"\u00e9 token={'ab' if i % 7 else 'abcdef'}{i} " for i in range(3_000))
