@@ -1,15 +1,14 @@
 """Licence notices in texts, recognised by how much a known notice helps to compress them.
 
 Lines that may speak of a licence are compressed with each known notice as a
-raw dictionary.  The notice that saves most is the candidate, and the exact
-differences in wording decide.
+raw dictionary.  Notices are tried from the one that saves most, and the exact
+wording decides.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pandas as pd
 import zstandard
@@ -35,68 +34,86 @@ NOTICES = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 )
-HINTS = ("licen", "permission", "public domain", "redistribution")
-BEST = 3
+HINTS = re.compile("licen|permission|domain|redistribution")
 # Words that may be missing, as long as they name no licence.
 LOOSE = frozenset("this work is the a an of under to released licensed license licence source code form subject terms".split())
-_WORDS = re.compile(r"[\w.+-]*\w")
+_WORDS = re.compile(r"\w(?:[\w.+-]*\w)?")
 _SCHEMA = "array<struct<start:int,end:int,license:string,saved:double,differences:string>>"
 
 
-def _words(text: str) -> list[str]:
-    return _WORDS.findall(text.lower())
+def _joined(words: list[str]) -> str:
+    """The words with a space before and after each."""
+    return f" {' '.join(words)} "
 
 
-def wording_differences(notice: str, line: str) -> list[str]:
-    """Words of the notice that the line lacks (``-word``) or has besides, inside the notice (``+word``)."""
-    a, b = _words(notice), _words(line)
-    steps = [s for s in SequenceMatcher(None, a, b, autojunk=False).get_opcodes()]
-    if steps and steps[0][0] == "insert":
-        steps = steps[1:]
-    if steps and steps[-1][0] == "insert":
-        steps = steps[:-1]
-    return [x for tag, i, j, k, m in steps if tag != "equal" for x in [*("-" + w for w in a[i:j]), *("+" + w for w in b[k:m])]]
+class Notice:
+    """A known notice: its words, and the pattern of those words in a row with or without the loose ones."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, _WORDS.findall(text.lower())
+        self.pattern = re.compile("".join(f"(?: {re.escape(w)})?" if w in LOOSE else f" {re.escape(w)}" for w in self.words) + "(?= )")
+        self.given = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            _joined(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def places(self, stretch: str) -> Iterator[tuple[int, int, list[str]]]:
+        """First word, word after the last, and missing words of every place in ``stretch`` that has this wording."""
+        for m in self.pattern.finditer(stretch):
+            there, missing = m.group().split(), []
+            first, rest = stretch.count(" ", 0, m.start()), iter(there)
+            word = next(rest)
+            for w in self.words:
+                if w == word:
+                    word = next(rest, None)
+                else:
+                    missing.append(w)
+            # "The MIT" alone is a university.
+            if 3 * len(missing) <= 2 * len(self.words) and not {"released", "license"} <= set(missing):
+                yield first, first + len(there), missing
 
 
 class LicenseScanner:
-    """Compressors for all known notices."""
+    """Compressors and patterns for all known notices."""
 
     def __init__(self):
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.given = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            n.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, n in NOTICES]
+        self.notices = [Notice(name, text) for name, text in NOTICES]
+        self.reach = max(len(n.words) for n in self.notices)
 
     def scan(self, text: str | None) -> list[dict]:
         """Notices of a whole text with their lines' positions in code points; null counts as empty."""
         found, at = [], 0
-        if not text or not any(h in text.lower() for h in HINTS):
+        if not text or not HINTS.search(text.lower()):
             return found
         for line in text.split("\n"):
             start, at = at, at + len(line) + 1
-            lower = line.lower()
-            for part in self._around(line, lower):
-                raw = part.encode("utf-8", "surrogatepass")
-                size = len(self.alone.compress(raw))
-                ranked = sorted(((1 - len(c.compress(raw)) / size, -i) for i, c in enumerate(self.given)), reverse=True)
-                for saved, i in ranked[:BEST]:
-                    name, notice = NOTICES[-i]
-                    differences = wording_differences(notice, part)
-                    if all(d[0] == "-" and d[1:] in LOOSE for d in differences) and 3 * len(differences) <= 2 * len(_words(notice)):
-                        found.append({"start": start, "end": at - 1, "license": name, "saved": round(saved, 4),
-                                      "differences": " ".join(differences)})
-                        break
+            words = _WORDS.findall(line.lower())
+            for _, _, notice in self._notices(words):
+                found.append({"start": start, "end": at - 1, **notice})
         return found
 
-    @staticmethod
-    def _around(line: str, lower: str) -> Iterator[str]:
-        """Stretches of a line around its hints; near hints share one."""
+    def _notices(self, words: list[str]) -> Iterator[tuple[int, int, dict]]:
+        """First word, word after the last, and description of every notice, from left to right; none overlap."""
+        for a, b in self._around(words):
+            stretch = _joined(words[a:b])
+            raw, found = stretch.encode("utf-8", "surrogatepass"), []
+            size = len(self.alone.compress(raw))
+            ranked = sorted(((1 - len(n.given.compress(raw)) / size, -i) for i, n in enumerate(self.notices)), reverse=True)
+            for saved, i in ranked:
+                for first, end, missing in self.notices[-i].places(stretch):
+                    if all(end <= f or e <= first for f, e, _ in found):
+                        found.append((first, end, {"license": self.notices[-i].name, "saved": round(saved, 4),
+                                                   "differences": " ".join("-" + w for w in missing)}))
+            yield from ((a + first, a + end, notice) for first, end, notice in sorted(found, key=lambda x: x[0]))
+
+    def _around(self, words: list[str]) -> list[list[int]]:
+        """Stretches of words around the hints, wide enough for any notice; near hints share one."""
         spans: list[list[int]] = []
-        for at in sorted(m.start() for h in HINTS for m in re.finditer(h, lower)):
-            if spans and at - 120 <= spans[-1][1]:
-                spans[-1][1] = at + 120
+        for i in (i for i, w in enumerate(words) if HINTS.search(w)):
+            if spans and i - self.reach <= spans[-1][1]:
+                spans[-1][1] = i + self.reach
             else:
-                spans.append([max(0, at - 120), at + 120])
-        yield from (line[a:b] for a, b in spans)
+                spans.append([max(0, i - self.reach), i + self.reach])
+        return spans
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

@@ -142,6 +142,15 @@ def test_licences_are_told_apart_by_wording():
     assert scan("My driving license expired.") == [] == scan(None)
 
 
+def test_every_licence_of_a_line_is_found():
+    scan = licenses.LicenseScanner().scan
+    line = "Licensed under the Apache License, Version 2.0. Released under the MIT License."
+    assert [(x["license"], x["start"], x["end"]) for x in scan("a\n" + line)] == [("Apache-2.0", 2, 2 + len(line)), ("MIT", 2, 2 + len(line))]
+    assert [x["license"] for x in scan("GNU General Public License, version 3 or GNU General Public License, version 2, or CC BY 4.0")] == [
+        "GPL-3.0", "GPL-2.0", "CC-BY-4.0"]
+    assert scan("I showed my driving license at the MIT.") == []
+
+
 def test_operators_define_results_for_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, label int")
     vectors = quality.with_statistics(odd)
