@@ -1,8 +1,9 @@
 """Licence notices in texts, recognised by how much a known notice helps to compress them.
 
-Lines that may speak of a licence are compressed with each known notice as a
-raw dictionary.  Notices are tried from the one that saves most, and the exact
-wording decides.
+Stretches of words that may speak of a licence are compressed with each known
+notice as a raw dictionary.  Notices are tried from the one that saves most,
+and the exact wording decides.  Line ends, punctuation and comment marks don't
+count, so a notice may be wrapped in any way.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((name, wording.format(kind, version)) for name, kind, version in (
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+      for wording in (
+        "This work is licensed under the GNU {0} Public License, version {1}.",
+        "under the terms of the GNU {0} Public License as published by the Free Software Foundation, either version {1} of the License",
+        "under the terms of version {1} of the GNU {0} Public License as published by the Free Software Foundation")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -36,7 +40,9 @@ NOTICES = (
 )
 HINTS = re.compile("licen|permission|domain|redistribution")
 # Words that may be missing, as long as they name no licence.
-LOOSE = frozenset("this work is the a an of under to released licensed license licence source code form subject terms".split())
+LOOSE = frozenset("this work is the a an of under to released licensed license licence source code form subject terms either".split())
+# Comment marks that look like words.
+MARKS = frozenset(("c", "dnl", "rem", "br"))
 _WORDS = re.compile(r"\w(?:[\w.+-]*\w)?")
 _SCHEMA = "array<struct<start:int,end:int,license:string,saved:double,differences:string>>"
 
@@ -57,9 +63,11 @@ class Notice:
 
     def places(self, stretch: str) -> Iterator[tuple[int, int, list[str]]]:
         """First word, word after the last, and missing words of every place in ``stretch`` that has this wording."""
+        first, at = 0, 0
         for m in self.pattern.finditer(stretch):
+            first, at = first + stretch.count(" ", at, m.start()), m.start()
             there, missing = m.group().split(), []
-            first, rest = stretch.count(" ", 0, m.start()), iter(there)
+            rest = iter(there)
             word = next(rest)
             for w in self.words:
                 if w == word:
@@ -81,26 +89,24 @@ class LicenseScanner:
 
     def scan(self, text: str | None) -> list[dict]:
         """Notices of a whole text with their lines' positions in code points; null counts as empty."""
-        found, at = [], 0
         if not text or not HINTS.search(text.lower()):
-            return found
-        for line in text.split("\n"):
-            start, at = at, at + len(line) + 1
-            words = _WORDS.findall(line.lower())
-            for _, _, notice in self._notices(words):
-                found.append({"start": start, "end": at - 1, **notice})
-        return found
+            return []
+        words = [m for m in _WORDS.finditer(text) if m.group().lower() not in MARKS]
+        closed = text + "\n"
+        return [{"start": text.rfind("\n", 0, words[first].start()) + 1, "end": closed.index("\n", words[end - 1].end()), **notice}
+                for first, end, notice in self._notices([m.group().lower() for m in words])]
 
     def _notices(self, words: list[str]) -> Iterator[tuple[int, int, dict]]:
         """First word, word after the last, and description of every notice, from left to right; none overlap."""
         for a, b in self._around(words):
             stretch = _joined(words[a:b])
-            raw, found = stretch.encode("utf-8", "surrogatepass"), []
+            raw, found, taken = stretch.encode("utf-8", "surrogatepass"), [], bytearray(len(words[a:b]))
             size = len(self.alone.compress(raw))
             ranked = sorted(((1 - len(n.given.compress(raw)) / size, -i) for i, n in enumerate(self.notices)), reverse=True)
             for saved, i in ranked:
                 for first, end, missing in self.notices[-i].places(stretch):
-                    if all(end <= f or e <= first for f, e, _ in found):
+                    if not any(taken[first:end]):
+                        taken[first:end] = b"\1" * (end - first)
                         found.append((first, end, {"license": self.notices[-i].name, "saved": round(saved, 4),
                                                    "differences": " ".join("-" + w for w in missing)}))
             yield from ((a + first, a + end, notice) for first, end, notice in sorted(found, key=lambda x: x[0]))
@@ -119,9 +125,9 @@ class LicenseScanner:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, license, saved, differences): one row for each notice found.
 
-    ``start`` and ``end`` are the notice's line in code points.  Texts that are
-    null or name no licence give no row.  Repeated rows give repeated results;
-    other columns are ignored.
+    ``start`` and ``end`` are the notice's line or lines in code points.  Texts
+    that are null or name no licence give no row.  Repeated rows give repeated
+    results; other columns are ignored.
     """
     @F.pandas_udf(_SCHEMA)
     def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -151,6 +151,26 @@ def test_every_licence_of_a_line_is_found():
     assert scan("I showed my driving license at the MIT.") == []
 
 
+@pytest.mark.parametrize(("name", "lines"), [
+    ("MIT", ["Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and associated documentation"]),
+    ("BSD", ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that"]),
+    ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public", "License, v. 2.0. If a copy of the MPL was not"]),
+    ("Apache-2.0", ['Licensed under the Apache License, Version 2.0 (the "License");', "you may not use this file except in compliance"]),
+    ("GPL-3.0", ["it under the terms of the GNU General Public License as published by", "the Free Software Foundation, either version 3 of the License, or"]),
+    ("GPL-2.0", ["it under the terms of the GNU General Public License", "as published by the Free Software Foundation; either version 2", "of the License, or"]),
+    ("GPL-2.0", ["under the terms of version 2 of the GNU General Public License as", "published by the Free Software Foundation."]),
+    ("LGPL-2.1", ["modify it under the terms of the GNU Lesser General Public", "License as published by the Free Software Foundation; either", "version 2.1 of the License, or"]),
+])
+def test_wrapped_headers_in_source_files_are_found(name, lines):
+    scan = licenses.LicenseScanner().scan
+    for mark in ("", " * ", "# ", "//", "--", "dnl ", "C     ", " " * 60):
+        before, header = "x = 1\n", "\n".join(mark + line for line in lines)
+        found = scan(before + header + "\nend")
+        assert [x["license"] for x in found] == [name]
+        assert found[0]["start"] == len(before) and lines[0] in (before + header)[found[0]["start"]:found[0]["end"]]
+        assert found[0]["end"] == len(before + (header if name != "Apache-2.0" else mark + lines[0]))
+
+
 def test_operators_define_results_for_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, label int")
     vectors = quality.with_statistics(odd)
