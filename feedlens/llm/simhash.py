@@ -26,7 +26,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 BLOCKS = 7
-# Members of one bucket compared in one task; larger buckets are dealt out in pairs of chunks.
+# Buckets of more than twice as many members are dealt out in pairs of chunks of about this size.
 BUCKET_CHUNK = 20_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -92,12 +92,9 @@ def _forest(keys: np.ndarray, prints: np.ndarray, sides: np.ndarray, max_bits: i
     return prints[at[:, 0]], prints[at[:, 1]]
 
 
-def _runs(frames: Iterator[pd.DataFrame], chunk: int) -> Iterator[tuple[pd.DataFrame, int | None]]:
-    """Regroups batches sorted by key so that no run of equal keys is torn, and pairs each piece with None.
-
-    A run of more than twice ``chunk`` rows comes in pieces of its own instead, paired with their number in the run.
-    """
-    rest, given = None, 0
+def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Regroups batches sorted by key so that no run of equal keys is torn."""
+    rest = None
     for frame in chain(frames, [None]):
         if frame is not None:
             rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
@@ -106,17 +103,27 @@ def _runs(frames: Iterator[pd.DataFrame], chunk: int) -> Iterator[tuple[pd.DataF
         keys = rest["key"].to_numpy()
         whole = len(keys) if frame is None else int(np.searchsorted(keys, keys[-1]))
         if whole:
-            start = 0
-            if given:
-                start = int(np.searchsorted(keys, keys[0], side="right"))
-                yield rest.iloc[:start], given
-                given = 0
-            if start < whole:
-                yield rest.iloc[start:whole], None
+            yield rest.iloc[:whole]
             rest = rest.iloc[whole:]
-        while len(rest) > 2 * chunk:
-            yield rest.iloc[:chunk], given
-            rest, given = rest.iloc[chunk:], given + 1
+
+
+def dealt_out(keyed: DataFrame, chunk: int) -> DataFrame:
+    """(key, fingerprint, side): ``keyed`` with each large bucket split into buckets for all pairs of its chunks.
+
+    A hash of the fingerprint gives the chunk, before any members of the bucket
+    come together.  Sides 1 and 2 are the two chunks of a pair; side 0 is a
+    whole bucket, or a chunk that meets itself.
+    """
+    # At most one row for every 2 * chunk members, so that it can be sent to all tasks.
+    large = keyed.groupBy("key").count().filter(F.col("count") > 2 * chunk).select(
+        "key", F.ceil(F.col("count") / chunk).cast("int").alias("chunks"))
+    own, other, chunks = F.col("own"), F.col("other"), F.coalesce("chunks", F.lit(1))
+    return (keyed.join(F.broadcast(large), "key", "left")
+            .select("key", "fingerprint", "chunks", F.pmod(F.xxhash64("fingerprint"), chunks).cast("int").alias("own"),
+                    F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
+            .select(F.when(F.col("chunks").isNull(), F.col("key")).otherwise(
+                        F.xxhash64("key", F.least(own, other), F.greatest(own, other))).alias("key"), "fingerprint",
+                    F.when(own == other, 0).when(own < other, 1).otherwise(2).cast("tinyint").alias("side")))
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS, chunk: int = BUCKET_CHUNK) -> DataFrame:
@@ -135,32 +142,13 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, chunk: int = BUCKET_
     keyed = prints.select(fp, F.explode(F.array(*[
         F.xxhash64(F.lit(i), fp.bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])).alias("key"))
 
-    def within(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, number in _runs(frames, chunk):
-            keys, values = part["key"].to_numpy(), part["fingerprint"].to_numpy()
-            u, v = _forest(keys, values, np.zeros(len(part), np.int8), max_bits)
-            yield pd.DataFrame({"u": u, "v": v, "key": None, "chunk": 0})
-            if number is not None:
-                yield pd.DataFrame({"u": values, "v": values, "key": keys, "chunk": number})
-
-    def across(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, _ in _runs(frames, 4 * chunk):
+    def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _runs(frames):
             u, v = _forest(part["key"].to_numpy(), part["fingerprint"].to_numpy(), part["side"].to_numpy(), max_bits)
             yield pd.DataFrame({"u": u, "v": v})
 
-    found = stored(with_workers(keyed).repartition("key").sortWithinPartitions("key").mapInPandas(
-        within, "u long, v long, key long, chunk int"))
-    # Each chunk of a large bucket was compared within itself; here it meets every other chunk.
-    members = found.filter("key is not null")
-    last = members.groupBy("key").agg(F.max("chunk").alias("last"))
-    other, own = F.col("other"), F.col("chunk")
-    meet = (members.join(last, "key")
-            .select("key", "chunk", F.col("u").alias("fingerprint"), F.explode(F.sequence(F.lit(0), "last")).alias("other"))
-            .filter(own != other)
-            .select(F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("key"), "fingerprint",
-                    F.when(own < other, 1).otherwise(2).cast("tinyint").alias("side")))
-    return found.filter("key is null").select("u", "v").unionByName(
-        meet.repartition("key").sortWithinPartitions("key").mapInPandas(across, "u long, v long"))
+    return with_workers(dealt_out(keyed, chunk)).repartition("key").sortWithinPartitions("key").mapInPandas(
+        linked, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from feedlens.llm import simhash
 
@@ -65,6 +66,16 @@ def test_large_buckets_are_compared_in_chunks_without_losing_links(spark):
         assert {k: comps.get(k, k) for k in want} == want
 
 
+def test_no_task_gets_a_whole_large_bucket(spark):
+    keyed = spark.range(2_000).select(F.when(F.col("id") < 1_990, 7).otherwise(F.col("id")).alias("key"), F.col("id").alias("fingerprint"))
+    buckets = {}
+    for r in simhash.dealt_out(keyed, 200).collect():
+        buckets.setdefault(r.key, []).append((r.fingerprint, r.side))
+    assert max(map(len, buckets.values())) < 600
+    met = {(a, b) for rows in buckets.values() for a, i in rows for b, j in rows if a < b and (i == 0 or i != j)}
+    assert len(met) == 1_990 * 1_989 // 2
+
+
 def test_one_document_of_each_group_stays(spark, docs_schema):
     rows = [(3, "same text here again and again", "en", "a", 1), (1, "same text here again and again", "en", "a", 1),
             (1, "same text here again and again", "en", "a", 1), (None, "no id", None, None, None), (7, None, None, None, None),
