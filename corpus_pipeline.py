@@ -19,10 +19,13 @@ from feedlens.session import new_run_dir
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier, fitted to all labelled ones, scores below its threshold.
 
-    Null and empty texts are scored like others.  Without labels nothing is dropped.
+    Null and empty texts are scored like others.  Without at least two labelled
+    documents of either class there is nothing to judge by, and nothing is dropped.
     """
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality(stored(quality.with_statistics(docs)).join(labels, "doc_id"))
+    if not model.fitted:
+        return docs
     score = unused_name(docs, "quality_score")
     return (with_workers(docs).withColumn(score, model.column(quality.statistics("text")))
             .filter(F.col(score) >= PREDICTED_FROM).drop(score))
