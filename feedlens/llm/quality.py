@@ -63,9 +63,14 @@ class QualityModel:
     whiten: np.ndarray
     constants: np.ndarray
 
+    @property
+    def fitted(self) -> bool:
+        """Whether both classes had enough rows to compare; if not, scores say nothing about a single document."""
+        return bool(len(self.means))
+
     def score(self, vectors: np.ndarray) -> np.ndarray:
         """Probability of the good class for each row."""
-        if not len(self.means):
+        if not self.fitted:
             return np.full(len(vectors), float(self.constants[0]))
         far = [((vectors - m) @ w.T) ** 2 for m, w in zip(self.means, self.whiten, strict=True)]
         bad, good = (c - f.sum(1) / 2 for c, f in zip(self.constants, far, strict=True))
