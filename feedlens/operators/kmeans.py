@@ -8,15 +8,20 @@ partition, which a ``groupBy`` combines.  The driver only keeps the centres and
 the combined results (models x k x width numbers, bounded by the parameters,
 never by the number of points) and broadcasts the centres.
 
-Seeding is greedy k-means++: at each step a few candidates are drawn with
-probability proportional to the squared distance to the nearest chosen
-centre, and the one that lowers the total cost most is kept.  Draws use an
-exponential race keyed by a hash of (seed, model, step, trial, point id), so
-they do not depend on partitioning.  Lloyd iterations then run until the
-assignment stops changing, which makes the result a fixed point: every point
-sits in the cluster of its nearest centre and every centre is the mean of its
-members.  An empty cluster is re-seeded with the point farthest from its
-centre.  Clusters are finally numbered by their smallest member id.
+Seeding oversamples: a fixed number of passes, however large k is, draws
+distinct points with probability proportional to their squared distance from
+those drawn before, and a last one counts the points nearest to each.  All
+restarts of every k run on these weighted candidates, one model to a task, by
+greedy k-means++ and Lloyd's iterations.  Only the best restarts of each k go
+on to passes over all points, until the assignment stops changing.  That makes
+the result a fixed point: every point sits in the cluster of its nearest
+centre and every centre is the mean of its members.  An empty cluster is
+re-seeded with the point farthest from its centre.  Clusters are finally
+numbered by their smallest member id.
+
+Draws use an exponential race keyed by a hash of (seed, pass, point id), so
+they do not depend on partitioning.  A table with no more different points
+than candidates is seeded exactly.
 """
 
 from __future__ import annotations
@@ -35,6 +40,12 @@ from feedlens.session import ship_code
 
 # Lloyd passes after which a fit is given up with an error; a fixed point comes far earlier.
 MAX_PASSES = 10_000
+# Seeding passes, and the different points that each adds to the candidates.
+SEEDING_PASSES = 3
+DRAWN_PER_PASS = 1000
+# Restarts of each k that go on to passes over all points.
+FINALISTS = 2
+LOCAL_STEPS = 300
 
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -104,7 +115,7 @@ def _batch_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 class _Model:
     k: int
     restart: int
-    centers: np.ndarray  # chosen so far (seeding) or current (Lloyd)
+    centers: np.ndarray
     prev: np.ndarray | None = None
     converged: bool = False
     iterations: int = 0
@@ -131,11 +142,31 @@ def prepare_points(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
                     F.transform(vec_col, lambda v: v.cast("double")).alias("vec")))
 
 
-def _keep_min(best: dict, slot: tuple, key: float, pid: int, vec: np.ndarray) -> None:
-    """Keep the draw with the smallest (key, id) in ``best[slot]``, as ``min(struct(key, id, vec))`` would."""
-    old = best.get(slot)
-    if old is None or (key, pid) < (old[0], old[1]):
-        best[slot] = (key, pid, vec.tolist())
+def weighted_fit(x: np.ndarray, weights: np.ndarray, k: int, seed: Sequence[int]) -> tuple[float, np.ndarray]:
+    """Cost and centres of one k-means restart over different points ``x`` that count ``weights`` times each."""
+    rng = np.random.default_rng(seed)
+    centers = x[rng.choice(len(x), 1, p=weights / weights.sum())]
+    near = sq_dist(x, centers)[:, 0]
+    while len(centers) < k:
+        share = weights * near
+        drawn = rng.choice(len(x), 2 + int(math.log(k)), p=share / share.sum())
+        after = np.minimum(near[:, None], sq_dist(x, x[drawn]))
+        best = int((weights @ after).argmin())
+        centers, near = np.vstack([centers, x[drawn[best]]]), after[:, best]
+    before = None
+    for _ in range(LOCAL_STEPS):
+        dist = sq_dist(x, centers)
+        own = dist.argmin(axis=1)
+        near = dist[np.arange(len(x)), own]
+        if before is not None and np.array_equal(own, before):
+            break
+        before = own
+        count = np.bincount(own, weights, k)
+        filled = count > 0
+        centers[filled] = cluster_sums(x * weights[:, None], own, k)[filled] / count[filled][:, None]
+        for empty, far in zip(np.flatnonzero(~filled), np.argsort(-near, kind="stable"), strict=False):
+            centers[empty] = x[far]
+    return float(weights @ near), centers
 
 
 class _Runner:
@@ -154,126 +185,69 @@ class _Runner:
 
     # -- seeding -----------------------------------------------------------------
 
-    def sample(self, models: dict[int, _Model], step: int, trials: int) -> dict[tuple[int, int], np.ndarray]:
-        """Draw ``trials`` candidates per model with probability proportional to D^2."""
-        state = {m: md.centers for m, md in models.items()}
-        seeds = {m: (self.seed, md.restart, md.k) for m, md in models.items()}
-        bc = self.spark.sparkContext.broadcast((state, seeds))
-
-        def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # The partition's best draw per (model, trial) is kept over its batches and emitted once.
-            st, sd = bc.value
-            best: dict[tuple[int, int], tuple] = {}
+    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        """Different points spread over the data, and the number of points nearest to each."""
+        chosen = np.zeros((0, self.width))
+        for turn in range(SEEDING_PASSES):
+            bc, salt = self.spark.sparkContext.broadcast(chosen), _salt(self.seed, turn)
+
+            def drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                # The partition's best draws are kept over its batches and emitted once.
+                best = pd.DataFrame({"key": np.zeros(0), "vec": []})
+                for pdf in batches:
+                    if pdf.empty:
+                        continue
+                    ids, x = _batch_arrays(pdf)
+                    far = sq_dist(x, bc.value).min(axis=1) if len(bc.value) else np.ones(len(ids))
+                    with np.errstate(divide="ignore"):
+                        key = -np.log(uniform(ids, salt)) / far
+                    # Of equal points the first key counts, so many copies are as likely to be drawn as their number says.
+                    order = np.flatnonzero(np.isfinite(key))
+                    order = order[np.argsort(key[order], kind="stable")]
+                    _, first = np.unique(x[order], axis=0, return_index=True)
+                    order = order[np.sort(first)[:DRAWN_PER_PASS]]
+                    best = pd.concat([best, pd.DataFrame({"key": key[order], "vec": x[order].tolist()})]).sort_values("key")
+                    best = best[~best["vec"].map(tuple).duplicated()].head(DRAWN_PER_PASS)
+                if len(best):
+                    yield best
+
+            keys = self.points.mapInPandas(drawn, "key double, vec array<double>").groupBy("vec").agg(F.min("key").alias("key"))
+            new = keys.orderBy("key", "vec").limit(DRAWN_PER_PASS).toPandas()["vec"]
+            bc.unpersist()
+            if not len(new):
+                break
+            chosen = np.vstack([chosen, np.stack(new.to_numpy())])
+        bc = self.spark.sparkContext.broadcast(chosen)
+
+        def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            n = np.zeros(len(bc.value), np.int64)
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                ids, x = _batch_arrays(pdf)
-                for m, c in st.items():
-                    w = sq_dist(x, c).min(axis=1) if len(c) else np.ones(len(ids))
-                    for t in range(trials):
-                        u = uniform(ids, _salt(*sd[m], step, t))
-                        with np.errstate(divide="ignore"):
-                            key = -np.log(u) / w
-                        i = int(np.argmin(key))
-                        if np.isfinite(key[i]):
-                            _keep_min(best, (m, t), float(key[i]), int(ids[i]), x[i])
-            if best:
-                yield pd.DataFrame([(m, t, k, i, v) for (m, t), (k, i, v) in best.items()],
-                                   columns=["model", "trial", "key", "id", "vec"])
-
-        schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("trial", T.IntegerType()),
-                               T.StructField("key", T.DoubleType()), T.StructField("id", T.LongType()),
-                               T.StructField("vec", T.ArrayType(T.DoubleType()))])
-        got = self._run(fn, schema, ["model", "trial"], [F.min(F.struct("key", "id", "vec")).alias("b")],
-                        ["b.key", "b.id", "b.vec"])
+                if len(pdf):
+                    n += np.bincount(sq_dist(_batch_arrays(pdf)[1], bc.value).argmin(axis=1), minlength=len(n))
+            yield pd.DataFrame({"candidate": np.flatnonzero(n), "n": n[n > 0]})
+
+        got = self._run(counted, "candidate int, n long", ["candidate"], [F.sum("n").alias("n")], ["n"]).sort_values("candidate")
         bc.unpersist()
-        return {(int(m), int(t)): np.asarray(v, dtype=np.float64)
-                for m, t, v in zip(got["model"], got["trial"], got["vec"])}
-
-    def potentials_and_next(self, models: dict[int, _Model], cands: dict[tuple[int, int], np.ndarray],
-                            step: int, trials: int) -> tuple[dict, dict]:
-        """For every candidate: the model's total cost if it were added, and the next step's draws
-        assuming it is added.  Evaluating one step and drawing the next in the same pass halves
-        the passes of greedy seeding."""
-        state = {m: md.centers for m, md in models.items()}
-        seeds = {m: (self.seed, md.restart, md.k) for m, md in models.items()}
-        by_model: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for (m, t), v in cands.items():
-            by_model.setdefault(m, []).append((t, v))
-        bc = self.spark.sparkContext.broadcast((state, by_model, seeds))
+        return chosen[got["candidate"].to_numpy()], got["n"].to_numpy(np.float64)
 
-        def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # Potentials are summed and the best next draws kept over the partition's batches.
-            st, bm, sd = bc.value
-            pots: dict[tuple[int, int], float] = {}
-            best: dict[tuple[int, int, int], tuple] = {}
+    def seeded_models(self, ks: Sequence[int], n_init: int, x: np.ndarray, weights: np.ndarray) -> dict[int, _Model]:
+        """The best restarts of each k over the weighted candidates."""
+        runs = [(k, restart) for k in ks for restart in range(n_init)]
+        bc, seed = self.spark.sparkContext.broadcast((x, weights)), self.seed
+
+        def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                ids, x = _batch_arrays(pdf)
-                for m, lst in bm.items():
-                    c = st[m]
-                    cur = sq_dist(x, c).min(axis=1) if len(c) else np.full(len(x), np.inf)
-                    cv = np.stack([v for _, v in lst])
-                    after = np.minimum(cur[:, None], sq_dist(x, cv))
-                    us = [uniform(ids, _salt(*sd[m], step, t2)) for t2 in range(trials)]
-                    for j, (t, _) in enumerate(lst):
-                        w = after[:, j]
-                        pots[(m, t)] = pots.get((m, t), 0.0) + float(w.sum())
-                        for t2, u in enumerate(us):
-                            with np.errstate(divide="ignore"):
-                                key = -np.log(u) / w
-                            i = int(np.argmin(key))
-                            if np.isfinite(key[i]):
-                                _keep_min(best, (m, t, t2), float(key[i]), int(ids[i]), x[i])
-            rows = [(m, t, -1, p, None, None, None) for (m, t), p in pots.items()]
-            rows += [(m, t, t2, None, k, i, v) for (m, t, t2), (k, i, v) in best.items()]
-            if rows:
-                yield pd.DataFrame(rows, columns=["model", "trial", "next", "pot", "key", "id", "vec"])
-
-        schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("trial", T.IntegerType()),
-                               T.StructField("next", T.IntegerType()), T.StructField("pot", T.DoubleType()),
-                               T.StructField("key", T.DoubleType()), T.StructField("id", T.LongType()),
-                               T.StructField("vec", T.ArrayType(T.DoubleType()))])
-        keys = ["model", "trial", "next"]
-        got = self._run(fn, schema, keys,
-                        [F.sum("pot").alias("pot"), F.min(F.struct("key", "id", "vec")).alias("b")],
-                        ["pot", "b.key", "b.id", "b.vec"])
+                for run in pdf["id"]:
+                    k, restart = runs[run]
+                    cost, centers = weighted_fit(*bc.value, k, (seed & 0xFFFFFFFF, k, restart))
+                    yield pd.DataFrame({"k": [k], "cost": cost, "restart": restart, "centers": [centers.ravel().tolist()]})
+
+        got = (self.spark.range(0, len(runs), 1, min(len(runs), 4 * self.spark.sparkContext.defaultParallelism))
+               .mapInPandas(fitted, "k int, cost double, restart int, centers array<double>").toPandas())
         bc.unpersist()
-        own = got[got["next"] < 0].groupby(["model", "trial"])["pot"].sum()
-        pots = {(int(m), int(t)): float(v) for (m, t), v in own.items()}
-        draws = got[(got["next"] >= 0) & got["key"].notna()]
-        nxt = {(int(m), int(t), int(t2)): np.asarray(v, dtype=np.float64)
-               for m, t, t2, v in zip(draws["model"], draws["trial"], draws["next"], draws["vec"])}
-        return pots, nxt
-
-    def seed_models(self, models: dict[int, _Model]) -> None:
-        trials = {m: 2 + int(math.log(md.k)) for m, md in models.items()}
-        first = self.sample(models, 0, 1)
-        for m, md in models.items():
-            md.centers = first[(m, 0)][None, :]
-        active = {m: md for m, md in models.items() if len(md.centers) < md.k}
-        if not active:
-            return
-        drawn = self.sample(active, 1, max(trials[m] for m in active))
-        cands = {mt: v for mt, v in drawn.items() if mt[1] < trials[mt[0]]}
-        step = 1
-        while active:
-            step += 1
-            pots, nxt = self.potentials_and_next(active, cands, step, max(trials[m] for m in active))
-            new_cands = {}
-            for m, md in active.items():
-                options = [(pots[(mm, t)], t) for (mm, t) in cands if mm == m and (mm, t) in pots]
-                if not options:  # every point already coincides with a centre
-                    md.centers = np.vstack([md.centers, md.centers[-1:]])
-                    continue
-                _, t = min(options)
-                md.centers = np.vstack([md.centers, cands[(m, t)]])
-                for t2 in range(trials[m]):
-                    if (m, t, t2) in nxt:
-                        new_cands[(m, t2)] = nxt[(m, t, t2)]
-            active = {m: md for m, md in active.items() if len(md.centers) < md.k}
-            cands = {mt: v for mt, v in new_cands.items() if mt[0] in active}
+        best = got.sort_values(["k", "cost", "restart"]).groupby("k").head(FINALISTS)
+        return {i: _Model(k=int(k), restart=int(r), centers=np.array(c).reshape(int(k), self.width))
+                for i, (k, r, c) in enumerate(zip(best["k"], best["restart"], best["centers"], strict=True))}
 
     # -- Lloyd -------------------------------------------------------------------
 
@@ -421,31 +395,28 @@ def fit_many(points: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int =
     """Fit k-means for every k in ``ks`` with ``n_init`` restarts each; keep the cheapest per k.
 
     ``points`` has columns ``id`` (long) and ``vec`` (array<double>), e.g. from
-    :func:`prepare_points`; it is persisted for the duration of the fit.
+    :func:`prepare_points`; it is persisted for the duration of the fit.  No
+    points give fits without centres.
     """
     points = points.persist()
     spread = points
     try:
         stats = points.agg(F.count(F.lit(1)).alias("n"), F.min(F.size("vec")).alias("lo"),
                            F.max(F.size("vec")).alias("hi")).first()
-        if stats["n"] == 0:
-            raise ValueError("no points to cluster")
-        different = points.select("vec").distinct().limit(max(ks)).count()
-        if different < min(max(ks), stats["n"]):
-            raise ValueError(f"{different} different points can't form {max(ks)} clusters")
-        if stats["lo"] != stats["hi"]:
-            raise ValueError(f"points have widths {stats['lo']} to {stats['hi']}")
         n, width = stats["n"], stats["lo"]
+        if n == 0:
+            return {k: KMeansFit(k=k, centers=np.zeros((0, 0)), cost=0.0, iterations=0, converged=True, restart=0) for k in ks}
+        if width != stats["hi"]:
+            raise ValueError(f"points have widths {width} to {stats['hi']}")
         for k in ks:
             if not 1 <= k <= n:
                 raise ValueError(f"k={k} needs between 1 and {n} points")
         spread = spread_points(points)
         runner = _Runner(spread, width, seed)
-        models = {i: _Model(k=k, restart=r, centers=np.zeros((0, width)))
-                  for i, (k, r) in enumerate((k, r) for k in ks for r in range(n_init))}
-        runner.seed_models(models)
-        for md in models.values():
-            md.prev = None
+        x, weights = runner.candidates()
+        if len(x) < max(ks):
+            raise ValueError(f"{len(x)} different points can't form {max(ks)} clusters")
+        models = runner.seeded_models(ks, n_init, x, weights)
         runner.iterate(models, max_iter)
         fits: dict[int, KMeansFit] = {}
         for k in ks:
@@ -483,11 +454,14 @@ def assign(points: DataFrame, fits: Sequence[KMeansFit]) -> DataFrame:
             ids, x = _batch_arrays(pdf)
             parts = []
             for k, c in bc.value:
+                if not len(c):
+                    continue
                 dist = sq_dist(x, c)
                 a = dist.argmin(axis=1)
                 parts.append(pd.DataFrame({"id": ids, "k": k, "cluster": a.astype(np.int32),
                                            "dist2": dist[np.arange(len(a)), a]}))
-            yield pd.concat(parts, ignore_index=True)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
 
     schema = "id long, k int, cluster int, dist2 double"
     return points.mapInPandas(fn, schema)

@@ -19,7 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.kmeans import sq_dist
@@ -38,7 +38,7 @@ def labelled_points(df: DataFrame, id_col: str, vec_col: str, label_col: str) ->
 
 def _distance_sums(points: DataFrame, anchors: DataFrame, n_points: int, n_anchors: int, block_size: int) -> DataFrame:
     """Distance sums and counts per (labelling, anchor, cluster)."""
-    def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int, *cols: str) -> DataFrame:
+    def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int, *cols: str | Column) -> DataFrame:
         # Every row goes to its own block, once for each block of the other side.
         return df.select(F.pmod(F.xxhash64("id"), F.lit(math.ceil(n_own / block_size))).alias(own),
                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(n_other / block_size) - 1).cast("long"))).alias(other),
@@ -50,7 +50,7 @@ def _distance_sums(points: DataFrame, anchors: DataFrame, n_points: int, n_ancho
             parts = []
             ids = a["id"].to_numpy(dtype=np.int64)
             labs = np.stack(p["labels"].to_numpy()).astype(np.int64)
-            dist = np.sqrt(sq_dist(np.stack(a["vec"].to_numpy()), np.stack(p["vec"].to_numpy())))
+            dist = np.sqrt(sq_dist(np.stack(a["anchor_vec"].to_numpy()), np.stack(p["vec"].to_numpy())))
             for li in range(labs.shape[1]):
                 # Distance sums from every anchor to every cluster of this labelling: one matrix product.
                 uniq, inv = np.unique(labs[:, li], return_inverse=True)
@@ -62,7 +62,7 @@ def _distance_sums(points: DataFrame, anchors: DataFrame, n_points: int, n_ancho
         return pd.concat(parts, ignore_index=True)
 
     pair = ("anchor_block", "point_block")
-    left = dealt(anchors, pair[0], n_anchors, pair[1], n_points, "id", "vec")
+    left = dealt(anchors, pair[0], n_anchors, pair[1], n_points, "id", F.col("vec").alias("anchor_vec"))
     right = dealt(points, pair[1], n_points, pair[0], n_anchors, "vec", "labels")
     out = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInPandas(
         summed, "labelling int, anchor long, cluster int, dsum double, n long")

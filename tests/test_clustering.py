@@ -54,6 +54,15 @@ def test_sweep_scores_and_best(spark):
     assert set(fits) == {2, 3, 4, 5}
 
 
+def test_layout_equals_numpy(spark):
+    x = np.random.default_rng(4).normal(size=(40, 3)) * [3, 1, 0.2]
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "user_id long, embedding array<double>")
+    got = clustering.layout_pca(points).orderBy("user_id").toPandas()
+    axes = np.linalg.svd(x - x.mean(0), full_matrices=False)[2][:2]
+    axes *= np.sign(axes[[0, 1], np.abs(axes).argmax(1)])[:, None]
+    assert np.allclose(got[["x", "y"]], (x - x.mean(0)) @ axes.T)
+
+
 def test_layout_is_centred(spark, sf001):
     lay = jobs.layout_pca(spark, sf001).toPandas()
     assert abs(lay.x.mean()) < 1e-9 and abs(lay.y.mean()) < 1e-9
@@ -186,3 +195,28 @@ def test_everyone_joins_the_nearest_fitted_cluster(spark):
     for user, row in placed.iterrows():
         away = [np.linalg.norm(vecs[user] - c) for c in centres]
         assert row.cluster == np.argmin(away) and row.distance == pytest.approx(min(away))
+
+
+def test_vectors_that_are_not_stored_can_be_swept_and_clustered(spark, sf0001):
+    scores = jobs.sweep_k(spark, sf0001).toPandas()
+    assert len(scores) and scores.is_best.sum() == 1 and scores.silhouette_score.notna().all()
+    users = jobs.cluster_users(spark, sf0001).toPandas()
+    assert users.cluster.nunique() == scores.k[scores.is_best].iloc[0] and users.user_id.is_unique
+
+
+def test_no_points_give_no_clusters(spark):
+    nobody = spark.createDataFrame([], "user_id long, embedding array<double>")
+    assignments, centers, _ = clustering.kmeans(nobody, 0)
+    assert assignments.count() == centers.count() == 0
+    someone = spark.createDataFrame([(1, [0.5, 1.0])], "user_id long, embedding array<double>")
+    assert clustering.place_all(someone, nobody, 0).count() == 0
+
+
+def test_candidates_are_different_points_that_stand_for_all(spark):
+    # Half of 6,000 points are equal; the others are all different.
+    rng = np.random.default_rng(2)
+    x = np.vstack([np.zeros((3000, 2)), rng.normal(size=(3000, 2))])
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>")
+    drawn, weights = km._Runner(points.persist(), 2, 7).candidates()
+    assert len(np.unique(drawn, axis=0)) == len(drawn) <= km.SEEDING_PASSES * km.DRAWN_PER_PASS
+    assert weights.sum() == 6000 and weights[(drawn == 0).all(axis=1)].sum() >= 3000
