@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import clustering, dedupe, embedding, engagement, profile, silhouette, stored_runs, threads
+from feedlens.operators import clustering, dedupe, embedding, engagement, neighbours, profile, silhouette, stored_runs, threads
 from feedlens.operators import representatives as reps
 from feedlens.operators import topics
 from feedlens.plans import pipeline, stages
@@ -279,6 +279,13 @@ def assign_all_authors(spark: SparkSession, root: str, k: int = 8, seed: int = 4
     return clustering.place_all(vectors, fitted, min(k, fitted.count()), seed)
 
 
+def similar_authors(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The n authors whose mean post vectors are closest to each author's, by an index of cells."""
+    out = new_run_dir(spark, "similar_authors")
+    vectors = sinks.write_table(author_vectors_all(spark, root), f"{out}/vectors")
+    return neighbours.nearest_neighbours(vectors, n, out)
+
+
 def _embeddings(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root).table("embeddings")
 
