@@ -1,12 +1,11 @@
 """Merging numbered batches into stored per-key tables.
 
-Each merge reduces one batch to partial rows per key and commits only that
-delta (see ``MergeOnReadTable``); readers fold the stored base and the
-pending deltas, and every few batches the fold becomes the new base.  So a
-merge costs time in proportion to its batch, not to the table, merging a
-batch twice changes nothing, and batches may come in any order.  State keeps
-what a later batch may still need: counts for keys whose post has not
-arrived yet, and posts whose vector has not arrived yet.
+Each merge reduces one batch to partial rows per key and stores them under the
+batch's id (see ``feedlens.streaming.batches``); readers add the batches up.
+So a merge costs time in proportion to its batch, merging a batch twice
+changes nothing, and batches may come in any order.  What is stored includes
+what a later batch may still need: counts for keys whose post has not arrived
+yet, and posts whose vector has not arrived yet.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.keys import has_text, normalize_key
 from feedlens.functions.text import clean_text, is_usable
 from feedlens.operators import embedding, engagement
-from feedlens.streaming.table import MergeOnReadTable
+from feedlens.streaming.batches import read_batches, write_batch
 
 
 def _sum_counts(df: DataFrame) -> DataFrame:
@@ -25,18 +24,15 @@ def _sum_counts(df: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).cast("long").alias(c) for c in engagement.COUNT_COLUMNS], F.max("seen").alias("seen")))
 
 
-def engagement_state(spark: SparkSession, root: str, compact_every: int = 8) -> MergeOnReadTable:
-    """Per key: reaction and reply counts, and whether a post with that key has been seen."""
-    return MergeOnReadTable(spark, root, _sum_counts, compact_every)
+COUNTS = "key string, " + ", ".join(f"{c} long" for c in engagement.COUNT_COLUMNS) + ", seen boolean"
 
 
 def merge_post_engagement(spark: SparkSession, root: str, batch_id, posts: DataFrame | None,
-                          reactions: DataFrame | None, compact_every: int = 8) -> DataFrame:
+                          reactions: DataFrame | None) -> DataFrame:
     """Merge one batch of raw posts and reactions; return the per-post engagement table.
 
     The table shows keys whose post has been seen.
     """
-    state = engagement_state(spark, root, compact_every)
     parts = []
     if reactions is not None:
         parts.append(engagement.reaction_contributions(reactions).withColumn("seen", F.lit(False)))
@@ -49,72 +45,56 @@ def merge_post_engagement(spark: SparkSession, root: str, batch_id, posts: DataF
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    state.merge(batch_id, _sum_counts(merged.where(F.col("key").isNotNull())))
-    return engagement_table(state)
+    write_batch(_sum_counts(merged.where(F.col("key").isNotNull())), root, batch_id)
+    return engagement_table(spark, root)
 
 
-def engagement_table(state: MergeOnReadTable) -> DataFrame:
-    s = state.read()
+def engagement_table(spark: SparkSession, root: str) -> DataFrame:
+    """The counts and score of every post that the merged batches hold."""
+    s = _sum_counts(read_batches(spark, root, COUNTS))
     return s.where(F.col("seen")).select(
         F.col("key").alias("post_key"), "likes_count", "recasts_count", "reply_count", "total_reactions",
         engagement.engagement_score("likes_count", "recasts_count", "reply_count").alias("engagement_score"))
 
 
-def _sum_rows(df: DataFrame) -> DataFrame:
-    return df.groupBy("user_id", "post_key").agg(F.sum("rows").cast("long").alias("rows"))
-
-
-def _sum_lengths(df: DataFrame) -> DataFrame:
-    return df.groupBy("model", "len").agg(F.sum("n").cast("long").alias("n"))
-
-
-def _distinct(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
-def _vector_state(spark: SparkSession, root: str, compact_every: int = 8):
-    return (MergeOnReadTable(spark, f"{root}/post_rows", _sum_rows, compact_every),
-            MergeOnReadTable(spark, f"{root}/vector_rows", _distinct, compact_every),
-            MergeOnReadTable(spark, f"{root}/vector_lengths", _sum_lengths, compact_every))
+POST_ROWS = "user_id long, post_key string, rows long"
+VECTORS = "post_key string, model string, embedding array<float>, created_at timestamp"
+LENGTHS = "model string, len int, n long"
 
 
 def merge_author_vectors(spark: SparkSession, root: str, batch_id, posts: DataFrame | None,
-                         vectors: DataFrame | None, model: str = embedding.DEFAULT_MODEL,
-                         compact_every: int = 8) -> DataFrame:
+                         vectors: DataFrame | None, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
     """Merge one batch of raw posts and stored vectors; return mean vectors per author.
 
-    State: usable post rows per (author, key) with their multiplicity, the
-    distinct candidate vector rows, and vector-length counts per model (the
-    valid length is the most frequent one over everything merged).  A post
-    row counts once both it and a valid vector for its key have arrived.
-    Each state table commits the batch on its own, so a merge stopped half
-    way finishes when the batch is offered again.
+    Stored are usable post rows per author and key, the distinct candidate
+    vectors, and vector-length counts per model (the valid length is the most
+    frequent one over everything merged).  A post row counts once both it and
+    a valid vector for its key have arrived.
     """
-    rows_t, vecs_t, lens_t = _vector_state(spark, root, compact_every)
+    parts = {name: spark.createDataFrame([], schema) for name, schema in (
+        ("posts", POST_ROWS), ("vectors", VECTORS), ("lengths", LENGTHS))}
     if posts is not None:
         usable = posts.where(has_text("Text") & is_usable(clean_text("Text")))
-        rows_t.merge(batch_id, _sum_rows(
-            usable.select(F.col("Fid").alias("user_id"), normalize_key("Hash").alias("post_key"),
-                          F.lit(1).cast("long").alias("rows"))
-            .where(F.col("user_id").isNotNull() & F.col("post_key").isNotNull())))
+        parts["posts"] = (usable.groupBy(F.col("Fid").alias("user_id"), normalize_key("Hash").alias("post_key"))
+                         .agg(F.count(F.lit(1)).alias("rows")).where("user_id is not null and post_key is not null"))
     if vectors is not None:
         emb = F.col("embedding")
         bad = F.exists(emb, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-        lens_t.merge(batch_id, vectors.where(emb.isNotNull())
-                     .groupBy("model", F.size(emb).alias("len")).agg(F.count(F.lit(1)).alias("n")))
-        vecs_t.merge(batch_id, vectors.where(emb.isNotNull() & ~bad)
-                     .select(normalize_key("Hash").alias("post_key"), "model", "embedding", "created_at")
-                     .distinct())
+        parts["lengths"] = (vectors.where(emb.isNotNull()).groupBy("model", F.size(emb).alias("len"))
+                           .agg(F.count(F.lit(1)).alias("n")))
+        parts["vectors"] = (vectors.where(emb.isNotNull() & ~bad)
+                           .select(normalize_key("Hash").alias("post_key"), "model", "embedding", "created_at").distinct())
+    for name, part in parts.items():
+        write_batch(part, f"{root}/{name}", batch_id)
     return author_vectors(spark, root, model)
 
 
 def author_vectors(spark: SparkSession, root: str, model: str = embedding.DEFAULT_MODEL) -> DataFrame:
     """Mean vector and row count per author from the merged state."""
-    rows_t, vecs_t, lens_t = _vector_state(spark, root)
-    rows, vecs, lens = rows_t.read(), vecs_t.read(), lens_t.read()
+    rows = (read_batches(spark, f"{root}/posts", POST_ROWS).groupBy("user_id", "post_key").agg(F.sum("rows").alias("rows")))
+    vecs = read_batches(spark, f"{root}/vectors", VECTORS).distinct()
+    lens = read_batches(spark, f"{root}/lengths", LENGTHS).groupBy("model", "len").agg(F.sum("n").alias("n"))
     schema = "user_id long, embedding array<double>, embedded_posts long"
-    if rows is None or vecs is None:
-        return spark.createDataFrame([], schema)
     modal = lens.groupBy("model").agg(F.max(F.struct("n", "len"))["len"].alias("modal_len"))
     valid = (vecs.join(modal, on="model").where(F.size("embedding") == F.col("modal_len"))
              .select("post_key", "model", "embedding", "created_at"))

@@ -6,24 +6,16 @@ from pyspark.sql import functions as F
 from feedlens.operators import engagement
 from feedlens.plans import jobs
 from feedlens.sources.tables import FeedTables
-from feedlens.streaming import feeds, upsert
-from feedlens.streaming.table import MergeOnReadTable
+from feedlens.streaming import batches, feeds, upsert
 
 
-def _sums(df):
-    return df.groupBy("k").agg(F.sum("v").cast("long").alias("v"))
-
-
-def test_deltas_fold_and_compact(spark):
-    t = MergeOnReadTable(spark, tempfile.mkdtemp(prefix="mor-"), _sums, compact_every=2)
-    batches = {"a": [("x", 1), ("y", 2)], "b": [("x", 3)], "c": [("z", 5), (None, 1)], "d": [("y", 1)]}
-    for bid in ["a", "b", "a", "c", "d", "b"]:  # repeats are skipped
-        t.merge(bid, spark.createDataFrame(batches[bid], "k string, v long"))
-    got = sorted((r["k"] or "", r["v"]) for r in t.read().collect())
-    assert got == [("", 1), ("x", 4), ("y", 3), ("z", 5)]
-    base = t.base.current()
-    assert base is not None and set(base["meta"]["batches"]) == {"a", "b", "c", "d"}
-    assert t._pending()[0] == []
+def test_a_repeated_batch_replaces_its_first_attempt(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    # The first attempt at batch b stopped half-way: the next one has all its rows.
+    for batch, rows in [("a", [("x", 1)]), ("b", [("x", 3)]), ("a", [("x", 1)]), ("b", [("x", 3), (None, 4)]), ("c", [])]:
+        batches.write_batch(spark.createDataFrame(rows, "k string, v long"), root, batch)
+    got = batches.read_batches(spark, root, "k string, v long").collect()
+    assert sorted((r.k or "", r.v) for r in got) == [("", 4), ("x", 1), ("x", 3)]
 
 
 def test_merged_engagement_equals_batch(spark):
@@ -40,7 +32,7 @@ def test_merged_engagement_equals_batch(spark):
     plan = [("r", None, reactions), ("p1", posts.where("Fid = 1"), None), ("r", None, reactions),
             ("p2", posts.where("Fid != 1"), None)]
     for bid, p, r in plan:
-        out = upsert.merge_post_engagement(spark, root, bid, p, r, compact_every=2)
+        out = upsert.merge_post_engagement(spark, root, bid, p, r)
     want = (engagement.post_engagement(posts, reactions)
             .select("post_key", "likes_count", "recasts_count", "reply_count", "total_reactions",
                     "engagement_score").distinct())
@@ -48,7 +40,7 @@ def test_merged_engagement_equals_batch(spark):
     assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_streamed_counts_with_compaction_equal_batch(spark):
+def test_streamed_counts_equal_batch(spark):
     # Made-up reactions with dirty targets, cut into three files that arrive over two runs.
     rows = [(9, "1:0xaa", "Like", 11), (9, "1: 0XAA", "Recast", 12), (8, "0xbb", "like", 21),
             (8, "0xdd", "Like", 22), (7, None, "Like", 23), (7, "0xbb", "Recast ", 24), (6, "0xaa", "Like", 25)]
@@ -57,17 +49,15 @@ def test_streamed_counts_with_compaction_equal_batch(spark):
     table, ckpt = f"{run}/counts", f"{run}/checkpoint"
     df.where("Timestamp < 20").write.parquet(f"{run}/src/a")
     df.where("Timestamp between 20 and 22").write.parquet(f"{run}/src/b")
-    feeds.stream_reaction_counts(spark, f"{run}/src/*", table, ckpt, max_files_per_trigger=1, compact_every=2)
+    feeds.stream_reaction_counts(spark, f"{run}/src/*", table, ckpt, max_files_per_trigger=1)
     df.where("Timestamp > 22").write.parquet(f"{run}/src/c")
-    t = feeds.stream_reaction_counts(spark, f"{run}/src/*", table, ckpt, max_files_per_trigger=1, compact_every=2)
-    got = feeds.stored_reaction_counts(t)
+    got = feeds.stream_reaction_counts(spark, f"{run}/src/*", table, ckpt, max_files_per_trigger=1)
     want = engagement.reaction_counts(df)
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    assert t.base.current() is not None
 
 
-def test_merged_author_vectors_with_compaction_equal_batch(spark, sf0001):
+def test_merged_author_vectors_equal_batch(spark, sf0001):
     t = FeedTables(spark, sf0001)
     posts, vectors = t.posts(), t.cast_vectors()
 
@@ -79,7 +69,7 @@ def test_merged_author_vectors_with_compaction_equal_batch(spark, sf0001):
             ("p2", part(posts, 2), None), ("v1", None, part(vectors, 1)), ("p1", part(posts, 1), None),
             ("v2", None, part(vectors, 2))]
     for bid, p, v in plan:
-        out = upsert.merge_author_vectors(spark, root, bid, p, v, compact_every=2)
+        out = upsert.merge_author_vectors(spark, root, bid, p, v)
     a = out.toPandas().sort_values("user_id")
     b = jobs.author_vectors_all(spark, sf0001).toPandas().sort_values("user_id")
     assert list(a.user_id) == list(b.user_id) and list(a.embedded_posts) == list(b.embedded_posts)

@@ -4,7 +4,6 @@ import pytest
 
 from feedlens.operators.embedding import HashingEncoder, OnnxSentenceEncoder
 from feedlens.plans.pipeline import describe
-from feedlens.streaming.table import VersionedTable
 from feedlens.sources.store import StageStore, checkpointed
 
 
@@ -92,10 +91,3 @@ def test_only_known_encoders_and_clients_count_as_the_same():
     assert describe(client) != describe(client)
     client.identity = "labels-v1"
     assert describe(client) == describe(client)
-
-
-def test_a_storage_error_is_not_an_empty_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    assert table.commits() == []
-    with pytest.raises(Exception, match="nosuchfs"):
-        VersionedTable(spark, "nosuchfs://t").commits()
