@@ -247,6 +247,31 @@ def label_clusters(prompts: DataFrame, client_factory: Callable[[], object], max
     return prompts.select("run_id", "cluster", "prompt", *request_columns).repartition(partitions).mapInPandas(fn, ATTEMPT_SCHEMA)
 
 
+def label_in_rounds(prompts: DataFrame, client_factory: Callable[[], object], path: str, max_attempts: int = 3,
+                    backoff_s: float = 2.0, partitions: int = 4, request_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Call the model until every prompt (run_id, cluster, prompt) has a reply that parses or ``max_attempts`` calls.
+
+    Each round makes one call for every prompt that still lacks an answer and
+    appends what came of it to the Parquet table at ``path``.  So a lost task
+    repeats its own calls of one round at most, and a run that stopped goes on from the stored calls.
+    ``calls_made``, the number of a prompt's earlier calls, may be one of the ``request_columns``.
+    """
+    spark, keys = prompts.sparkSession, ["run_id", "cluster"]
+    ship_code(spark)
+    spark.createDataFrame([], ATTEMPT_SCHEMA).write.mode("append").parquet(path)
+    while True:
+        attempts = spark.read.schema(ATTEMPT_SCHEMA).parquet(path)
+        known = attempts.withColumn("ok", parse_reply_column(F.col("response"))["ok"]).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("calls_made"), F.max("ok").alias("answered"))
+        waiting = (prompts.join(known, on=keys, how="left").fillna({"calls_made": 0, "answered": False})
+                   .where(~F.col("answered") & (F.col("calls_made") < max_attempts)))
+        if waiting.isEmpty():
+            return attempts
+        calls = label_clusters(waiting, client_factory, 1, backoff_s, partitions, request_columns).drop("attempt")
+        number = waiting.select(*keys, (F.col("calls_made") + 1).cast("int").alias("attempt"))
+        calls.join(number, on=keys).select(*attempts.columns).write.mode("append").parquet(path)
+
+
 NO_CLIENT_ERROR = "no model client configured"
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import clustering, dedupe, embedding, engagement, neighbours, profile, silhouette, stored_runs, threads
 from feedlens.operators import representatives as reps
 from feedlens.operators import topics
+from feedlens.operators.vector_store import VectorStore
 from feedlens.plans import pipeline, stages
 from feedlens.sources import ingest
 from feedlens.sources.store import StageStore, checkpointed, input_identity
@@ -247,6 +248,13 @@ def embed_users(spark: SparkSession, root: str) -> DataFrame:
                               new_run_dir(spark, "embed_users"))
 
 
+def embed_feed_incrementally(spark: SparkSession, root: str, encoder=embedding.HashingEncoder()) -> DataFrame:
+    """A vector for every usable post, as if the feed grew month by month, with each text encoded once."""
+    out = new_run_dir(spark, "embed_feed_incrementally")
+    store = VectorStore(f"{out}/store", encoder, pipeline.describe(encoder))
+    return stages.embed_by_month(usable_posts(spark, root), store, out)
+
+
 def store_user_vectors(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Store author vectors and the centres of their k-means clustering; return the vectors read back."""
     vectors = stored_user_vectors(_t(spark, root)).persist()

@@ -20,6 +20,7 @@ from feedlens.operators import clustering, embedding, engagement
 from feedlens.operators import representatives as reps
 from feedlens.operators import topics as topics_ops
 from feedlens.operators import kmeans as km
+from feedlens.operators.vector_store import VectorStore
 from feedlens.sources import sinks
 
 
@@ -44,6 +45,20 @@ def embed_users(posts_of_top: DataFrame, encoder, out_dir: str, batch_size: int
     return sinks.write_vectors(means, f"{out_dir}/user_vectors")
 
 
+def embed_by_month(usable: DataFrame, store: VectorStore, out_dir: str) -> DataFrame:
+    """A vector for every usable post, taken in month by month: (post_key, month, encoded_in, embedding).
+
+    Each month's run sends only texts to the encoder that no earlier one has
+    sent.  ``encoded_in`` is the month whose run encoded the text.
+    """
+    posts = sinks.write_table(usable.select("post_key", F.trunc("datetime", "month").alias("month"), "cleaned_text"), f"{out_dir}/posts")
+    # One row a month.
+    for (month,) in posts.select("month").distinct().orderBy("month").collect():
+        store.add(posts.where(F.col("month").eqNullSafe(F.lit(month).cast("date"))), "cleaned_text", month)
+    return sinks.write_table(store.attach(posts, "cleaned_text").select("post_key", "month", "encoded_in", "embedding"),
+                             f"{out_dir}/post_vectors")
+
+
 def cluster_users(vectors: DataFrame, out_dir: str, k: int | None = None, k_min: int = 5, k_max: int = 20,
                   n_init: int = 10, seed: int = 42,
                   max_anchors: int | None = None) -> dict[str, DataFrame | int | None]:
@@ -107,6 +122,26 @@ def representative_posts(posts_of_top: DataFrame, assignments: DataFrame, center
     return stored
 
 
+def finish_labelling(prompts: DataFrame, client_factory, attempts_path: str, out_dir: str, max_attempts: int = 3,
+                     backoff_s: float = 2.0, request_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Go on with a labelling run from the calls stored at ``attempts_path``, and store topics for its labelled clusters.
+
+    One row per prompt: run_id, cluster, stored_calls (found there), new_calls, cluster_theme, topics and error.
+    """
+    keys = ["run_id", "cluster"]
+    found = sinks.write_table(prompts.sparkSession.read.schema(topics_ops.ATTEMPT_SCHEMA).parquet(attempts_path).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("stored_calls")), f"{out_dir}/found")
+    attempts = topics_ops.label_in_rounds(prompts, client_factory, attempts_path, max_attempts, backoff_s,
+                                          request_columns=request_columns)
+    parsed = sinks.write_table(topics_ops.parse_topics(attempts), f"{out_dir}/topics")
+    sinks.write_json_lines(parsed.where(F.col("error").isNull()), f"{out_dir}/topics_json")
+    calls = attempts.groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"))
+    stored = F.coalesce("stored_calls", F.lit(0))
+    return (parsed.join(calls, on=keys).join(found, on=keys, how="left")
+            .select(*keys, stored.cast("int").alias("stored_calls"), (F.col("calls") - stored).cast("int").alias("new_calls"),
+                    "cluster_theme", "topics", "error"))
+
+
 def cluster_topics(representatives: DataFrame, client_factory, out_dir: str, run_id: str,
                    max_attempts: int = 3, backoff_s: float = 2.0) -> dict[str, DataFrame] | None:
     """Stage five: prompts, model calls with retries (stored at once), parsed topics and themes.
@@ -123,13 +158,14 @@ def label_prompts(prompts: DataFrame, client_factory, out_dir: str, max_attempts
                   request_columns: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Send prompts (run_id, cluster, prompt) to a model and store calls, topics and themes.
 
+    Calls are stored round by round, so after a stop only unanswered prompts are
+    sent again (see ``topics.label_in_rounds``).
     Failed clusters keep a row with an error in ``topics`` and are left out of
     ``themes`` and the exports.
     """
     prompts = sinks.write_table(prompts, f"{out_dir}/prompts")
-    calls = topics_ops.label_clusters(prompts, client_factory, max_attempts, backoff_s,
-                                      request_columns=request_columns)
-    attempts = sinks.write_table(calls, f"{out_dir}/attempts")
+    attempts = topics_ops.label_in_rounds(prompts, client_factory, f"{out_dir}/attempts", max_attempts, backoff_s,
+                                          request_columns=request_columns)
     parsed = sinks.write_table(topics_ops.parse_topics(attempts), f"{out_dir}/topics")
     sinks.write_json_lines(parsed.where(F.col("error").isNull()), f"{out_dir}/topics_json")
     themes = sinks.write_table(topics_ops.theme_summary(parsed), f"{out_dir}/themes")

@@ -71,21 +71,40 @@ def test_model_calls_retry_and_fail_per_cluster(spark, tmp_path):
 
     def factory():
         class Client:
-            calls = 0
-
-            def complete(self, prompt, from_call):
-                self.calls += 1
-                if self.calls < from_call:
+            def complete(self, prompt, from_call, calls_made):
+                if calls_made + 1 < from_call:
                     raise RuntimeError("busy")
-                self.calls = 0
                 return prompt
         return Client()
 
     out = stages.label_prompts(prompts.coalesce(1), factory, str(tmp_path / "topics"), backoff_s=0.0,
-                               request_columns=("from_call",))
+                               request_columns=("from_call", "calls_made"))
     got = {r.cluster: r for r in out["topics"].collect()}
     assert {c: r.attempts for c, r in got.items()} == {0: 1, 1: 2, 2: 3, 3: 3}
     assert {c for c, r in got.items() if r.error is None} == {0, 1} and "busy" in got[3].error
     assert got[1].topics[0].label == "broth"
     assert len(spark.read.json(str(tmp_path / "topics" / "topics_json")).collect()) == 2
     assert {r.theme for r in out["themes"].collect()} == {"Soup"}
+
+
+def test_a_stopped_labelling_run_calls_only_for_unanswered_prompts(spark, tmp_path):
+    # Prompts and replies are made up.  Cluster 0 was answered before the stop and cluster 1 failed once.
+    path, good = str(tmp_path / "attempts"), '{"cluster_theme": "Tea", "topics": []}'
+    spark.createDataFrame([("r", 0, 1, None, good, None, 0.0), ("r", 1, 1, None, "{broken", "invalid JSON", 0.0)],
+                          topics.ATTEMPT_SCHEMA).write.parquet(path)
+    prompts = spark.createDataFrame([("r", c, f"prompt {c}") for c in range(4)], "run_id string, cluster int, prompt string")
+
+    def factory():
+        class Client:
+            def complete(self, prompt):
+                if prompt == "prompt 0":
+                    raise RuntimeError("answered before")
+                return good if prompt != "prompt 3" else "never an answer"
+        return Client()
+
+    def calls(run):
+        rows = stages.finish_labelling(prompts, factory, path, str(tmp_path / run), backoff_s=0.0).collect()
+        return {r.cluster: (r.stored_calls, r.new_calls, r.cluster_theme) for r in rows}
+
+    assert calls("second") == {0: (1, 0, "Tea"), 1: (1, 1, "Tea"), 2: (0, 1, "Tea"), 3: (0, 3, None)}
+    assert calls("third") == {0: (1, 0, "Tea"), 1: (2, 0, "Tea"), 2: (1, 0, "Tea"), 3: (3, 0, None)}
