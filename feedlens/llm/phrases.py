@@ -186,7 +186,8 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
         after, on = np.arange(1, len(frequent) + 1), frequent.copy()
         for ahead in range(1, LONGEST):
             after += on
-            on[:len(on) - ahead] &= frequent[ahead:]
+            on[:-ahead] &= frequent[ahead:]
+            on[-ahead:] = False
         at = np.flatnonzero(p.begins & frequent)
         lang = p.langs.indices.to_numpy()[w.row]
         words, which = np.unique(lang[p.begins] * np.int64(len(w.distinct)) + w.codes[p.begins], return_inverse=True)
