@@ -7,13 +7,13 @@ once per worker and looked up after that.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,16 @@ DOCS_PER_LANGUAGE = 5_000
 UNDETERMINED = "und"
 SMOOTHING = 0.5
 CACHED_WORDS = 400_000
+# Longer words are scored one by one, as their plain products would become too small for a float.
 PLAIN_LENGTH = 30
-_WORDS = re.compile(r"[^\W\d_]+")
+LETTERS_AT_ONCE = 10_000
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _MARK = "▁"
 _BASE = 0x9E3779B97F4A7C15
 
 
 def words_of(text: str | None) -> list[str]:
-    """The runs of letters of a text in lower case."""
+    """The runs of letters of a text, with their marks, in lower case."""
     return _WORDS.findall((text or "").lower())
 
 
@@ -62,7 +64,10 @@ class LanguageModel:
     def word_logs(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language over all its segmentations (forward algorithm)."""
         out = np.zeros((len(words), len(self.languages)))
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        order = sorted((i for i in range(len(words)) if len(words[i]) < PLAIN_LENGTH), key=lambda i: len(words[i]))
+        for i, word in enumerate(words):
+            if len(word) >= PLAIN_LENGTH:
+                out[i] = self._long_word_logs(word)
         at = 0
         while at < len(order):
             # Words of like length share a table of forward sums of bounded size.
@@ -70,27 +75,50 @@ class LanguageModel:
             some, at = order[at:at + size], at + size
             width = len(words[some[-1]]) + 1
             letters = np.array([_MARK + words[i] for i in some], f"<U{width}").view(np.uint32).reshape(len(some), width)
-            # Plain products are fastest, but those of long words would become too small for a float.
-            plain = width <= PLAIN_LENGTH
-            forward = np.full((width + 1, len(some), len(self.languages)), 0.0 if plain else -np.inf)
-            forward[0] = 1.0 if plain else 0.0
+            forward = np.zeros((width + 1, len(some), len(self.languages)))
+            forward[0] = 1.0
             for end in range(1, width + 1):
                 code, power = np.zeros(len(some), np.uint64), np.uint64(1)
                 for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
                     code += letters[:, start] * power
                     power = np.uint64(int(power) * _BASE % 2**64)
-                    place = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-                    known = self.codes[place] == code
-                    rows = np.flatnonzero(known) if end - start > 1 else slice(None)
-                    ids = np.where(known, self.ids[place], -1)[rows]
-                    if plain:
-                        forward[end, rows] += forward[start, rows] * self.shares[ids]
-                    else:
-                        forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + self.logs[ids])
-            last = forward[[len(words[i]) + 1 for i in some], np.arange(len(some))]
-            out[some] = np.log(last) if plain else last
+                    ids = self._ids(code)
+                    rows = np.flatnonzero(ids >= 0) if end - start > 1 else slice(None)
+                    forward[end, rows] += forward[start, rows] * self.shares[ids[rows]]
+            out[some] = np.log(forward[[len(words[i]) + 1 for i in some], np.arange(len(some))])
         return out
 
+    def _ids(self, codes: np.ndarray) -> np.ndarray:
+        """Rows of the pieces with these codes, -1 for others."""
+        place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[place] == codes, self.ids[place], -1)
+
+    def _long_word_logs(self, word: str) -> np.ndarray:
+        """As ``word_logs`` for one word of any length: only the last few sums are kept, and scaled before they get too small."""
+        letters = np.array([_MARK + word]).view(np.uint32).astype(np.uint64)
+        # Newest first: the sums up to each of the last places.
+        last, log = np.zeros((self.longest, len(self.languages))), np.zeros(len(self.languages))
+        last[0] = 1.0
+        for low in range(0, len(letters), LETTERS_AT_ONCE):
+            ends = np.arange(low, min(low + LETTERS_AT_ONCE, len(letters)))
+            shares = np.zeros((len(ends), *last.shape))
+            code, power = np.zeros(len(ends), np.uint64), np.uint64(1)
+            for back in range(self.longest):
+                code += letters[np.maximum(ends - back, 0)] * power
+                power = np.uint64(int(power) * _BASE % 2**64)
+                ids = self._ids(code)
+                fits = (ends >= back) & ((ids >= 0) | (back == 0))
+                shares[fits, back] = self.shares[ids[fits]]
+            for share in shares:
+                new = np.einsum("ij,ij->j", last, share)
+                last[1:] = last[:-1]
+                last[0] = new
+                if new.min() < 1e-100:
+                    scale = last.max(axis=0)
+                    last /= scale
+                    log += np.log(scale)
+        return log + np.log(last[0])
+
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language and its probability for each text; ``UNDETERMINED`` and 0 without letters."""
         if not self.languages:

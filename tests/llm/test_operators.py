@@ -199,3 +199,61 @@ def test_toxic_documents_are_found_in_every_language(spark, data_dir=os.environ[
               .join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id"))
     rows = scored.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).filter("lang is not null").collect()
     assert all(r.share > 0.8 if r.toxic else r.share < 0.05 for r in rows)
+
+
+def test_only_letters_tell_a_language():
+    assert language.words_of("² ½ ① 12_3 हिन्दी Été") == ["हिन्दी", "été"]
+
+
+def test_long_words_score_like_short_ones(monkeypatch):
+    rng = np.random.default_rng(3)
+    pieces = {p: i for i, p in enumerate(["▁", "a", "b", "ab", "ba", "▁a", "aba"])}
+    model = language.LanguageModel(["x", "y"], pieces, np.log(rng.dirichlet(np.ones(8), 2).T))
+    words = ["a", "ab", "abacab", "cabbabab" * 3]
+    short = model.word_logs(words)
+    monkeypatch.setattr(language, "PLAIN_LENGTH", 0)
+    monkeypatch.setattr(language, "LETTERS_AT_ONCE", 5)
+    assert np.allclose(model.word_logs(words), short)
+    # Twice the word, about twice the logarithm, however small the product.
+    one, two = model.word_logs(["abc" * 3_000, "abc" * 6_000])
+    assert np.allclose(two, 2 * one, rtol=1e-3) and (one < -1000).all()
+
+
+def test_short_items_and_repeated_pieces(spark, docs_schema):
+    item = "the seven quiet rivers meet below a green hill near the mill"
+    rows = [(1, f"Well. {item}!", None, None, 1), (2, "the cat", None, None, 1), (3, "quiet rivers " * 4000, None, None, 1), (4, None, None, None, 1)]
+    docs = spark.createDataFrame(rows, docs_schema)
+    items = spark.createDataFrame([(5, item), (6, "the")], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [2, 3, 4]
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()) == [(1, 5), (1, 6), (2, 6)]
+    assert decontamination.without_leaks(docs, items.limit(0)).count() == 4 and decontamination.find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_leaks_equal_a_search_of_every_place(spark, docs_schema, monkeypatch):
+    rng = np.random.default_rng(8)
+    words = [f"{a}{b}{c}" for a in "bdk" for b in "aeo" for c in "lmn"]
+    items = [(i, " ".join(rng.choice(words, 14))) for i in range(6)]
+    texts = []
+    for i in range(40):
+        letters = list(items[i % 6][1])
+        for at in rng.integers(0, len(letters), i // 6):
+            letters[at] = rng.choice(["", "q", "zz"])
+        texts.append(" ".join([*rng.choice(words, 9), "".join(letters), *rng.choice(words, 5)]))
+    want = []
+    for doc, text in enumerate(texts):
+        for item, wording in items:
+            least = decontamination.least_edits(wording, decontamination.plain(text))
+            if least <= min(int(0.08 * len(wording)), len(wording) // 12 - 1):
+                want.append((doc, item, least))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 100)
+    docs = spark.createDataFrame([(i, t, None, None, 1) for i, t in enumerate(texts)], docs_schema)
+    got = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 10
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, 0), (3, 0)]])
+def test_the_pipeline_drops_nothing_for_want_of_labels(spark, docs_schema, tmp_path, labels):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, f"text {i}", None, None, 6) for i in range(9)], docs_schema)
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)).count() == 9
