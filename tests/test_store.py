@@ -1,7 +1,5 @@
 from pathlib import Path
 
-import pytest
-
 from feedlens.operators.embedding import HashingEncoder, OnnxSentenceEncoder
 from feedlens.plans.pipeline import describe
 from feedlens.sources.store import StageStore, checkpointed
