@@ -171,6 +171,35 @@ def test_wrapped_headers_in_source_files_are_found(name, lines):
         assert found[0]["end"] == len(before + (header if name != "Apache-2.0" else mark + lines[0]))
 
 
+@pytest.mark.parametrize(("name", "notice"), [
+    ("MIT", "SPDX-License-Identifier: MIT"), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."), ("Apache-2.0", "licensed under the Apache 2.0 license"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"), ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("GPL-3.0", "GPLv3"), ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby granted"),
+])
+def test_short_and_rare_notices_are_found(name, notice):
+    scan = licenses.LicenseScanner().scan
+    for text in (notice, f"We wrote this tool last year for fun.\n{notice}\nSee the manual for how to install it on your machine."):
+        assert [x["license"] for x in scan(text)] == [name]
+
+
+def test_only_notices_that_save_most_are_confirmed(monkeypatch):
+    text = "Licensed under the Apache License, Version 2.0."
+    scanner = licenses.LicenseScanner()
+    assert [x["license"] for x in scanner.scan(text)] == ["Apache-2.0"]
+    ranked = scanner.ranked
+    monkeypatch.setattr(scanner, "ranked", lambda block: [(-saved, i) for saved, i in reversed(ranked(block))])
+    assert scanner.scan(text) == []
+
+
+def test_licences_in_long_texts_and_repeated_rows(spark):
+    long = "many plain words " * 100_000 + "\nReleased under the MIT License.\n" + "license " * 5_000
+    rows = spark.createDataFrame([(1, long, "x"), (1, long, "x"), (2, None, "y")], "doc_id long, text string, license string")
+    found = licenses.find_licenses(rows).collect()
+    assert [(r.doc_id, r.license, long[r.start:r.end]) for r in found] == [(1, "MIT", "Released under the MIT License.")] * 2
+
+
 def test_operators_define_results_for_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, label int")
     vectors = quality.with_statistics(odd)
