@@ -7,13 +7,14 @@ repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.keys import WHITE_SPACE, has_text, is_reply, normalize_key, ref_key
 from feedlens.functions.text import TOKEN_PATTERN, clean_text, is_usable
 from feedlens.operators.engagement import engagement_score
 from feedlens.operators.ranking import broadcast_if_small
+from feedlens.sources.sinks import write_table
 
 
 def _members(runs: DataFrame) -> DataFrame:
@@ -132,3 +133,57 @@ def topic_label_agreement(labels: DataFrame) -> DataFrame:
         0, ["clusters", "given", "shared"])
     return joined.select(*pair, "clusters", "shared", (F.col("given") - F.col("shared")).alias("labels")).withColumn(
         "agreement", F.when(F.col("labels") > 0, F.col("shared") / F.col("labels")))
+
+
+def _pieces(label: str) -> Column:
+    """The distinct runs of three characters in the label with a space at each end."""
+    padded = F.concat(F.lit(" "), F.col(label), F.lit(" "))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(label)), lambda i: F.substr(padded, i, F.lit(3))))
+
+
+def near_labels(labels: DataFrame, share: tuple[int, int] = (3, 5)) -> DataFrame:
+    """(label, near): all pairs of different labels, both ways, that share enough of the pieces found in either.
+
+    ``labels`` has distinct labels.  Two near labels must agree on one of
+    their rarest pieces: if the first few of one, from the rarest on, are all
+    missing in the other, too few are left to share.  So labels meet on those
+    pieces only, which common pieces hardly ever are.
+    """
+    top, bottom = share
+    pieces = labels.select("label", F.explode(_pieces("label")).alias("piece"))
+    counts = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    ordered = (pieces.join(counts, on="piece").groupBy("label")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("p"))
+               .select("label", F.col("p.piece").alias("pieces"), F.size("p").alias("size")))
+    # A near label shares at least ceil(size * share) pieces.
+    first = F.col("size") - F.ceil(F.col("size") * top / bottom).cast("int") + 1
+    keys = ordered.select("label", "pieces", "size", F.explode(F.slice("pieces", F.lit(1), first)).alias("piece"))
+    other = keys.select(F.col("label").alias("near"), F.col("pieces").alias("near_pieces"), F.col("size").alias("near_size"), "piece")
+    shared = F.size(F.array_intersect("pieces", "near_pieces"))
+    half = (keys.join(other, on="piece").where(F.col("label") < F.col("near"))
+            .where((F.least("size", "near_size") * bottom >= F.greatest("size", "near_size") * top)
+                   & (shared * bottom >= (F.col("size") + F.col("near_size") - shared) * top))
+            .select("label", "near").distinct())
+    return half.select("label", "near", F.explode(F.array(F.lit(False), F.lit(True))).alias("turned")).select(
+        F.when(F.col("turned"), F.col("near")).otherwise(F.col("label")).alias("label"),
+        F.when(F.col("turned"), F.col("label")).otherwise(F.col("near")).alias("near"))
+
+
+def topic_reach(labels: DataFrame, folder: str) -> DataFrame:
+    """How many clusters list each topic label, alone and together with nearly equal labels.
+
+    Labels are compared without case and outer white space.  Nearness isn't
+    passed on.  ``folder`` takes the table of labels by cluster.
+    """
+    label = F.btrim(F.lower(F.col("topic.label")), F.lit(WHITE_SPACE))
+    listed = write_table(labels.select("clustering_id", "cluster", F.explode("topics").alias("topic"))
+                         .select("clustering_id", "cluster", label.alias("label")).where(F.col("label") != "").distinct(),
+                         f"{folder}/labels")
+    distinct = listed.groupBy("label").agg(F.count(F.lit(1)).alias("clusters"))
+    near = write_table(near_labels(distinct.select("label")), f"{folder}/near")
+    added = (near.join(listed.withColumnRenamed("label", "near"), on="near")
+             .select("label", "clustering_id", "cluster").union(listed.select("label", "clustering_id", "cluster")).distinct()
+             .groupBy("label").agg(F.count(F.lit(1)).alias("clusters_together")))
+    return (distinct.join(near.groupBy("label").agg(F.count(F.lit(1)).alias("near_labels")), on="label", how="left")
+            .join(added, on="label").select("label", F.coalesce("near_labels", F.lit(0)).cast("long").alias("near_labels"),
+                                            "clusters", "clusters_together"))

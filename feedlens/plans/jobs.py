@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import clustering, dedupe, embedding, engagement, neighbours, profile, silhouette, stored_runs, threads
+from feedlens.operators import (audience, clustering, communities, dedupe, embedding, engagement, influence, neighbours, profile,
+                                silhouette, stored_runs, threads)
 from feedlens.operators import representatives as reps
 from feedlens.operators import topics
 from feedlens.operators.vector_store import VectorStore
@@ -139,6 +140,20 @@ def approx_top_targets(spark: SparkSession, root: str) -> DataFrame:
     return profile.approx_top_targets(_t(spark, root).reactions())
 
 
+def audience_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly audience of every day, from one stored summary per day."""
+    t = _t(spark, root)
+    summaries = sinks.write_table(audience.daily_summaries(t.posts(), t.reactions()),
+                                  f"{new_run_dir(spark, 'audience_over_time')}/days")
+    return audience.audience_over_time(summaries)
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's influence: attention counts by the influence of those who give it."""
+    t = _t(spark, root)
+    return influence.influence(influence.engagement_links(t.posts(), t.reactions()), new_run_dir(spark, "author_influence"))
+
+
 def unmatched_reactions(spark: SparkSession, root: str) -> DataFrame:
     """How many reactions point at no known post."""
     t = _t(spark, root)
@@ -384,6 +399,16 @@ def topic_label_agreement(spark: SparkSession, root: str) -> DataFrame:
     return stored_runs.topic_label_agreement(_t(spark, root).table("label_runs"))
 
 
+def topic_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many clusters discuss each topic, with nearly equal labels counted together."""
+    return stored_runs.topic_reach(_t(spark, root).table("label_runs"), new_run_dir(spark, "topic_reach"))
+
+
+def community_history(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting ids for the clusters of all stored runs."""
+    return communities.community_history(_t(spark, root).table("cluster_runs"), new_run_dir(spark, "community_history"))
+
+
 # ---- ingestion ------------------------------------------------------------------------
 
 def ingest_casts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pandas as pd
@@ -13,7 +14,7 @@ POSTS = "Fid long, Hash string, Text string, Timestamp long, ParentCastId string
 RUNS = "run_date string, user_id long, cluster int"
 
 
-@pytest.mark.parametrize("name", ["cluster_drift", "cluster_interactions", "topic_label_agreement"])
+@pytest.mark.parametrize("name", ["cluster_drift", "cluster_interactions", "topic_label_agreement", "topic_reach"])
 def test_reports_match_their_sql(spark, sf001, name):
     got = getattr(jobs, name)(spark, sf001).toPandas()
     for day in (c for c in got if c.endswith("_date")):
@@ -22,6 +23,19 @@ def test_reports_match_their_sql(spark, sf001, name):
     assert len(got) and rows(got) == rows(want[list(got.columns)])
 
 
+def test_near_labels_are_those_of_all_pairs(spark):
+    rng = random.Random(5)
+    labels = {"".join(rng.choices("ab c", k=rng.randint(1, 9))) for _ in range(600)} | {"bike ride", "bike rides", "é", "\U0001F600 fun"}
+
+    def pieces(x):
+        return {f" {x} "[i:i + 3] for i in range(len(x))}
+
+    want = {(a, b) for a in labels for b in labels
+            if a != b and 5 * len(pieces(a) & pieces(b)) >= 3 * len(pieces(a) | pieces(b))}
+    got = stored_runs.near_labels(spark.createDataFrame([(x,) for x in labels], "label string")).collect()
+    assert len(got) == len(want) > 100 and {tuple(r) for r in got} == want
+
+
 def test_keywords_are_shares_of_members_against_the_rest(spark):
     posts = spark.createDataFrame([
         (1, "0x1", "Bikes are great fun, bikes!", 1, None), (1, "0x2", "bikes again and again", 2, None),
