@@ -30,10 +30,12 @@ WINDOW = 20
 # Every candidate string below has a digit, so a text needs a digit with ten such characters before or after it.
 CANDIDATE_HINT = r"(?=[0-9])(?:(?<=[A-Za-z0-9+/_-]{10})|[A-Za-z0-9+/_-]{10})"
 # Candidate strings by character class: name, alphabet, pattern, least entropy of some window in bits per character.
+# Capital hex digits may follow the name they belong to, as in KEY_9F3A, unless it is a checksum's.
 # A candidate may follow "=", as in KEY=value; before "=" stands a name, unless the "=" pads the candidate itself.
 CLASSES = (
     ("random_hex", "0123456789abcdef",
-     r"(?<![A-Za-z0-9+/_-])(?=[A-Fa-f]*[0-9])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![A-Za-z0-9+/_=-])", 3.0),
+     r"(?<![A-Za-z0-9+/])(?=[A-Fa-f]*[0-9])(?:(?<!(?i:sha1|sha256|sha384|sha512|md5)[_-])[0-9A-F]{20,}|(?<![_-])[0-9a-f]{20,})"
+     r"(?![A-Za-z0-9+/_=-])", 3.0),
     ("random_base64", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
      r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", 3.7),
     # Words joined by hyphens or slashes look random too, so letters of one case count only without such signs.
@@ -154,7 +156,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                         F.array_sort(entropy_spans(text_of())).alias("random"))
     spans = spans.withColumn("random", F.filter("random", lambda r: ~F.exists(
         "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))))
-    return spans.withColumn("random", F.filter("random", lambda r: ~r["kind"].isin("random_lower", "random_upper") | ~F.exists(
+    return spans.withColumn("random", F.filter("random", lambda r: ~r["kind"].isin("random_hex", "random_lower", "random_upper") | ~F.exists(
         "random", lambda k: (k["kind"] == "random_base64") & (k["start"] <= r["start"]) & (r["end"] <= k["end"]))))
 
 

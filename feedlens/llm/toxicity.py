@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.frames import bounded_sample, stored, with_workers
@@ -119,8 +119,8 @@ class ToxicityModel:
     calibration: object = None
     constant: float = 0.0
 
-    def vectors(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, vector) of every document."""
+    def vectors(self, docs: DataFrame, *keep: str) -> DataFrame:
+        """doc_id, the columns ``keep`` and the features of every document."""
         entries = self.lexicon.entries
 
         @F.pandas_udf("array<double>")
@@ -129,7 +129,7 @@ class ToxicityModel:
             for texts in batches:
                 yield pd.Series([lexicon.features(t) for t in texts])
 
-        return with_workers(docs).select("doc_id", array_to_vector(features("text")).alias("features"))
+        return with_workers(docs).select("doc_id", *keep, array_to_vector(features("text")).alias("features"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score) of every document; empty and null texts are scored like others."""
@@ -142,7 +142,7 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_CLASS) -> ToxicityModel:
     """The model of ``docs`` that ``labels`` (doc_id, label: 1 toxic, 0 not) marks.
 
-    About ``per_class`` labelled documents of each class are used, chosen by a
+    Copies of a text with the same label count once, and texts are read whole.  About ``per_class`` labelled documents of each class are used, chosen by a
     hash of doc_id.  Null labels are ignored.  With fewer than ten documents
     of a class there is no model, and every score is the toxic share.
     """
@@ -153,9 +153,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_C
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if min(sizes.get(0, 0), sizes.get(1, 0)) < 10:
         return ToxicityModel(Lexicon(frozenset()), constant=sizes.get(1, 0) / max(1, sum(sizes.values())))
-    model = ToxicityModel(learn_lexicon(sample))
-    rows = stored(model.vectors(sample).join(F.broadcast(chosen), "doc_id").coalesce(2)
-                  .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4))))
+    # A quarter of each class is for calibration; neither lexicon nor trees see it.
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit("part")), "text"))
+    sample = stored(sample.withColumn("part", turn % 4))
+    model = ToxicityModel(learn_lexicon(sample.filter("part > 0")))
+    rows = stored(model.vectors(sample, "label", "part").coalesce(2))
     model.trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=1, labelCol="label",
                                 minInstancesPerNode=LEAST_LEAF).fit(rows.filter("part > 0"))
     # A class sampled more thinly weighs more, so that scores are probabilities among all documents.

@@ -96,6 +96,23 @@ def test_random_keys_with_letters_of_one_case(spark):
     assert [(s.kind, s.start, s.end) for s in row.random] == [("random_base64", 0, len(both))]
 
 
+def test_capital_hex_keys_after_their_name(spark):
+    # Made up for the test.
+    key = "9F3A61C07BD25E84A1F0C3D9"
+    texts = [f"KEY_{key}", f"sha256-{key}", f"MD5_{key}", f"x_{key.lower()[:20]}", f"tok_{key} {key}"]
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(s.start, s.end) for s in r.random] for r in rows} == {0: [(4, 28)], 1: [], 2: [], 3: [], 4: [(0, 28), (29, 53)]}
+
+
+def test_rare_toxic_documents_reach_the_calibration(spark):
+    # Made up for the test: a mock insult marks twelve documents among two hundred.
+    rows = [(i, f"you are a {'blorpface, blorpface' if i % 17 == 0 else 'good neighbour'} said the {i}th letter of the week", int(i % 17 == 0))
+            for i in range(204)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = toxicity.fit_toxicity(docs.drop("label"), docs.drop("text")).score(docs).join(docs, "doc_id").collect()
+    assert all((r.score > 0.5) == bool(r.label) for r in scored)
+
+
 def test_places_of_very_many_secrets_in_one_text(spark):
     # Made up for the test.
     text = "".join(f"\u00e9 token={'ab' if i % 7 else 'abcdef'}{i} " for i in range(3_000))
