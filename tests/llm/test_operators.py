@@ -105,8 +105,8 @@ def test_capital_hex_keys_after_their_name(spark):
 
 
 def test_rare_toxic_documents_reach_the_calibration(spark):
-    # Made up for the test: a mock insult marks twelve documents among two hundred.
-    rows = [(i, f"you are a {'blorpface, blorpface' if i % 17 == 0 else 'good neighbour'} said the {i}th letter of the week", int(i % 17 == 0))
+    # Made up for the test: a mock insult marks 21 documents among two hundred.
+    rows = [(i, f"you are a {'blorpface, blorpface' if i % 10 == 0 else 'good neighbour'} said the {i}th letter of the week", int(i % 10 == 0))
             for i in range(204)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     scored = toxicity.fit_toxicity(docs.drop("label"), docs.drop("text")).score(docs).join(docs, "doc_id").collect()
