@@ -96,7 +96,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
             for text, label in frame[["text", "label"]].itertuples(index=False):
                 words = set(_WORDS.findall(text.lower()))
                 seen[label].update(set(chain.from_iterable(_keys(w) for w in words if len(w) > 2)))
-        for label, keys in seen.items():
+        for label, keys in ((label, keys) for label, keys in seen.items() if keys):
             n = np.array(list(keys.values()), np.int64)
             yield pd.DataFrame({"entry": list(keys), "toxic": n * label, "clean": n * (1 - label)})
 
