@@ -7,6 +7,9 @@ repeated rows count once.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +17,14 @@ from feedlens.functions.keys import WHITE_SPACE, has_text, is_reply, normalize_k
 from feedlens.functions.text import TOKEN_PATTERN, clean_text, is_usable
 from feedlens.operators.engagement import engagement_score
 from feedlens.operators.ranking import broadcast_if_small
+from feedlens.session import ship_code
 from feedlens.sources.sinks import write_table
 
+# An odd number whose products spread over all values of their first byte, which is a piece's place in a sketch of 256 bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+LABELS_AT_ONCE = 64
+PAIRS_AT_ONCE = 1 << 14
+
 
 def _members(runs: DataFrame) -> DataFrame:
     return runs.select("run_date", "user_id", "cluster").distinct()
@@ -136,37 +145,83 @@ def topic_label_agreement(labels: DataFrame) -> DataFrame:
 
 
 def _pieces(label: str) -> Column:
-    """The distinct runs of three characters in the label with a space at each end."""
+    """The distinct runs of three characters in the label with a space at each end, each as one number."""
     padded = F.concat(F.lit(" "), F.col(label), F.lit(" "))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(label)), lambda i: F.substr(padded, i, F.lit(3))))
+
+    def code(i: Column, power: int) -> Column:
+        return F.ascii(F.substr(padded, i, F.lit(1))).cast("long") * F.lit(1 << power)
+
+    # A character's code has 21 bits.
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(label)), lambda i: code(i, 42) + code(i + 1, 21) + code(i + 2, 0)))
 
 
-def near_labels(labels: DataFrame, share: tuple[int, int] = (3, 5)) -> DataFrame:
+def _near_pairs(rows: pa.Table, top: int, bottom: int) -> pa.Table:
+    """All near pairs between two blocks of labels, or within one, whose rarest common piece is the blocks' own.
+
+    Differing bits of two labels' sketches never outnumber the pieces found in
+    one label only, so they rule out most pairs before pieces are compared.
+    """
+    key, first, second = (rows[c][0].as_py() for c in ("piece", "first", "second"))
+    lists = rows["pieces"].combine_chunks()
+    size = pc.list_value_length(lists).to_numpy()
+    row = np.repeat(np.arange(len(size)), size)
+    values = lists.flatten().to_numpy()
+    pieces = np.full((len(size), size.max()), -1)
+    pieces[row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)] = values
+    bits = np.zeros((len(size), 256), bool)
+    bits[row, values.astype(np.uint64) * SPREAD >> np.uint64(56)] = True
+    sketch = np.packbits(bits, axis=1).view(np.uint64)
+    block = rows["block"].to_numpy()
+    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    found = []
+    for at in range(0, len(left), LABELS_AT_ONCE):
+        some, others = left[at:at + LABELS_AT_ONCE], right[at:] if first == second else right
+        differ = sum(np.bitwise_count(sketch[some, w][:, None] ^ sketch[others, w]).astype(np.int16) for w in range(sketch.shape[1]))
+        most = (size[some][:, None] + size[others]) * (bottom - top) // (bottom + top)
+        i, j = np.divmod(np.flatnonzero(differ <= most), len(others))
+        i, j = some[i], others[j]
+        if first == second:
+            i, j = i[i < j], j[i < j]
+        for part in range(0, len(i), PAIRS_AT_ONCE):
+            a, b = i[part:part + PAIRS_AT_ONCE], j[part:part + PAIRS_AT_ONCE]
+            own, other = pieces[a], pieces[b]
+            common = np.zeros(own.shape, bool)
+            for c in range(size[b].max()):
+                common |= own == other[:, c:c + 1]
+            common &= own >= 0
+            shared = common.sum(axis=1)
+            near = (shared * bottom >= (size[a] + size[b] - shared) * top) & (pieces[a, common.argmax(axis=1)] == key)
+            found.append(np.stack([a[near], b[near]]))
+    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return pa.table({"label": rows["label"].take(np.concatenate([a, b])), "near": rows["label"].take(np.concatenate([b, a]))})
+
+
+def near_labels(labels: DataFrame, share: tuple[int, int] = (3, 5), block_size: int = 8192) -> DataFrame:
     """(label, near): all pairs of different labels, both ways, that share enough of the pieces found in either.
 
-    ``labels`` has distinct labels.  Two near labels must agree on one of
-    their rarest pieces: if the first few of one, from the rarest on, are all
-    missing in the other, too few are left to share.  So labels meet on those
-    pieces only, which common pieces hardly ever are.
+    ``labels`` has distinct labels.  The rarest piece that two near labels
+    share is among the rarest few of either: if those of one are all missing in
+    the other, too few are left to share.  So labels meet on those pieces only,
+    which common pieces hardly ever are.  Labels that meet on one piece are
+    dealt into blocks, and each task compares two blocks.
     """
+    ship_code(labels.sparkSession)
     top, bottom = share
     pieces = labels.select("label", F.explode(_pieces("label")).alias("piece"))
     counts = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
     ordered = (pieces.join(counts, on="piece").groupBy("label")
                .agg(F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("p"))
-               .select("label", F.col("p.piece").alias("pieces"), F.size("p").alias("size")))
+               .select("label", "p", F.col("p.piece").alias("pieces"), F.size("p").alias("size")))
     # A near label shares at least ceil(size * share) pieces.
     first = F.col("size") - F.ceil(F.col("size") * top / bottom).cast("int") + 1
-    keys = ordered.select("label", "pieces", "size", F.explode(F.slice("pieces", F.lit(1), first)).alias("piece"))
-    other = keys.select(F.col("label").alias("near"), F.col("pieces").alias("near_pieces"), F.col("size").alias("near_size"), "piece")
-    shared = F.size(F.array_intersect("pieces", "near_pieces"))
-    half = (keys.join(other, on="piece").where(F.col("label") < F.col("near"))
-            .where((F.least("size", "near_size") * bottom >= F.greatest("size", "near_size") * top)
-                   & (shared * bottom >= (F.col("size") + F.col("near_size") - shared) * top))
-            .select("label", "near").distinct())
-    return half.select("label", "near", F.explode(F.array(F.lit(False), F.lit(True))).alias("turned")).select(
-        F.when(F.col("turned"), F.col("near")).otherwise(F.col("label")).alias("label"),
-        F.when(F.col("turned"), F.col("label")).otherwise(F.col("near")).alias("near"))
+    blocks = F.ceil(F.col("key.n") / block_size)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    met = (ordered.select("label", "pieces", F.explode(F.slice("p", F.lit(1), first)).alias("key")).where("key.n > 1")
+           .select("label", "pieces", F.col("key.piece").alias("piece"), blocks.alias("blocks"))
+           .withColumn("block", F.pmod(F.xxhash64("label"), "blocks")).withColumn("other", other)
+           .select("label", "pieces", "piece", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+    return met.groupBy("piece", "first", "second").applyInArrow(
+        lambda rows: _near_pairs(rows, top, bottom), "label string, near string")
 
 
 def topic_reach(labels: DataFrame, folder: str) -> DataFrame:

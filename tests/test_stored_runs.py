@@ -36,6 +36,13 @@ def test_near_labels_are_those_of_all_pairs(spark):
     assert len(got) == len(want) > 100 and {tuple(r) for r in got} == want
 
 
+def test_near_labels_meet_across_blocks(spark):
+    # All labels share the pieces of one word, so more of them meet on a piece than a block holds.
+    labels = spark.createDataFrame([(f"photography {a}{b}",) for a in "abcdefgh" for b in "abcdefgh"], "label string")
+    got = stored_runs.near_labels(labels, block_size=10).collect()
+    assert len(got) == len(set(got)) == 64 * 63
+
+
 def test_keywords_are_shares_of_members_against_the_rest(spark):
     posts = spark.createDataFrame([
         (1, "0x1", "Bikes are great fun, bikes!", 1, None), (1, "0x2", "bikes again and again", 2, None),
