@@ -134,6 +134,11 @@ def test_blocks_do_not_change_silhouettes(spark):
         assert got[i] == pytest.approx((b - a) / max(a, b))
 
 
+def test_larger_tables_copy_no_point_more_often():
+    few, many = (silhouette._blocks(n, silhouette.DEFAULT_BLOCK) for n in (10_000, 600_000))
+    assert few == many
+
+
 def test_empty_cluster_is_reseeded(spark):
     # Four copies of two points and k = 3: seeding repeats a centre, Lloyd must refill the empty cluster.
     rows = [(i, [0.0, 0.0]) for i in range(4)] + [(10 + i, [1.0, 0.0]) for i in range(4)] + [(20, [5.0, 5.0])]
