@@ -139,6 +139,16 @@ def test_larger_tables_copy_no_point_more_often():
     assert few == many
 
 
+def test_sampled_anchors_score_as_among_all_points(spark):
+    rng = np.random.default_rng(7)
+    points = spark.createDataFrame([(i, v.tolist(), [i % 3, i % 2]) for i, v in enumerate(rng.normal(size=(50, 3)))],
+                                   "id long, vec array<double>, labels array<int>")
+    every, some = ({(r["labelling"], r["id"]): r["s"] for r in silhouette.silhouette_values(points, a, block_size=9).collect()}
+                   for a in (None, points.where("id % 5 < 2")))
+    assert len(every) == 100 and len(some) == 40
+    assert all(every[k] == pytest.approx(s) for k, s in some.items())
+
+
 def test_empty_cluster_is_reseeded(spark):
     # Four copies of two points and k = 3: seeding repeats a centre, Lloyd must refill the empty cluster.
     rows = [(i, [0.0, 0.0]) for i in range(4)] + [(10 + i, [1.0, 0.0]) for i in range(4)] + [(20, [5.0, 5.0])]
