@@ -89,15 +89,31 @@ def sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     for s in range(0, x.shape[0], _ROWS_PER_CHUNK):
         xs = x[s:s + _ROWS_PER_CHUNK]
         scale = np.einsum("ij,ij->i", xs, xs)[:, None] + cc[None, :]
-        d = scale - 2.0 * (xs @ c.T)
-        near = np.flatnonzero(d <= 1e-6 * scale)
+        d = np.matmul(xs, c.T, out=out[s:s + _ROWS_PER_CHUNK])
+        d *= 2.0
+        np.subtract(scale, d, out=d)
+        scale *= 1e-6
+        near = np.flatnonzero(d <= scale)
         for pairs in np.split(near, range(_PAIRS_PER_CHUNK, len(near), _PAIRS_PER_CHUNK)):
             i, j = np.divmod(pairs, len(c))
             d[i, j] = ((xs[i] - c[j]) ** 2).sum(axis=1)
-        out[s:s + _ROWS_PER_CHUNK] = d
     return out
 
 
+def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of x the number of the nearest row of c and its squared distance.
+
+    Distances are held for a few rows at a time only, however many rows either side has.
+    """
+    own, near = np.empty(len(x), np.int64), np.empty(len(x))
+    step = max(1, _PAIRS_PER_CHUNK * 4 // len(c))
+    for s in range(0, len(x), step):
+        dist = sq_dist(x[s:s + step], c)
+        own[s:s + step] = dist.argmin(axis=1)
+        near[s:s + step] = dist.min(axis=1)
+    return own, near
+
+
 def cluster_sums(x: np.ndarray, a: np.ndarray, k: int) -> np.ndarray:
     """Coordinate sums per cluster (k x width) for assignment ``a``."""
     onehot = np.zeros((len(a), k))
@@ -198,7 +214,7 @@ class _Runner:
                     if pdf.empty:
                         continue
                     ids, x = _batch_arrays(pdf)
-                    far = sq_dist(x, bc.value).min(axis=1) if len(bc.value) else np.ones(len(ids))
+                    far = nearest(x, bc.value)[1] if len(bc.value) else np.ones(len(ids))
                     with np.errstate(divide="ignore"):
                         key = -np.log(uniform(ids, salt)) / far
                     # Of equal points the first key counts, so many copies are as likely to be drawn as their number says.
@@ -223,7 +239,7 @@ class _Runner:
             n = np.zeros(len(bc.value), np.int64)
             for pdf in batches:
                 if len(pdf):
-                    n += np.bincount(sq_dist(_batch_arrays(pdf)[1], bc.value).argmin(axis=1), minlength=len(n))
+                    n += np.bincount(nearest(_batch_arrays(pdf)[1], bc.value)[0], minlength=len(n))
             yield pd.DataFrame({"candidate": np.flatnonzero(n), "n": n[n > 0]})
 
         got = self._run(counted, "candidate int, n long", ["candidate"], [F.sum("n").alias("n")], ["n"]).sort_values("candidate")

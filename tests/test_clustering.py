@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -149,6 +151,18 @@ def test_sampled_anchors_score_as_among_all_points(spark):
     assert all(every[k] == pytest.approx(s) for k, s in some.items())
 
 
+def test_nearest_rows_are_found_in_little_memory():
+    rng = np.random.default_rng(8)
+    x, c = rng.normal(size=(4000, 8)), rng.normal(size=(3000, 8))
+    want = km.sq_dist(x, c)
+    tracemalloc.start()
+    own, near = km.nearest(x, c)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (own == want.argmin(axis=1)).all() and np.allclose(near, want.min(axis=1))
+    assert peak < want.nbytes / 4
+
+
 def test_empty_cluster_is_reseeded(spark):
     # Four copies of two points and k = 3: seeding repeats a centre, Lloyd must refill the empty cluster.
     rows = [(i, [0.0, 0.0]) for i in range(4)] + [(10 + i, [1.0, 0.0]) for i in range(4)] + [(20, [5.0, 5.0])]
