@@ -51,6 +51,8 @@ def influence(links: DataFrame, folder: str, most_passes: int = 100) -> DataFram
     given = links.groupBy(F.col("giver").alias("by")).agg(F.sum("weight").alias("given"))
     shares = write_table(links.join(given, on=F.col("giver") == F.col("by")).select(
         "giver", "user_id", (F.col("weight") / F.col("given")).alias("share")), f"{folder}/shares")
+    # Kept by giver, so that steps move accounts to their links and never the links.
+    shares = shares.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "giver").persist()
 
     def step(x: DataFrame) -> DataFrame:
         before = x.select(F.col("user_id").alias("giver"), "x")
@@ -71,6 +73,7 @@ def influence(links: DataFrame, folder: str, most_passes: int = 100) -> DataFram
         if (change or 0.0) <= TOLERANCE:
             break
         x = last.withColumn("x", F.col("x") * F.lit(fixed / (fixed - growth)))
+    shares.unpersist()
     received = links.groupBy("user_id").agg(F.sum("weight").alias("received"))
     accounts = (links.select("user_id").union(links.select("giver")).distinct()
                 .join(received, on="user_id", how="left").join(x, on="user_id", how="left")
