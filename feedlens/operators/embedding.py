@@ -150,17 +150,19 @@ class HashingEncoder:
         return f"dim={self.dim}"
 
     def __call__(self, texts: list[str]) -> np.ndarray:
+        import re
         import zlib
 
         import regex
 
-        word = regex.compile(TOKEN_PATTERN)
-        out = np.zeros((len(texts), self.dim), dtype=np.float64)
-        for r, t in enumerate(texts):
-            buckets = [zlib.crc32(w.encode("utf-8")) & (self.dim - 1) for w in word.findall(t or "")]
-            if buckets:
-                out[r] = np.bincount(buckets, minlength=self.dim)
-        return out
+        word, ascii_word = regex.compile(TOKEN_PATTERN), re.compile(rb"[0-9A-Za-z_]+")
+        # Most texts are ASCII, where the same words are found faster in the bytes.
+        words = [ascii_word.findall(t.encode()) if t.isascii() else [w.encode("utf-8") for w in word.findall(t)]
+                 for t in (t or "" for t in texts)]
+        counts = [len(ws) for ws in words]
+        buckets = np.fromiter((zlib.crc32(w) for ws in words for w in ws), np.int64, sum(counts)) & (self.dim - 1)
+        cells = np.repeat(np.arange(len(texts)), counts) * self.dim + buckets
+        return np.bincount(cells, minlength=len(texts) * self.dim).reshape(len(texts), self.dim).astype(np.float64)
 
 
 class OnnxSentenceEncoder:

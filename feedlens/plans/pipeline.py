@@ -81,7 +81,8 @@ def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, stor
     report.append(("top_users", a1, m1["run_id"]))
     out["top_users"] = t1["top_users"]
 
-    posts_of_top = engagement.usable_posts_of_authors(posts, reactions, counts, out["top_users"])
+    # Read by the vectors and again by the representatives.
+    posts_of_top = engagement.usable_posts_of_authors(posts, reactions, counts, out["top_users"]).persist()
     p2 = {"encoder": describe(cfg.encoder)}
     t2, m2, a2 = checkpointed(store, "user_vectors", p2, m1["run_id"], cfg.reuse_of("user_vectors"), lambda d: (
         stages.embed_users(posts_of_top, cfg.encoder, d),
@@ -113,6 +114,7 @@ def run_pipeline(spark: SparkSession, posts_path: str, reactions_path: str, stor
                                   {"representatives": f"{d}/representatives"})[1])
     report.append(("representatives", a4, m4["run_id"]))
     out["representatives"] = t4["representatives"]
+    posts_of_top.unpersist()
 
     if cfg.client_factory is None:
         report.append(("topics", "skipped", None))

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.functions.keys import normalize_key
 from feedlens.operators import engagement, profile, dedupe
 from feedlens.plans import jobs
 from feedlens.plans.reference_sql import available, reference_sql
@@ -115,3 +116,20 @@ def test_unmatched_law(spark, sf001):
 def test_stage_one_has_no_python(spark, sf001):
     plan = jobs.top_users_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_posts_are_cleaned_once(spark, capsys):
+    """The cleaning rule has three replacements; filter and result share them."""
+    posts = spark.createDataFrame([("Hello @you, a long enough post",), ("hi",), ("",), (None,)], "text string")
+    for c in ("user_id", "post_hash", "post_key", "datetime", "likes_count", "recasts_count", "reply_count", "engagement_score"):
+        posts = posts.withColumn(c, F.lit(1))
+    usable = engagement.usable_posts(posts)
+    usable.explain("simple")
+    assert capsys.readouterr().out.count("regexp_replace(") == 3
+    assert [r["cleaned_text"] for r in usable.collect()] == ["hello , a long enough post"]
+
+
+def test_keys_lose_every_space_separator(spark):
+    raw = ["  0XAB ", "\u00a0 0xAb\u3000", "\t0xab", "\u20280xab", " 0x\u00c9 ", "", "  ", None]
+    rows = spark.createDataFrame(list(enumerate(raw)), "i int, h string").select("i", normalize_key("h").alias("k")).collect()
+    assert [r["k"] for r in sorted(rows)] == ["0xab", "0xab", "\t0xab", "\u20280xab", "0x\u00e9", "", "", None]

@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +63,10 @@ def test_store_round_trip(spark, sf001):
     assert list(stored.user_id) == list(original.user_id)
     assert str(stored.user_id.dtype) == "int64"
     assert all(np.array_equal(a, b) for a, b in zip(stored.embedding, original.embedding))
+
+
+def test_hashing_encoder_counts_words():
+    texts = ["one two_2 one", "café one 글", "", None, "?!"]
+    words = [["one", "two_2", "one"], ["café", "one", "글"], [], [], []]
+    expected = [np.bincount([zlib.crc32(w.encode()) % 16 for w in ws] or [0], minlength=16) * bool(ws) for ws in words]
+    assert np.array_equal(embedding.HashingEncoder(16)(texts), expected)
